@@ -16,54 +16,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.session import shuffle_partitions
+from clickwise.session import ensure_checkpoint_dir, shuffle_partitions
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The copy lives in the shared checkpoint folder, so it survives the loss of
+    an executor and every later reader sees exactly the same rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def running_total(
     df: DataFrame,
-    value: str,
+    value: str | Sequence[str],
     order_by: Sequence[Column],
     group_by: Sequence[str] = (),
-    out: str = "running",
-    total: str | None = None,
+    out: str | Sequence[str] = "running",
+    total: str | Sequence[str] | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``value`` in ``order_by`` order per group.
 
     ``order_by`` must be a total order within each group (ties would make the
     running value depend on row order).  With ``total`` set, the group's grand
-    total is added as that column as well.
+    total is added as that column as well.  ``value``, ``out`` and ``total`` may
+    be parallel lists to sum several columns in one pass.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    totals = None if total is None else ([total] if isinstance(total, str) else list(total))
     n = num_partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(g) for g in group_by] + list(order_by)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    # The partition a row lands in must be the same in both branches below.  The
+    # range bounds are sampled from the input, whose row order after a shuffle is
+    # not deterministic, so the tagged rows are materialized once (a reliable
+    # checkpoint in the shared folder) and both branches read that copy.
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
 
     local_w = (
         Window.partitionBy("_part", *group_by)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("_local", F.sum(value).over(local_w))
+    local = ranged.select(
+        "*", *[F.sum(v).over(local_w).alias(f"_local{i}") for i, v in enumerate(values)]
+    )
 
-    per_part = ranged.groupBy("_part", *group_by).agg(F.sum(value).alias("_ptotal"))
+    per_part = ranged.groupBy("_part", *group_by).agg(
+        *[F.sum(v).alias(f"_ptotal{i}") for i, v in enumerate(values)]
+    )
     before_w = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_part.withColumn(
-        "_offset", F.coalesce(F.sum("_ptotal").over(before_w), F.lit(0))
-    )
-    cols = ["_part", *group_by, "_offset"]
-    if total:
-        offsets = offsets.withColumn(total, F.sum("_ptotal").over(Window.partitionBy(*group_by)))
-        cols.append(total)
-    offsets = offsets.select(*cols)
+    whole_w = Window.partitionBy(*group_by)
+    cols = [F.col("_part"), *[F.col(g) for g in group_by]]
+    for i in range(len(values)):
+        cols.append(F.coalesce(F.sum(f"_ptotal{i}").over(before_w), F.lit(0)).alias(f"_offset{i}"))
+        if totals:
+            cols.append(F.sum(f"_ptotal{i}").over(whole_w).alias(totals[i]))
+    offsets = per_part.select(*cols)
 
     cond = [local["_part"] == offsets["_part"]] + [
         local[g].eqNullSafe(offsets[g]) for g in group_by
     ]
     joined = local.join(offsets, cond, "inner")
-    keep = [local[c] for c in local.columns if c not in ("_part", "_local")]
-    extra = [(local["_local"] + offsets["_offset"]).alias(out)]
-    if total:
-        extra.append(offsets[total])
+    hidden = {"_part", *[f"_local{i}" for i in range(len(values))]}
+    keep = [local[c] for c in local.columns if c not in hidden]
+    extra = [(local[f"_local{i}"] + offsets[f"_offset{i}"]).alias(outs[i]) for i in range(len(values))]
+    if totals:
+        extra += [offsets[t] for t in totals]
     return joined.select(*keep, *extra)
