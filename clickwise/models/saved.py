@@ -188,30 +188,40 @@ def logistic_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
 def _tree_arrays(model: SavedModel, tree: int, width: int) -> dict:
     """A tree as parallel numpy arrays indexed by node id.
 
-    ``goes_left[node, category]`` says whether a feature index goes left at a
-    split; ``width`` covers every category index the features can take.
+    A node with class shares is a leaf.  A node with a split goes left when the
+    feature index is among its left categories, else right.  A walk that
+    cannot go on (no split and no shares, a missing child or node) ends in an
+    extra dead-end node whose shares are zero.  ``goes_left[node, category]``
+    covers every category index the features can take (``width``).
     """
     nodes = model.trees[tree]
-    size = max(nodes) + 1
+    size = max(nodes) + 2  # the last slot is the dead end
+    dead = size - 1
     feat = np.full(size, -1, dtype=np.int64)
-    left = np.zeros(size, dtype=np.int64)
-    right = np.zeros(size, dtype=np.int64)
+    left = np.full(size, dead, dtype=np.int64)
+    right = np.full(size, dead, dtype=np.int64)
     s0 = np.zeros(size)
     s1 = np.zeros(size)
     goes_left = np.zeros((size, width), dtype=bool)
+
+    def child(c) -> int:
+        return int(c) if c is not None and int(c) in nodes else dead
+
     for n, (feature, left_cats, lc, rc, shares) in nodes.items():
-        if feature is None:
-            sh = shares or [0.0, 0.0]
-            s0[n], s1[n] = float(sh[0]), float(sh[1])
-            continue
-        feat[n], left[n], right[n] = int(feature), int(lc), int(rc)
-        for c in left_cats or []:
-            if 0 <= int(c) < width and float(c) == int(c):
-                goes_left[n, int(c)] = True
+        if shares is not None:
+            sh = list(shares) + [None, None]
+            s0[n], s1[n] = float(sh[0] or 0.0), float(sh[1] or 0.0)
+        elif feature is not None:
+            feat[n], left[n], right[n] = int(feature), child(lc), child(rc)
+            for c in left_cats or []:
+                if c is not None and 0 <= int(c) < width and float(c) == int(c):
+                    goes_left[n, int(c)] = True
+    if 0 not in nodes:
+        feat[0], left[0], right[0] = -1, dead, dead
 
     def depth(n: int, d: int) -> int:
         if d > 64:
-            raise ValueError(f"model {model.model_id}: tree {tree} is deeper than 64 levels")
+            raise ValueError(f"model {model.model_id}: tree {tree} is deeper than 64 levels or has a cycle")
         return d if feat[n] < 0 else max(depth(int(left[n]), d + 1), depth(int(right[n]), d + 1))
 
     return {"feat": feat, "left": left, "right": right, "s0": s0, "s1": s1,
@@ -224,7 +234,7 @@ def forest_function(model: SavedModel):
     Every tree is walked for a whole Arrow batch at once: one numpy step per
     tree level.  Shares are summed in tree order.
     """
-    cats = [int(c) for t in model.trees.values() for node in t.values() for c in (node[1] or [])]
+    cats = [int(c) for t in model.trees.values() for node in t.values() for c in (node[1] or []) if c is not None]
     width = max([model.vocab_size(f) + 1 for f in model.features] + [c + 1 for c in cats] + [1])
     trees = [_tree_arrays(model, t, width) for t in sorted(model.trees)]
 

@@ -289,13 +289,17 @@ walk(rid, model_id, tree, node) AS (
     CASE WHEN list_contains(n.left_categories, xx.x) THEN n.left_child ELSE n.right_child END
   FROM walk w JOIN forest_nodes n ON n.model_id = w.model_id AND n.tree = w.tree AND n.node = w.node
   JOIN x xx ON xx.rid = w.rid AND xx.model_id = w.model_id AND xx.slot = n.feature
-  WHERE n.feature IS NOT NULL),
+  WHERE n.class_shares IS NULL AND n.feature IS NOT NULL),
+ntrees AS (SELECT model_id, count(DISTINCT tree) AS trees FROM forest_nodes GROUP BY model_id),
 fo AS (SELECT w.rid, w.model_id,
-    list_reduce(list(n.class_shares[1] ORDER BY w.tree), lambda a, b: a + b) AS raw0,
-    list_reduce(list(n.class_shares[2] ORDER BY w.tree), lambda a, b: a + b) AS raw1,
-    count(*) AS trees
+    list_reduce(list(coalesce(n.class_shares[1], 0) ORDER BY w.tree), lambda a, b: a + b) AS raw0,
+    list_reduce(list(coalesce(n.class_shares[2], 0) ORDER BY w.tree), lambda a, b: a + b) AS raw1
   FROM walk w JOIN forest_nodes n ON n.model_id = w.model_id AND n.tree = w.tree AND n.node = w.node
-  WHERE n.feature IS NULL GROUP BY w.rid, w.model_id),
+  WHERE n.class_shares IS NOT NULL GROUP BY w.rid, w.model_id),
+fo2 AS (SELECT c.rid, c.model_id, coalesce(fo.raw0, 0.0) AS raw0, coalesce(fo.raw1, 0.0) AS raw1,
+    greatest(nt.trees, 1) AS trees
+  FROM c JOIN ntrees nt ON nt.model_id = c.model_id
+  LEFT JOIN fo ON fo.rid = c.rid AND fo.model_id = c.model_id WHERE c.kind = 'forest'),
 scored AS MATERIALIZED (SELECT c.*, lg.margin, fo.raw0, fo.raw1,
     CASE WHEN c.kind = 'logistic' THEN lg.margin ELSE fo.raw1 END AS score,
     CASE WHEN c.kind = 'logistic' THEN 1 / (1 + exp(-lg.margin)) ELSE fo.raw1 / fo.trees END AS probability,
@@ -303,7 +307,7 @@ scored AS MATERIALIZED (SELECT c.*, lg.margin, fo.raw0, fo.raw1,
       THEN (CASE WHEN 1 / (1 + exp(-lg.margin)) > c.threshold THEN 1.0 ELSE 0.0 END)
       ELSE (CASE WHEN fo.raw1 > fo.raw0 THEN 1.0 ELSE 0.0 END) END AS prediction
   FROM c LEFT JOIN lg ON lg.rid = c.rid AND lg.model_id = c.model_id
-  LEFT JOIN fo ON fo.rid = c.rid AND fo.model_id = c.model_id),
+  LEFT JOIN fo2 fo ON fo.rid = c.rid AND fo.model_id = c.model_id),
 sc AS (SELECT model_id, score, count(*) FILTER (WHERE label = 1) AS pos,
     count(*) FILTER (WHERE label = 0) AS neg FROM scored WHERE label IS NOT NULL GROUP BY ALL),
 au AS (SELECT model_id, CASE WHEN sum(pos) > 0 AND sum(neg) > 0

@@ -43,5 +43,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     """Read an exported CSV folder back with the export schema."""
     opts = dict(CSV_OPTIONS)
+    # An unquoted empty field is null and a quoted one ("") the empty string;
+    # a null marker that cannot occur in the text keeps the two apart.
+    opts["nullValue"] = "\u0000"
     opts["emptyValue"] = ""
     return spark.read.schema(schema).options(multiLine="true", **opts).csv(path)
