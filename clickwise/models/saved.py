@@ -282,6 +282,17 @@ def forest_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
     }
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give the Python tree walk every core when the input arrives in fewer splits.
+
+    Large inputs already have many more splits than cores and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def score_wide(raw: DataFrame, models: Sequence[SavedModel], keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw impressions once and add, per model i, columns ``m{i}_*``.
 
@@ -289,6 +300,8 @@ def score_wide(raw: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]
     forests get raw0, raw1, probability, prediction and score (= raw1).
     ``keep`` names raw columns to carry along unchanged.
     """
+    if any(m.kind == "forest" for m in models):
+        raw = _spread(raw)
     base = raw.select(*base_columns(keep))
     passthrough = [F.col(c) for c in base.columns]
     # Step 1: feature indexes (one map lookup per model and feature).

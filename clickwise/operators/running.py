@@ -1,12 +1,17 @@
 """Running totals in a global order without moving all rows to one task.
 
-A plain ``Window.orderBy`` sends every row to a single partition.  Instead the
-rows are range-partitioned on (group, order) keys, each range partition sums
-locally, and a tiny table of per-partition totals (one row per partition and
-group) supplies the offset of everything before it.  Work stays spread over
-all partitions however large the input or a single group is.
+A plain ``Window.orderBy`` sends every row (of a group) to a single task.  The
+input is first materialized once (a reliable checkpoint) and counted.  When it
+holds at most ``SMALL_ROWS`` rows, a per-group window is used: the count bounds
+what any task receives.  Beyond that the rows are range-partitioned on (group,
+order) keys, each range partition sums locally, and a tiny table of
+per-partition totals (one row per partition and group) supplies the offset of
+everything before it, so work stays spread over all partitions however large
+the input or a single group is.  Sampling the range bounds from checkpointed
+files is deterministic, so every branch sees the same partitioning.
 
-Used for exact quantiles, frequency ranks of vocabularies and ROC AUC.
+Used for exact quantiles, frequency ranks of vocabularies and ROC AUC, always
+on reduced inputs (counts per distinct value or score).
 """
 
 from __future__ import annotations
@@ -29,6 +34,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Inputs up to this many rows are summed with a per-group window.
+SMALL_ROWS = 1_000_000
+
+
+def _windowed(df: DataFrame, values, order_by, group_by, outs, totals) -> DataFrame:
+    upto = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cols = [F.sum(v).over(upto).alias(o) for v, o in zip(values, outs)]
+    if totals:
+        whole = Window.partitionBy(*group_by)
+        cols += [F.sum(v).over(whole).alias(t) for v, t in zip(values, totals)]
+    return df.select("*", *cols)
+
+
 def running_total(
     df: DataFrame,
     value: str | Sequence[str],
@@ -48,13 +68,12 @@ def running_total(
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     totals = None if total is None else ([total] if isinstance(total, str) else list(total))
+    data = materialize(df)
+    if data.count() <= SMALL_ROWS:
+        return _windowed(data, values, order_by, group_by, outs, totals)
     n = num_partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(g) for g in group_by] + list(order_by)
-    # The partition a row lands in must be the same in both branches below.  The
-    # range bounds are sampled from the input, whose row order after a shuffle is
-    # not deterministic, so the tagged rows are materialized once (a reliable
-    # checkpoint in the shared folder) and both branches read that copy.
-    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+    ranged = data.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
 
     local_w = (
         Window.partitionBy("_part", *group_by)

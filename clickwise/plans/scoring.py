@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import SavedModel, load_model, load_models, score_long, score_wide
 from clickwise.operators import metrics as M
+from clickwise.operators.running import materialize
 from clickwise.plans import sql as Q
 from clickwise.schema import EXPORT_COLUMNS
 from clickwise.sources.tables import read_table
@@ -77,12 +78,16 @@ def outcome_filter(spark: SparkSession, root: str, model_id: str = DEFAULT_LOGIS
 
 
 def _reduced(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Labelled scored rows reduced to (model_id, extra..., score, prediction, pos, neg)."""
+    """Labelled scored rows reduced to (model_id, extra..., score, prediction, pos, neg).
+
+    Impressions are scanned and scored once; the reduced table (one row per
+    model and distinct score) is materialized for the metrics built on it.
+    """
     scored = scored_rows(spark, root)
     lab = F.col("label")
-    return scored.where(lab.isNotNull()).groupBy("model_id", *extra, "score", "prediction").agg(
+    return materialize(scored.where(lab.isNotNull()).groupBy("model_id", *extra, "score", "prediction").agg(
         F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")
-    )
+    ))
 
 
 def _confusion(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
