@@ -24,7 +24,6 @@ several models are scored in the same pass over the data.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -33,9 +32,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwise.functions import cleaning as C
+from clickwise.operators.indexing import INLINE_VOCABULARY_ROWS, map_literal
 from clickwise.schema import CLEAN_COLUMNS, FEATURES
+from clickwise.session import small_table
 from clickwise.sources.tables import read_table
 
 # Size guards for parameters held on the driver and compiled into expressions.
@@ -150,24 +152,54 @@ def cleaned_value(model: SavedModel, feature: str) -> Column:
     return bucket(model) if feature == "bidfloor" else F.col(feature)
 
 
-def index_expr(model: SavedModel, feature: str) -> Column:
-    """x_f: the vocabulary index of the cleaned value, the vocabulary size if unseen."""
+def index_expr(model: SavedModel, feature: str, joined: str | None = None) -> Column:
+    """x_f: the vocabulary index of the cleaned value, the vocabulary size if unseen.
+
+    Small vocabularies are a literal map lookup; for a larger one ``joined``
+    names the column a broadcast join has already filled (see ``join_vocabularies``).
+    """
     vocab = model.vocab.get(feature, {})
-    value = cleaned_value(model, feature)
     unseen = F.lit(float(len(vocab)))
     if not vocab:
         return unseen
-    return F.coalesce(F.try_element_at(map_literal(vocab), value), unseen)
+    if joined is not None:
+        return F.coalesce(F.col(joined), unseen)
+    return F.coalesce(F.try_element_at(map_literal(vocab), cleaned_value(model, feature)), unseen)
+
 
+def _joined_name(i: int, feature: str) -> str:
+    return f"_m{i}_{feature}_idx"
 
-def map_literal(mapping: dict[str, int]) -> Column:
-    """A literal string -> double map, passed as one JSON text and folded by the optimizer."""
-    text = json.dumps({k: float(v) for k, v in mapping.items()}, ensure_ascii=False)
-    return F.from_json(F.lit(text), "map<string,double>")
 
+def join_vocabularies(df: DataFrame, models: Sequence[SavedModel]) -> tuple[DataFrame, set]:
+    """Look up vocabularies too large for a literal map with broadcast hash joins.
 
-def index_columns(model: SavedModel, prefix: str) -> list[Column]:
-    return [index_expr(model, f).alias(f"{prefix}x{i}") for i, f in enumerate(model.features)]
+    A literal map is searched entry by entry, so it is used only up to
+    ``INLINE_VOCABULARY_ROWS`` entries; larger ones (their size was checked on
+    load) are broadcast as (value, index) tables.  Returns the joined frame and
+    the (model position, feature) pairs that were joined.
+    """
+    spark = df.sparkSession
+    done = set()
+    for i, m in enumerate(models):
+        for f in m.features:
+            vocab = m.vocab.get(f, {})
+            if len(vocab) <= INLINE_VOCABULARY_ROWS:
+                continue
+            key, out = f"_m{i}_{f}_key", _joined_name(i, f)
+            side = small_table(spark, [(k, float(v)) for k, v in vocab.items()],
+                               T.StructType([T.StructField(key, T.StringType()), T.StructField(out, T.DoubleType())]))
+            df = df.join(F.broadcast(side), cleaned_value(m, f) == side[key], "left").drop(key)
+            done.add((i, f))
+    return df, done
+
+
+def index_columns(model: SavedModel, prefix: str, position: int = 0, joined: set | None = None) -> list[Column]:
+    joined = joined or set()
+    return [
+        index_expr(model, f, _joined_name(position, f) if (position, f) in joined else None).alias(f"{prefix}x{i}")
+        for i, f in enumerate(model.features)
+    ]
 
 
 def logistic_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
@@ -282,7 +314,7 @@ def forest_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
     }
 
 
-def _spread(df: DataFrame) -> DataFrame:
+def spread_to_cores(df: DataFrame) -> DataFrame:
     """Give the Python tree walk every core when the input arrives in fewer splits.
 
     Large inputs already have many more splits than cores and are left alone.
@@ -301,13 +333,14 @@ def score_wide(raw: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]
     ``keep`` names raw columns to carry along unchanged.
     """
     if any(m.kind == "forest" for m in models):
-        raw = _spread(raw)
+        raw = spread_to_cores(raw)
     base = raw.select(*base_columns(keep))
     passthrough = [F.col(c) for c in base.columns]
-    # Step 1: feature indexes (one map lookup per model and feature).
+    # Step 1: feature indexes (a map lookup or a broadcast join per model and feature).
+    base, joined = join_vocabularies(base, models)
     idx_cols = []
     for i, m in enumerate(models):
-        idx_cols += index_columns(m, f"m{i}_")
+        idx_cols += index_columns(m, f"m{i}_", i, joined)
         idx_cols.append(bucket(m).alias(f"m{i}_bidfloor"))
     indexed = base.select(*passthrough, *idx_cols)
     # Step 2: tree walks (forests only), vectorized over Arrow batches.

@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import MAX_FOREST_NODES, MAX_VOCABULARY_ROWS, SavedModel, _bounded_rows
-from clickwise.operators.indexing import fit_vocabularies, materialize
+from clickwise.models.saved import spread_to_cores
+from clickwise.operators.indexing import fit_vocabularies
 from clickwise.operators.quantiles import cut_points
 from clickwise.schema import (
     FEATURES,
@@ -36,7 +37,7 @@ from clickwise.schema import (
     TERMS_SCHEMA,
     VOCABULARY_SCHEMA,
 )
-from clickwise.session import new_run_dir
+from clickwise.session import new_run_dir, small_table
 
 FOREST_SEED = 207336481
 
@@ -92,7 +93,8 @@ class TrainedModel:
         """The model as the four model tables (one model's rows each)."""
         p = self.params
         is_forest = self.kind == "forest"
-        models = spark.createDataFrame(
+        models = small_table(
+            spark,
             [(
                 self.model_id, self.kind, datetime.now(timezone.utc), *[None if c is None else float(c) for c in self.cuts],
                 None if is_forest else int(p.max_iter),
@@ -103,12 +105,13 @@ class TrainedModel:
             )],
             MODELS_SCHEMA,
         )
-        vocab = spark.createDataFrame(
+        vocab = small_table(
+            spark,
             [(self.model_id, f, v, i) for f, vals in self.vocab.items() for i, v in enumerate(vals)],
             VOCABULARY_SCHEMA,
         )
-        terms = spark.createDataFrame([(self.model_id, t, c) for t, c in self.terms.items()], TERMS_SCHEMA)
-        nodes = spark.createDataFrame([(self.model_id, *n) for n in self.nodes], NODES_SCHEMA)
+        terms = small_table(spark, [(self.model_id, t, c) for t, c in self.terms.items()], TERMS_SCHEMA)
+        nodes = small_table(spark, [(self.model_id, *n) for n in self.nodes], NODES_SCHEMA)
         return {"models": models, "vocabularies": vocab, "logistic_terms": terms, "forest_nodes": nodes}
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -142,7 +145,7 @@ def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
 
 def fit_vocabulary_lists(cleaned: DataFrame) -> dict[str, list[str]]:
     """Feature vocabularies as value lists ordered by index (most frequent first)."""
-    vocab = materialize(fit_vocabularies(cleaned, FEATURES))
+    vocab = fit_vocabularies(cleaned, FEATURES)
     rows = _bounded_rows(vocab.select("column_name", "value", "idx"), MAX_VOCABULARY_ROWS, "vocabularies")
     out: dict[str, list[str]] = {f: [] for f in FEATURES}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
@@ -198,7 +201,8 @@ def train(
         from clickwise.plans.reports import with_class_weights
 
         labelled = with_class_weights(labelled, out="weight")
-    features = PipelineModel(stages).transform(labelled)
+    # Iterative fits re-read their cached input many times: use every core.
+    features = PipelineModel(stages).transform(spread_to_cores(labelled))
     rows_used = labelled.count()
     if kind == "logistic":
         est = LogisticRegression(
@@ -237,9 +241,12 @@ def train(
 
 def term_table(spark: SparkSession, model: TrainedModel) -> DataFrame:
     """(term, coefficient) rows of a logistic model."""
-    return spark.createDataFrame(list(model.terms.items()), "term string, coefficient double")
+    return small_table(spark, list(model.terms.items()), TERMS_SCHEMA_NO_MODEL)
 
 
 def node_table(spark: SparkSession, model: TrainedModel) -> DataFrame:
     """The forest's nodes without the model id."""
-    return spark.createDataFrame(model.nodes, StructType(NODES_SCHEMA.fields[1:]))
+    return small_table(spark, model.nodes, StructType(NODES_SCHEMA.fields[1:]))
+
+
+TERMS_SCHEMA_NO_MODEL = StructType(TERMS_SCHEMA.fields[1:])

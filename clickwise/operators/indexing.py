@@ -11,6 +11,7 @@ small enough, a shuffle join otherwise.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.running import materialize, running_total
 
+# Vocabularies up to this many entries become a literal map inside the expression.
+INLINE_VOCABULARY_ROWS = 64
 # Largest vocabulary (rows) that is broadcast to every task for a lookup.
 BROADCAST_VOCABULARY_ROWS = 2_000_000
 
@@ -57,6 +60,12 @@ def vocabulary_sizes(vocab: DataFrame, key: str = "column_name") -> dict[str, in
     return {r[key]: r["n"] for r in vocab.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def map_literal(mapping: dict[str, int]) -> Column:
+    """A literal string -> double map, passed as one JSON text and folded by the optimizer."""
+    text = json.dumps({k: float(v) for k, v in mapping.items()}, ensure_ascii=False)
+    return F.from_json(F.lit(text), "map<string,double>")
+
+
 def attach_indexes(
     df: DataFrame,
     vocab: DataFrame,
@@ -67,11 +76,26 @@ def attach_indexes(
     """Add an index column per ``{input column: output column}`` by joining the vocabulary.
 
     A value missing from the vocabulary gets the vocabulary's size (the unseen
-    slot).  Each lookup is a left join on the value; the vocabulary side is
-    broadcast when its counted size allows, else Spark shuffles both sides.
+    slot).  A small vocabulary (counted) becomes a literal map in the
+    expression; a larger one is a left join on the value, broadcast when its
+    counted size allows, else Spark shuffles both sides.
     """
-    out = df
+    small = [c for c in columns if int(sizes.get(c, 0)) <= INLINE_VOCABULARY_ROWS]
+    inline: dict[str, dict[str, int]] = {c: {} for c in small}
+    if small:
+        rows = vocab.where(F.col(key).isin(small)).select(key, "value", "idx").collect()
+        for r in rows:
+            inline[r[key]][r["value"]] = int(r["idx"])
+    out = df.select("*", *[
+        F.coalesce(
+            F.try_element_at(map_literal(inline[c]), F.col(c)) if inline[c] else F.lit(None).cast("double"),
+            F.lit(float(sizes.get(c, 0))),
+        ).alias(columns[c])
+        for c in small
+    ])
     for col_name, out_name in columns.items():
+        if col_name in inline:
+            continue
         size = int(sizes.get(col_name, 0))
         side = vocab.where(F.col(key) == F.lit(col_name)).select(
             F.col("value").alias("_vk"), F.col("idx").cast("double").alias("_vi")

@@ -54,14 +54,15 @@ def score_counts(df: DataFrame, group_by: Sequence[str], score: str = "score",
     )
 
 
-def auc_from_counts(counts: DataFrame, group_by: Sequence[str], score: str = "score") -> DataFrame:
+def auc_from_counts(counts: DataFrame, group_by: Sequence[str], score: str = "score",
+                    max_rows: int | None = None) -> DataFrame:
     """Exact ROC AUC per group from per-score counts.
 
     With c = negatives scoring at or below a score, the positives at that score
     beat c - neg negatives and tie with neg: AUC = sum(pos * (c - neg / 2)) / (P * N).
     Null when a class is absent.
     """
-    run = running_total(counts, "neg", [F.col(score).asc()], group_by=group_by, out="_cneg")
+    run = running_total(counts, "neg", [F.col(score).asc()], group_by=group_by, out="_cneg", max_rows=max_rows)
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     agg = run.groupBy(*group_by).agg(
         F.sum(pos * (F.col("_cneg") - neg / 2.0)).alias("_num"),
@@ -81,11 +82,12 @@ def auc(df: DataFrame, group_by: Sequence[str], score: str = "score", label: str
     return auc_from_counts(score_counts(df, group_by, score, label), group_by, score)
 
 
-def roc_from_counts(counts: DataFrame, group_by: Sequence[str], score: str = "score") -> DataFrame:
+def roc_from_counts(counts: DataFrame, group_by: Sequence[str], score: str = "score",
+                    max_rows: int | None = None) -> DataFrame:
     """Per group and distinct score s: fpr and tpr of the rule 'score >= s'."""
     run = running_total(
         counts, ["neg", "pos"], [F.col(score).asc()], group_by=group_by,
-        out=["_cneg", "_cpos"], total=["_n", "_p"],
+        out=["_cneg", "_cpos"], total=["_n", "_p"], max_rows=max_rows,
     )
     fpr = F.try_divide((F.col("_n") - F.col("_cneg") + F.col("neg")).cast("double"), F.col("_n"))
     tpr = F.try_divide((F.col("_p") - F.col("_cpos") + F.col("pos")).cast("double"), F.col("_p"))
@@ -93,14 +95,15 @@ def roc_from_counts(counts: DataFrame, group_by: Sequence[str], score: str = "sc
 
 
 def binned_auc_from_counts(counts: DataFrame, group_by: Sequence[str], score: str = "score",
-                           bins: int = 1000) -> DataFrame:
+                           bins: int = 1000, max_rows: int | None = None) -> DataFrame:
     """ROC AUC with scores grouped into at most ``bins`` ordered, equal-frequency bins.
 
     A score's bin is its share of rows scoring strictly lower, times ``bins``;
     pairs inside one bin count one half, as ties do.
     """
     c = counts.withColumn("_all", F.col("pos") + F.col("neg"))
-    run = running_total(c, "_all", [F.col(score).asc()], group_by=group_by, out="_call", total="_tall")
+    run = running_total(c, "_all", [F.col(score).asc()], group_by=group_by, out="_call", total="_tall",
+                        max_rows=max_rows)
     b = F.floor((F.col("_call") - F.col("_all")) * F.lit(bins) / F.col("_tall")).cast("long")
     binned = run.groupBy(*group_by, b.alias("_bin")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return auc_from_counts(binned, group_by, "_bin").select(*group_by, "auc")
+    return auc_from_counts(binned, group_by, "_bin", max_rows=max_rows).select(*group_by, "auc")

@@ -57,17 +57,21 @@ def running_total(
     out: str | Sequence[str] = "running",
     total: str | Sequence[str] | None = None,
     num_partitions: int | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``value`` in ``order_by`` order per group.
 
     ``order_by`` must be a total order within each group (ties would make the
     running value depend on row order).  With ``total`` set, the group's grand
     total is added as that column as well.  ``value``, ``out`` and ``total`` may
-    be parallel lists to sum several columns in one pass.
+    be parallel lists to sum several columns in one pass.  ``max_rows`` is an
+    upper bound on the input's row count when the caller already knows one.
     """
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     totals = None if total is None else ([total] if isinstance(total, str) else list(total))
+    if max_rows is not None and max_rows <= SMALL_ROWS:
+        return _windowed(df, values, order_by, group_by, outs, totals)
     data = materialize(df)
     if data.count() <= SMALL_ROWS:
         return _windowed(data, values, order_by, group_by, outs, totals)

@@ -77,17 +77,19 @@ def outcome_filter(spark: SparkSession, root: str, model_id: str = DEFAULT_LOGIS
     )
 
 
-def _reduced(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
+def _reduced(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Labelled scored rows reduced to (model_id, extra..., score, prediction, pos, neg).
 
     Impressions are scanned and scored once; the reduced table (one row per
-    model and distinct score) is materialized for the metrics built on it.
+    model and distinct score) is materialized, and its row count bounds every
+    table derived from it.
     """
     scored = scored_rows(spark, root)
     lab = F.col("label")
-    return materialize(scored.where(lab.isNotNull()).groupBy("model_id", *extra, "score", "prediction").agg(
+    reduced = materialize(scored.where(lab.isNotNull()).groupBy("model_id", *extra, "score", "prediction").agg(
         F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")
     ))
+    return reduced, reduced.count()
 
 
 def _confusion(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
@@ -100,14 +102,15 @@ def _confusion(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _auc(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    return M.auc_from_counts(_score_counts(reduced, group_by), group_by)
+def _auc(reduced: tuple[DataFrame, int], group_by: Sequence[str]) -> DataFrame:
+    df, rows = reduced
+    return M.auc_from_counts(_score_counts(df, group_by), group_by, max_rows=rows)
 
 
 def prediction_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts, precision, recall, accuracy, error and AUC of every saved model."""
     reduced = _reduced(spark, root)
-    cm = M.ratios(_confusion(reduced, ["model_id"]))
+    cm = M.ratios(_confusion(reduced[0], ["model_id"]))
     a = _auc(reduced, ["model_id"]).select("model_id", "auc")
     out = _model_ids(spark, root).join(cm, "model_id", "left").join(a, "model_id", "left")
     zero = F.lit(0).cast("long")
@@ -151,14 +154,15 @@ def _score_counts(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 def approx_auc_binned(spark: SparkSession, root: str, bins: int = 1000) -> DataFrame:
     """ROC AUC of every saved model from at most ``bins`` equal-frequency score bins."""
-    counts = _score_counts(_reduced(spark, root), ["model_id"])
-    a = M.binned_auc_from_counts(counts, ["model_id"], bins=bins)
+    reduced, rows = _reduced(spark, root)
+    a = M.binned_auc_from_counts(_score_counts(reduced, ["model_id"]), ["model_id"], bins=bins, max_rows=rows)
     return _model_ids(spark, root).join(a, "model_id", "left")
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     """ROC points (fpr, tpr) of every saved model, one per distinct score."""
-    return M.roc_from_counts(_score_counts(_reduced(spark, root), ["model_id"]), ["model_id"])
+    reduced, rows = _reduced(spark, root)
+    return M.roc_from_counts(_score_counts(reduced, ["model_id"]), ["model_id"], max_rows=rows)
 
 
 def auc_by_exchange(spark: SparkSession, root: str) -> DataFrame:

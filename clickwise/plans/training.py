@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.models.saved import load_model, score_wide
+from clickwise.models.saved import score_wide
 from clickwise.models.training import (
     LogisticParams,
     TrainedModel,
@@ -25,7 +25,7 @@ from clickwise.models.training import (
 )
 from clickwise.operators import metrics as M
 from clickwise.schema import IMPRESSION_COLUMNS
-from clickwise.session import new_run_dir
+from clickwise.session import new_run_dir, small_table
 from clickwise.sources.tables import read_impressions, read_table
 
 
@@ -62,9 +62,7 @@ def train_job(spark: SparkSession, input_path: str, kind: str, model_dir: str, p
     raw = read_impressions(spark, input_path)
     model = train(raw, kind, params, model_id=model_id)
     model.save(spark, model_dir)
-    saved = load_model(spark, model_dir, model.model_id)
-    scored = score_wide(raw, [saved]).where(F.col("label").isNotNull())
-    auc = M.auc(scored, [], score="m0_score").first()["auc"]
+    auc = training_auc(raw, model)
     q1, q2, q3 = model.cuts
     cols = "rows_used bigint, bidfloor_q1 double, bidfloor_q2 double, bidfloor_q3 double"
     values = [model.rows_used, q1, q2, q3]
@@ -73,7 +71,7 @@ def train_job(spark: SparkSession, input_path: str, kind: str, model_dir: str, p
         values.append(len({n[0] for n in model.nodes}))
     cols += ", auc double"
     values.append(auc)
-    return spark.createDataFrame([tuple(values)], cols)
+    return small_table(spark, [tuple(values)], cols)
 
 
 def train_logistic_job(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +122,7 @@ def forest_train(spark: SparkSession, root: str) -> DataFrame:
             return 0 if feat is None else 1 + max(depth(left), depth(right))
 
         rows.append((t, len(nodes), depth(0)))
-    return spark.createDataFrame(rows, "tree int, nodes int, depth int")
+    return small_table(spark, rows, "tree int, nodes int, depth int")
 
 
 def holdout_split(labelled: DataFrame, test_percent: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -149,7 +147,7 @@ def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
             )
         ).first()
         out.append((kind, model.rows_used, row["test_rows"], row["auc"], row["accuracy"]))
-    return spark.createDataFrame(out, "kind string, train_rows bigint, test_rows bigint, auc double, accuracy double")
+    return small_table(spark, out, "kind string, train_rows bigint, test_rows bigint, auc double, accuracy double")
 
 
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +164,7 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
         before = score_keys(score_wide(keyed, [model.as_saved()], keep=["_row_key"]))
         after = spark.read.parquet(scores_dir)
         out.append((kind, *compare_scores(before, after)))
-    return spark.createDataFrame(out, "kind string, rows_scored bigint, changed bigint")
+    return small_table(spark, out, "kind string, rows_scored bigint, changed bigint")
 
 
 def row_key():

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +41,24 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _json_value(v):
+    if isinstance(v, datetime):
+        return v.isoformat()
+    return v
+
+
+def small_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
+    """A DataFrame of a few driver-side rows (model parameters, one-row reports), built JVM-side.
+
+    The rows travel as one JSON literal expanded with ``inline(from_json(...))``,
+    so reading them runs no Python tasks.  ``schema`` may be a DDL string.
+    """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    names = [f.name for f in schema.fields]
+    records = [{n: _json_value(v) for n, v in zip(names, r)} for r in rows]
+    text = json.dumps(records, ensure_ascii=False, allow_nan=True)
+    parsed = F.from_json(F.lit(text), T.ArrayType(schema), {"allowNonNumericNumbers": "true"})
+    return spark.range(1).select(F.inline(parsed)).select(*names)

@@ -18,10 +18,16 @@ def raw(spark, data_dir):
 
 
 def _mllib_vs_saved(raw, model, col):
-    cleaned = raw.select(*clean_columns(model.cuts))
-    mllib = [r.p for r in model.pipeline.transform(cleaned).select(vector_to_array(col)[1].alias("p")).collect()]
-    mine = [r.p for r in score_wide(raw, [model.as_saved()]).select(F.col("m0_probability").alias("p")).collect()]
-    return mllib, mine
+    """Probabilities of the MLlib pipeline and of the saved form, paired by row."""
+    keyed = raw.withColumn("rid", F.monotonically_increasing_id())
+    cleaned = keyed.select(*clean_columns(model.cuts), "rid")
+    mllib = {r.rid: r.p for r in model.pipeline.transform(cleaned).select(
+        "rid", vector_to_array(col)[1].alias("p")).collect()}
+    mine = {r.rid: r.p for r in score_wide(keyed, [model.as_saved()], keep=["rid"]).select(
+        "rid", F.col("m0_probability").alias("p")).collect()}
+    assert set(mllib) == set(mine)
+    keys = sorted(mllib)
+    return [mllib[k] for k in keys], [mine[k] for k in keys]
 
 
 def test_logistic_terms_reproduce_mllib(raw):
