@@ -15,6 +15,7 @@ from clickwise.operators.indexing import (
     vocabulary_sizes,
 )
 from clickwise.plans import sql as Q
+from clickwise.plans.scoring import scored_sql
 from clickwise.plans.cleaning import clean
 from clickwise.schema import FEATURES, IMPRESSION_SCHEMA, INDEXED_COLUMNS
 from clickwise.session import new_run_dir
@@ -244,3 +245,20 @@ def impid_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 IMPID_CONFLICTS_SQL = """WITH v AS (SELECT *, count(*) AS n FROM impressions GROUP BY ALL)
 SELECT impid, sum(n) AS rows, count(*) AS versions FROM v GROUP BY impid HAVING count(*) > 1"""
+
+
+# Reference SQL built on the scoring reference's cleaned rows (c), values (vals) and indexes (x).
+ASSEMBLE_FEATURES_SQL = scored_sql(
+    """SELECT c.impid, list(x.x ORDER BY x.slot) AS features
+  FROM c JOIN x ON x.rid = c.rid AND x.model_id = c.model_id
+  WHERE c.model_id = 'ctr-forest-v2' GROUP BY c.rid, c.impid"""
+)
+UNSEEN_CATEGORY_RATE_SQL = scored_sql(
+    """SELECT v.model_id, v.feature, count(*) AS rows,
+    count(*) FILTER (WHERE voc.value IS NULL) AS unseen,
+    (count(*) FILTER (WHERE voc.value IS NULL))::DOUBLE / count(*) AS unseen_share,
+    count(DISTINCT v.value) FILTER (WHERE voc.value IS NULL) AS distinct_unseen
+  FROM vals v LEFT JOIN vocabularies voc
+    ON voc.model_id = v.model_id AND voc.feature = v.feature AND voc.value = v.value
+  GROUP BY v.model_id, v.feature"""
+)

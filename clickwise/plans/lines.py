@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import cleaning as C
 from clickwise.operators.quantiles import cut_points
+from clickwise.plans import sql as Q
 from clickwise.schema import CLEAN_COLUMNS, LINE_SCHEMA
 from clickwise.session import new_run_dir
 from clickwise.sources.lines import parse_lines, quarantine_lines
@@ -109,3 +110,69 @@ def clean_lines_table(spark: SparkSession, root: str) -> DataFrame:
     back = spark.read.schema(cleaned.schema).parquet(out + "/impressions")
     return back.select("file_name", "line_no", *CLEAN_COLUMNS)
 
+
+
+# --- reference SQL ----------------------------------------------------------------
+# The parsing rules stated with DuckDB's JSON functions: json_valid rejects any text
+# after the object, json_type gives each field's JSON type.
+
+def _text_field(name: str) -> str:
+    t = f"json_type(line, '$.\"{name}\"')"
+    v = f"json_extract_string(line, '$.\"{name}\"')"
+    return f"CASE WHEN {t} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN {v} END AS \"{name}\""
+
+
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+# DuckDB's parser also accepts a comma before a closing brace or bracket, which is not JSON.
+IS_OBJECT_SQL = """CASE WHEN json_valid(line) AND NOT regexp_matches(line, ',\\s*[}\\]]')
+    THEN json_type(line) = 'OBJECT' ELSE false END"""
+
+PARSED_LINES_CTE = f"""ok AS (SELECT * FROM impression_lines WHERE {IS_OBJECT_SQL}),
+parsed AS (SELECT file_name, line_no, arrived_at,
+    {_text_field('impid')},
+    CASE WHEN json_type(line, '$.label') = 'BOOLEAN' THEN json_extract_string(line, '$.label') = 'true'
+         WHEN json_type(line, '$.label') = 'VARCHAR'
+              AND lower(json_extract_string(line, '$.label')) IN ('true', 'false')
+         THEN lower(json_extract_string(line, '$.label')) = 'true' END AS label,
+    CASE WHEN json_type(line, '$.timestamp') IN {_INT_TYPES}
+         THEN TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT)
+         WHEN json_type(line, '$.timestamp') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(line, '$.timestamp'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT) END AS timestamp,
+    CASE WHEN json_type(line, '$.bidfloor') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract_string(line, '$.bidfloor') AS DOUBLE)
+         WHEN json_type(line, '$.bidfloor') = 'VARCHAR' AND regexp_full_match(
+              json_extract_string(line, '$.bidfloor'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(json_extract_string(line, '$.bidfloor') AS DOUBLE) END AS bidfloor,
+    {_text_field('os')},
+    CASE WHEN json_type(line, '$.size') = 'ARRAY' AND len(list_filter(json_type(line, '$.size[*]'),
+              lambda t: t NOT IN ('BIGINT', 'UBIGINT', 'NULL'))) = 0
+         THEN CAST(json_extract(line, '$.size') AS BIGINT[]) END AS size,
+    CASE WHEN json_type(line, '$.interests') = 'VARCHAR' THEN json_extract_string(line, '$.interests')
+         WHEN json_type(line, '$.interests') = 'ARRAY' AND len(list_filter(json_type(line, '$.interests[*]'),
+              lambda t: t <> 'VARCHAR')) = 0
+         THEN array_to_string(CAST(json_extract(line, '$.interests') AS VARCHAR[]), ',') END AS interests,
+    {', '.join(_text_field(c) for c in ['appOrSite', 'exchange', 'media', 'type', 'publisher', 'network', 'city', 'user'])}
+  FROM ok)"""
+
+PARSE_IMPRESSION_LINES_SQL = "WITH " + PARSED_LINES_CTE + "\nSELECT * FROM parsed"
+
+QUARANTINE_MALFORMED_LINES_SQL = (
+    "SELECT file_name, line_no, arrived_at, line FROM impression_lines WHERE NOT (" + IS_OBJECT_SQL + ")"
+)
+
+REDELIVERED_IMPIDS_SQL = "WITH " + PARSED_LINES_CTE + """
+SELECT impid, count(*) AS deliveries, count(DISTINCT file_name) AS files,
+    min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+  FROM parsed WHERE impid IS NOT NULL GROUP BY impid HAVING count(*) > 1"""
+
+LATE_LINES_REPORT_SQL = "WITH " + PARSED_LINES_CTE + """
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day, count(*) AS lines,
+    count(timestamp) AS timed, count(*) FILTER (WHERE epoch(arrived_at) - timestamp > 7200) AS late,
+    CASE WHEN count(timestamp) = 0 THEN NULL
+         ELSE (count(*) FILTER (WHERE epoch(arrived_at) - timestamp > 7200))::DOUBLE / count(timestamp) END
+      AS late_share
+  FROM parsed GROUP BY 1"""
+
+CLEAN_LINES_TABLE_SQL = "WITH " + PARSED_LINES_CTE + ", cl AS (" + Q.clean_sql(
+    "parsed", extra="t.file_name AS file_name, t.line_no AS line_no,") + ")\nSELECT * FROM cl"

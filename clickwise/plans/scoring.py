@@ -333,24 +333,25 @@ cm AS (SELECT m.model_id,
 _SCORED_CTE = _SCORED_CTE.replace("{os}", Q.os_sql("r.os")).replace("{size}", Q.size_sql("r.size"))
 
 
-def _scored_sql(final: str) -> str:
+def scored_sql(final: str) -> str:
+    """Reference SQL: the scored-rows common table expressions followed by ``final``."""
     return _SCORED_CTE + final
 
 
-LOGISTIC_SCORE_SQL = _scored_sql(
+LOGISTIC_SCORE_SQL = scored_sql(
     "SELECT impid, label, margin, probability, prediction FROM scored WHERE model_id = 'ctr-logistic-v1'"
 )
-FOREST_SCORE_SQL = _scored_sql(
+FOREST_SCORE_SQL = scored_sql(
     "SELECT impid, label, raw0, raw1, probability, prediction FROM scored WHERE model_id = 'ctr-forest-v1'"
 )
-OUTCOME_FILTER_SQL = _scored_sql(
+OUTCOME_FILTER_SQL = scored_sql(
     "SELECT impid, label, prediction, 'fp' AS outcome FROM scored "
     "WHERE model_id = 'ctr-logistic-v1' AND label = 0 AND prediction = 1"
 )
-CONFUSION_MATRIX_SQL = _scored_sql(
+CONFUSION_MATRIX_SQL = scored_sql(
     "SELECT model_id, label, prediction, count(*) AS rows FROM scored WHERE label IS NOT NULL GROUP BY ALL"
 )
-PREDICTION_METRICS_SQL = _scored_sql(
+PREDICTION_METRICS_SQL = scored_sql(
     """SELECT cm.model_id, tp, tn, fp, fn,
     CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
     CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall,
@@ -359,19 +360,19 @@ PREDICTION_METRICS_SQL = _scored_sql(
     au.auc
   FROM cm LEFT JOIN au ON au.model_id = cm.model_id"""
 )
-PRECISION_RECALL_SQL = _scored_sql(
+PRECISION_RECALL_SQL = scored_sql(
     """SELECT model_id, CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
     CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall FROM cm"""
 )
-ACCURACY_ERROR_SQL = _scored_sql(
+ACCURACY_ERROR_SQL = scored_sql(
     """SELECT model_id, tp + tn + fp + fn AS rows,
     CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn)::DOUBLE / (tp + tn + fp + fn) END AS accuracy,
     CASE WHEN tp + tn + fp + fn > 0 THEN 1 - (tp + tn)::DOUBLE / (tp + tn + fp + fn) END AS error FROM cm"""
 )
-ROC_AUC_SQL = _scored_sql(
+ROC_AUC_SQL = scored_sql(
     "SELECT m.model_id, au.auc FROM models m LEFT JOIN au ON au.model_id = m.model_id"
 )
-ROC_CURVE_SQL = _scored_sql(
+ROC_CURVE_SQL = scored_sql(
     """SELECT model_id, score,
     CASE WHEN sum(neg) OVER w > 0 THEN (sum(neg) OVER w - sum(neg) OVER (PARTITION BY model_id ORDER BY score)
       + neg)::DOUBLE / sum(neg) OVER w END AS fpr,
@@ -379,7 +380,7 @@ ROC_CURVE_SQL = _scored_sql(
       + pos)::DOUBLE / sum(pos) OVER w END AS tpr
   FROM sc WINDOW w AS (PARTITION BY model_id)"""
 )
-AUC_BY_EXCHANGE_SQL = _scored_sql(
+AUC_BY_EXCHANGE_SQL = scored_sql(
     """, e AS (SELECT model_id, exchange, score, count(*) FILTER (WHERE label = 1) AS pos,
     count(*) FILTER (WHERE label = 0) AS neg FROM scored WHERE label IS NOT NULL GROUP BY ALL)
 SELECT model_id, exchange, sum(pos + neg) AS rows, sum(pos) AS positives,
@@ -388,7 +389,7 @@ SELECT model_id, exchange, sum(pos + neg) AS rows, sum(pos) AS positives,
   FROM (SELECT *, sum(neg) OVER (PARTITION BY model_id, exchange ORDER BY score) AS cneg FROM e)
   GROUP BY model_id, exchange"""
 )
-DAILY_MODEL_AUC_SQL = _scored_sql(
+DAILY_MODEL_AUC_SQL = scored_sql(
     """, d AS (SELECT model_id, CAST(floor(timestamp / 86400) AS BIGINT) AS day, score,
     count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
   FROM scored WHERE label IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL)
@@ -398,12 +399,12 @@ SELECT model_id, day, sum(pos + neg) AS rows, sum(pos)::DOUBLE / sum(pos + neg)
   FROM (SELECT *, sum(neg) OVER (PARTITION BY model_id, day ORDER BY score) AS cneg FROM d)
   GROUP BY model_id, day"""
 )
-SCORE_CALIBRATION_SQL = _scored_sql(
+SCORE_CALIBRATION_SQL = scored_sql(
     """SELECT model_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS band, count(*) AS rows,
     avg(probability) AS mean_probability, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS click_rate
   FROM scored WHERE label IS NOT NULL GROUP BY ALL"""
 )
-THRESHOLD_SWEEP_SQL = _scored_sql(
+THRESHOLD_SWEEP_SQL = scored_sql(
     """, t AS (SELECT CAST(round(0.05 * i, 2) AS DOUBLE) AS threshold FROM range(1, 20) r(i)),
 g AS (SELECT s.model_id, t.threshold,
     count(*) FILTER (WHERE s.probability > t.threshold AND s.label = 1) AS tp,
@@ -414,13 +415,13 @@ SELECT model_id, threshold, tp, fp, fn,
     CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
     CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall FROM g"""
 )
-MODEL_AGREEMENT_SQL = _scored_sql(
+MODEL_AGREEMENT_SQL = scored_sql(
     """SELECT a.prediction AS prediction_a, b.prediction AS prediction_b, count(*) AS rows,
     count(*) FILTER (WHERE a.label = 1) AS clicks
   FROM scored a JOIN scored b ON a.rid = b.rid
   WHERE a.model_id = 'ctr-logistic-v1' AND b.model_id = 'ctr-forest-v1' GROUP BY ALL"""
 )
-EXPORT_PROJECTION_SQL = _scored_sql(
+EXPORT_PROJECTION_SQL = scored_sql(
     """SELECT CASE WHEN prediction = 1 THEN '1.0' ELSE '0.0' END AS Label, network, appOrSite,
     CAST(timestamp AS VARCHAR) AS timestamp, size, os, exchange, bidfloor, publisher, media, "user",
     interests, type, city, impid

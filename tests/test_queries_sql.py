@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from clickwise.plans import cleaning, features, reports, scoring
+from clickwise.plans import cleaning, features, lines, reports, scoring
 from tests.helpers import multiset
 
 TABLES = ["impressions", "impression_lines", "models", "vocabularies", "logistic_terms", "forest_nodes"]
@@ -37,6 +37,13 @@ CASES = [
     (features.forest_tree_shapes, features.FOREST_TREE_SHAPES_SQL),
     (features.dedup_impressions, features.DEDUP_IMPRESSIONS_SQL),
     (features.impid_conflicts, features.IMPID_CONFLICTS_SQL),
+    (features.assemble_features, features.ASSEMBLE_FEATURES_SQL),
+    (features.unseen_category_rate, features.UNSEEN_CATEGORY_RATE_SQL),
+    (lines.parse_impression_lines, lines.PARSE_IMPRESSION_LINES_SQL),
+    (lines.quarantine_malformed_lines, lines.QUARANTINE_MALFORMED_LINES_SQL),
+    (lines.redelivered_impids, lines.REDELIVERED_IMPIDS_SQL),
+    (lines.late_lines_report, lines.LATE_LINES_REPORT_SQL),
+    (lines.clean_lines_table, lines.CLEAN_LINES_TABLE_SQL),
     (scoring.logistic_score, scoring.LOGISTIC_SCORE_SQL),
     (scoring.forest_score, scoring.FOREST_SCORE_SQL),
     (scoring.outcome_filter, scoring.OUTCOME_FILTER_SQL),
