@@ -99,6 +99,18 @@ HOURLY_CLICK_COUNTS_SQL = """SELECT timestamp - (((timestamp % 3600) + 3600) % 3
   FROM impressions WHERE timestamp IS NOT NULL GROUP BY 1"""
 
 
+def publisher_daily_click_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, labelled rows, clicks and click rate per cleaned publisher and UTC event day."""
+    cleaned = clean(_impressions(spark, root)).where(F.col("timestamp").isNotNull())
+    return cleaned.groupBy("publisher", C.epoch_day("timestamp").alias("day")).agg(*click_counts())
+
+
+PUBLISHER_DAILY_CLICK_RATE_SQL = (
+    "SELECT publisher, CAST(floor(timestamp / 86400) AS BIGINT) AS day, " + CLICK_COUNTS_SQL
+    + " FROM (" + Q.clean_sql() + ") c WHERE timestamp IS NOT NULL GROUP BY 1, 2"
+)
+
+
 def top_publishers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k publishers with most impressions (ties at the boundary kept) and their share."""
     df = _impressions(spark, root)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import SavedModel, load_model, load_models, score_long, score_wide
 from clickwise.operators import metrics as M
-from clickwise.operators.running import materialize
+from clickwise.operators.running import materialize, running_total
 from clickwise.plans import sql as Q
 from clickwise.schema import EXPORT_COLUMNS
 from clickwise.sources.tables import read_table
@@ -190,6 +190,30 @@ def daily_model_auc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lift_by_decile(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Click rate and lift per score decile of every saved model, highest scores in decile 0.
+
+    Labelled rows are ordered by score, highest first; a row's decile is the share
+    of labelled rows scoring strictly higher, times ten (rows with equal scores
+    share a decile).  lift = decile click rate / the model's overall click rate.
+    """
+    reduced, rows = _reduced(spark, root)
+    counts = _score_counts(reduced, ["model_id"]).withColumn("_all", F.col("pos") + F.col("neg"))
+    run = running_total(counts, ["_all", "pos"], [F.col("score").desc()], group_by=["model_id"],
+                        out=["_call", "_cpos"], total=["_tall", "_tpos"], max_rows=rows)
+    decile = F.floor((F.col("_call") - F.col("_all")) * F.lit(bins) / F.col("_tall")).cast("int")
+    g = run.groupBy("model_id", decile.alias("decile")).agg(
+        F.sum("_all").cast("long").alias("rows"),
+        F.sum("pos").cast("long").alias("clicks"),
+        F.first("_tpos").alias("_tpos"),
+        F.first("_tall").alias("_tall"),
+    )
+    rate = F.col("clicks") / F.col("rows")
+    overall = F.col("_tpos") / F.col("_tall")
+    return g.select("model_id", "decile", "rows", "clicks", rate.alias("click_rate"),
+                    F.try_divide(rate, overall).alias("lift"))
+
+
 def score_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Mean predicted probability against observed click rate in ten probability bands."""
     scored = scored_rows(spark, root).where(F.col("label").isNotNull())
@@ -421,6 +445,17 @@ MODEL_AGREEMENT_SQL = scored_sql(
   FROM scored a JOIN scored b ON a.rid = b.rid
   WHERE a.model_id = 'ctr-logistic-v1' AND b.model_id = 'ctr-forest-v1' GROUP BY ALL"""
 )
+LIFT_BY_DECILE_SQL = scored_sql(
+    """, w AS (SELECT model_id, score, pos + neg AS n, pos,
+    sum(pos + neg) OVER (PARTITION BY model_id ORDER BY score DESC) - (pos + neg) AS above,
+    sum(pos + neg) OVER (PARTITION BY model_id) AS total,
+    sum(pos) OVER (PARTITION BY model_id) AS total_pos FROM sc)
+SELECT model_id, CAST(floor(above * 10 / total) AS INTEGER) AS decile, sum(n) AS rows, sum(pos) AS clicks,
+    sum(pos)::DOUBLE / sum(n) AS click_rate,
+    CASE WHEN any_value(total_pos) = 0 THEN NULL
+         ELSE (sum(pos)::DOUBLE / sum(n)) / (any_value(total_pos)::DOUBLE / any_value(total)) END AS lift
+  FROM w GROUP BY 1, 2"""
+)
 EXPORT_PROJECTION_SQL = scored_sql(
     """SELECT CASE WHEN prediction = 1 THEN '1.0' ELSE '0.0' END AS Label, network, appOrSite,
     CAST(timestamp AS VARCHAR) AS timestamp, size, os, exchange, bidfloor, publisher, media, "user",
