@@ -8,9 +8,12 @@ as one model folder, and reports the model's AUC on its training rows.
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 
+import clickwise
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,5 +207,11 @@ def score_in_new_process(spark: SparkSession, root: str, model_dir: str, model_i
     for k, v in conf.items():
         if v:
             cmd += ["--conf", f"{k}={v}"]
-    subprocess.run(cmd, check=True, capture_output=True, timeout=3600)
+    # The child must import this package wherever it is installed or checked out.
+    package_parent = os.path.dirname(os.path.dirname(os.path.abspath(clickwise.__file__)))
+    env = dict(os.environ)
+    env["PYTHONPATH"] = os.pathsep.join(p for p in (package_parent, env.get("PYTHONPATH")) if p)
+    done = subprocess.run(cmd, capture_output=True, text=True, timeout=3600, env=env)
+    if done.returncode != 0:
+        raise RuntimeError(f"scoring in a new process failed:\n{done.stderr[-4000:]}")
 
