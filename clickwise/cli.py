@@ -51,10 +51,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(a.sub_master or a.master, a.conf + a.sub_conf)
     try:
         if a.command == "run":
-            from clickwise.plans.jobs import dispatch
+            from clickwise.plans.jobs import Prediction, run_task
 
-            out = dispatch(spark, a.path, a.model, a.task, a.model_root, a.model_id, a.output)
-            out.show(20, truncate=False)
+            result = run_task(spark, a.path, a.model, a.task, a.model_root, a.model_id, a.output)
+            if isinstance(result, Prediction):
+                result.metrics.show(truncate=False)
+                print(f"predictions written to {result.path}")
+            else:
+                result.show(truncate=False)
         else:
             from clickwise.models.saved import load_model, score_wide
             from clickwise.plans.training import row_key, score_keys

@@ -62,7 +62,7 @@ class SavedModel:
         return len(self.vocab.get(feature, {}))
 
 
-def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
+def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     """Collect a parameter table, refusing one larger than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
@@ -86,7 +86,7 @@ def load_models(
     models_df = table("models")
     if model_ids is not None:
         models_df = models_df.where(F.col("model_id").isin(list(model_ids)))
-    rows = _bounded_rows(models_df, MAX_MODELS, "models")
+    rows = bounded_rows(models_df, MAX_MODELS, "models")
     ids = [r["model_id"] for r in rows]
     if model_ids is not None:
         missing = sorted(set(model_ids) - set(ids))
@@ -96,11 +96,11 @@ def load_models(
     def for_models(name: str, cols: list[str]) -> DataFrame:
         return table(name).where(F.col("model_id").isin(ids)).select(*cols).distinct()
 
-    vocab_rows = _bounded_rows(
+    vocab_rows = bounded_rows(
         for_models("vocabularies", ["model_id", "feature", "value", "idx"]), MAX_VOCABULARY_ROWS, "vocabularies")
-    term_rows = _bounded_rows(
+    term_rows = bounded_rows(
         for_models("logistic_terms", ["model_id", "term", "coefficient"]), MAX_VOCABULARY_ROWS, "logistic_terms")
-    node_rows = _bounded_rows(
+    node_rows = bounded_rows(
         for_models("forest_nodes", ["model_id", "tree", "node", "feature", "left_categories", "left_child",
                                     "right_child", "class_shares"]), MAX_FOREST_NODES, "forest_nodes")
 

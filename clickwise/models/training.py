@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwise.functions import cleaning as C
-from clickwise.models.saved import MAX_FOREST_NODES, MAX_VOCABULARY_ROWS, SavedModel, _bounded_rows
+from clickwise.models.saved import MAX_FOREST_NODES, MAX_VOCABULARY_ROWS, SavedModel, bounded_rows
 from clickwise.models.saved import spread_to_cores
 from clickwise.operators.indexing import fit_vocabularies
 from clickwise.operators.quantiles import cut_points
@@ -146,7 +146,7 @@ def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
 def fit_vocabulary_lists(cleaned: DataFrame) -> dict[str, list[str]]:
     """Feature vocabularies as value lists ordered by index (most frequent first)."""
     vocab = fit_vocabularies(cleaned, FEATURES)
-    rows = _bounded_rows(vocab.select("column_name", "value", "idx"), MAX_VOCABULARY_ROWS, "vocabularies")
+    rows = bounded_rows(vocab.select("column_name", "value", "idx"), MAX_VOCABULARY_ROWS, "vocabularies")
     out: dict[str, list[str]] = {f: [] for f in FEATURES}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
         out[r["column_name"]].append(r["value"])
@@ -174,7 +174,7 @@ def _forest_nodes(spark: SparkSession, rf_model) -> list[tuple]:
         F.when(~inner, n.getField("prediction")).alias("prediction"),
         F.when(inner, split.getField("numCategories")).alias("_ncat"),
     )
-    rows = _bounded_rows(nodes, MAX_FOREST_NODES, "forest nodes")
+    rows = bounded_rows(nodes, MAX_FOREST_NODES, "forest nodes")
     if any(r["feature"] is not None and r["_ncat"] is not None and r["_ncat"] < 0 for r in rows):
         raise ValueError("forest has a continuous split; every feature must be categorical")
     return [tuple(r)[:8] for r in sorted(rows, key=lambda r: (r["tree"], r["node"]))]

@@ -97,9 +97,9 @@ def export_predictions_csv(spark: SparkSession, root: str, model_id: str = "ctr-
     return predict_job(spark, root, root, model_id, out, kind="logistic").rows
 
 
-def dispatch(spark: SparkSession, input_path: str, model: str, task: str, model_root: str,
-             model_id: str | None = None, output: str | None = None) -> DataFrame:
-    """Run the train or predict job for a model name and task; unknown choices raise."""
+def run_task(spark: SparkSession, input_path: str, model: str, task: str, model_root: str,
+             model_id: str | None = None, output: str | None = None) -> DataFrame | Prediction:
+    """Run the train job (returns its report) or the predict job (returns a Prediction)."""
     from clickwise.plans.training import train_job
 
     if model not in MODEL_NAMES:
@@ -112,7 +112,17 @@ def dispatch(spark: SparkSession, input_path: str, model: str, task: str, model_
     default = DEFAULT_LOGISTIC if kind == "logistic" else DEFAULT_FOREST
     name = "res-logistic-regression" if kind == "logistic" else "res-random-forest"
     out = output or new_run_dir(spark, name)
-    return predict_job(spark, input_path, model_root, model_id or default, out, kind=kind).rows
+    return predict_job(spark, input_path, model_root, model_id or default, out, kind=kind)
+
+
+def dispatch(spark: SparkSession, input_path: str, model: str, task: str, model_root: str,
+             model_id: str | None = None, output: str | None = None) -> DataFrame:
+    """Run the train or predict job for a model name and task; unknown choices raise.
+
+    Returns the train report, or the exported prediction rows.
+    """
+    result = run_task(spark, input_path, model, task, model_root, model_id, output)
+    return result.rows if isinstance(result, Prediction) else result
 
 
 def job_dispatch(spark: SparkSession, root: str, model: str = "randomForest", task: str = "predict") -> DataFrame:
