@@ -82,3 +82,16 @@ def test_every_line_lands_once(spark, data_dir):
     lines = read_lines(spark, data_dir + "/sf0.001")
     assert parse_lines(lines).count() + quarantine_lines(lines).count() == lines.count()
     assert parse_lines(lines).where(F.col("file_name").isNull()).count() == 0
+
+
+def test_inferred_schema_keeps_fields_and_malformed_lines(spark, data_dir):
+    from clickwise.plans.lines import infer_line_schema
+
+    folder = data_dir + "/odd"
+    df = infer_line_schema(spark, folder)
+    fields = set(df.columns)
+    assert {"impid", "timestamp", "bidfloor", "os", "size", "label"} <= fields
+    assert "_corrupt_record" in fields
+    lines = read_lines(spark, folder)
+    # The JSON reader skips lines that are empty or white space only.
+    assert df.count() == lines.where(F.trim("line") != "").count()
