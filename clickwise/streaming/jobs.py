@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import SavedModel, score_wide
@@ -119,26 +121,84 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return df.join(latest, [*[df[k].eqNullSafe(latest[k]) for k in keys], df[BATCH] == latest[BATCH]], "left_semi").drop(BATCH)
 
 
-def hourly_clicks(lines: DataFrame, allowed_lateness_hours: int = 6) -> DataFrame:
-    """Per event hour: on-time impressions and clicks, and late (dropped) lines.
+HOURLY_SCHEMA = "hour_start long, impressions long, clicks long, dropped long"
 
-    A line is on time when it arrives at most ``allowed_lateness_hours`` after its
-    hour ends.  The rule is decided per line from its own arrival time, so absurd
-    event times cannot move a watermark and drop other lines.
-    """
+
+def _hour_lines(lines: DataFrame, allowed_lateness_hours: int) -> DataFrame:
+    """Parsed lines with their event hour and whether they arrived on time."""
     parsed = parse_lines(lines).where(F.col("timestamp").isNotNull())
     hour_start = F.col("timestamp") - F.pmod("timestamp", F.lit(3600))
     deadline = F.try_add(hour_start, F.lit(3600 + allowed_lateness_hours * 3600))
     on_time = F.coalesce(F.unix_seconds(F.col("arrived_at")) <= deadline, F.lit(False))
-    return parsed.groupBy(hour_start.alias("hour_start")).agg(
-        F.count_if(on_time).alias("impressions"),
-        F.count_if(on_time & F.col("label")).alias("clicks"),
-        F.count_if(~on_time).alias("dropped"),
+    return parsed.select(
+        hour_start.alias("hour_start"), "arrived_at", on_time.alias("on_time"),
+        (on_time & F.coalesce(F.col("label"), F.lit(False))).alias("click"),
+    )
+
+
+def hourly_clicks(lines: DataFrame, allowed_lateness_hours: int = 6) -> DataFrame:
+    """Per event hour: on-time impressions and clicks, and late (dropped) lines, emitted once.
+
+    A line is on time when it arrives at most ``allowed_lateness_hours`` after its
+    hour ends, decided per line from its own arrival time.  The watermark follows
+    arrival time (absurd event times cannot move it).  An hour's row is emitted
+    when the arrival watermark passes its deadline, after which its on-time counts
+    cannot change; a line for an hour already emitted is late and is emitted as a
+    tally of dropped lines.  Hours still open are held in the checkpointed state.
+    """
+    deadline_s = 3600 + allowed_lateness_hours * 3600
+
+    def per_hour(key, batches, state):
+        hour = int(key[0])
+        if state.hasTimedOut:
+            impressions, clicks, dropped = state.get
+            state.remove()
+            yield pd.DataFrame({"hour_start": [hour], "impressions": [impressions],
+                                "clicks": [clicks], "dropped": [dropped]})
+            return
+        impressions, clicks, dropped = state.get if state.exists else (0, 0, 0)
+        for b in batches:
+            on = b["on_time"].to_numpy(dtype=bool)
+            impressions += int(on.sum())
+            clicks += int(b["click"].to_numpy(dtype=bool).sum())
+            dropped += int((~on).sum())
+        deadline_ms = (hour + deadline_s) * 1000
+        if deadline_ms > state.getCurrentWatermarkMs():
+            state.update((impressions, clicks, dropped))
+            state.setTimeoutTimestamp(deadline_ms)
+        else:
+            state.remove()
+            yield pd.DataFrame({"hour_start": [hour], "impressions": [impressions],
+                                "clicks": [clicks], "dropped": [dropped]})
+
+    rows = _hour_lines(lines, allowed_lateness_hours).withWatermark("arrived_at", "0 seconds")
+    return rows.groupBy("hour_start").applyInPandasWithState(
+        per_hour, HOURLY_SCHEMA, "impressions long, clicks long, dropped long", "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
 def start_hourly_clicks(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return _start_updates(hourly_clicks(lines), out, checkpoint, trigger)
+    """Append each closed hour (and later late-line tallies) to the Parquet table ``out``."""
+    return (
+        hourly_clicks(lines).writeStream.format("parquet").outputMode("append")
+        .option("path", out).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )
+
+
+def read_hourly_clicks(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """Every hour's counts: emitted rows plus hours still open in the query's state."""
+    emitted = spark.read.schema(HOURLY_SCHEMA).parquet(out)
+    open_hours = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.hour_start").alias("hour_start"),
+        F.col("value.groupState.impressions").alias("impressions"),
+        F.col("value.groupState.clicks").alias("clicks"),
+        F.col("value.groupState.dropped").alias("dropped"),
+    )
+    both = emitted.unionByName(open_hours)
+    return both.groupBy("hour_start").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("impressions", "clicks", "dropped")]
+    )
 
 
 def daypart_click_rate(lines: DataFrame) -> DataFrame:
