@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from clickwise.functions import cleaning as C
 from clickwise.operators.indexing import INLINE_VOCABULARY_ROWS, map_literal
 from clickwise.schema import CLEAN_COLUMNS, FEATURES
-from clickwise.session import small_table
+from clickwise.session import small_table, spread_to_cores
 from clickwise.sources.tables import read_table
 
 # Size guards for parameters held on the driver and compiled into expressions.
@@ -314,17 +314,6 @@ def forest_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
     }
 
 
-def spread_to_cores(df: DataFrame) -> DataFrame:
-    """Give the Python tree walk every core when the input arrives in fewer splits.
-
-    Large inputs already have many more splits than cores and are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def score_wide(raw: DataFrame, models: Sequence[SavedModel], keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw impressions once and add, per model i, columns ``m{i}_*``.
 

@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import MAX_FOREST_NODES, MAX_VOCABULARY_ROWS, SavedModel, bounded_rows
-from clickwise.models.saved import spread_to_cores
 from clickwise.operators.indexing import fit_vocabularies
 from clickwise.operators.quantiles import cut_points
 from clickwise.schema import (
@@ -37,7 +36,7 @@ from clickwise.schema import (
     TERMS_SCHEMA,
     VOCABULARY_SCHEMA,
 )
-from clickwise.session import new_run_dir, small_table
+from clickwise.session import new_run_dir, small_table, spread_to_cores
 
 FOREST_SEED = 207336481
 

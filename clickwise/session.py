@@ -62,3 +62,15 @@ def small_table(spark: SparkSession, rows: list, schema: T.StructType | str) ->
     text = json.dumps(records, ensure_ascii=False, allow_nan=True)
     parsed = F.from_json(F.lit(text), T.ArrayType(schema), {"allowNonNumericNumbers": "true"})
     return spark.range(1).select(F.inline(parsed)).select(*names)
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work every core when the input arrives in fewer splits.
+
+    Large inputs already have many more splits than cores and are left alone;
+    streaming inputs are never repartitioned here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.schema import IMPRESSION_COLUMNS
+from clickwise.session import spread_to_cores
 
 _SENTINEL = "\u0001end-of-line"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -33,21 +34,25 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PROVENANCE = ["file_name", "line_no", "arrived_at"]
 
 
-def _variant() -> Column:
-    return F.try_parse_json(F.col("line"))
+def _complete(c: Column) -> Column:
+    """The text holds one JSON value and nothing after it.
 
+    The JSON parser stops after the first value, so the line is read as the
+    first element of an array whose second element is a sentinel: any text
+    after the value breaks the array before the sentinel is reached.
+    """
+    wrapped = F.concat(F.lit("["), c, F.lit(',"' + _SENTINEL + '"]'))
+    return F.get_json_object(wrapped, "$[1]") == F.lit(_SENTINEL)
 
-def is_json_object(line: str | Column = "line") -> Column:
-    """True when the text is exactly one complete JSON object (white space around allowed).
 
-    The parser stops after the first value, so the line is also checked as the
-    first of two array elements: trailing text breaks that array.
-    """
+def _is_object(c: Column, variant: Column) -> Column:
+    return F.coalesce(_complete(c) & F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+
+
+def is_json_object(line: str | Column = "line") -> Column:
+    """True when the text is exactly one complete JSON object (white space around allowed)."""
     c = F.col(line) if isinstance(line, str) else line
-    wrapped = F.concat(F.lit("["), c, F.lit(',"' + _SENTINEL + '"]'))
-    complete = (F.json_array_length(wrapped) == 2) & (F.get_json_object(wrapped, "$[1]") == F.lit(_SENTINEL))
-    obj = F.schema_of_variant(F.try_parse_json(c)).startswith("OBJECT")
-    return F.coalesce(complete & obj, F.lit(False))
+    return _is_object(c, F.try_parse_json(c))
 
 
 def _field(v: Column, name: str) -> tuple[Column, Column]:
@@ -105,18 +110,20 @@ def field_columns(v: Column) -> dict[str, Column]:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines as typed impressions with provenance (file_name, line_no, arrived_at)."""
-    good = lines.where(is_json_object("line"))
-    v = _variant()
+    """Accepted lines as typed impressions with provenance (file_name, line_no, arrived_at).
+
+    Each line is parsed into a VARIANT once; the check and the fields read it.
+    """
+    parsed = spread_to_cores(lines).select(*PROVENANCE, "line", F.try_parse_json("line").alias("_v"))
     fields = field_columns(F.col("_v"))
-    return good.select(*PROVENANCE, v.alias("_v")).select(
+    return parsed.where(_is_object(F.col("line"), F.col("_v"))).select(
         *PROVENANCE, *[fields[n].alias(n) for n in IMPRESSION_COLUMNS]
     )
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, unchanged, with provenance."""
-    return lines.where(~is_json_object("line")).select(*PROVENANCE, "line")
+    return spread_to_cores(lines).where(~is_json_object("line")).select(*PROVENANCE, "line")
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
