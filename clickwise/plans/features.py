@@ -160,29 +160,21 @@ SELECT s.model_id, CAST(s.slot AS INTEGER) AS slot, s.feature,
   GROUP BY s.model_id, s.slot, s.feature"""
 
 
-def node_depths(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
-    """(model_id, tree, node, depth): edges from node 0, found level by level."""
-    edges = nodes.select(
-        "model_id", "tree", F.col("node").alias("_parent"),
-        F.explode(F.array("left_child", "right_child")).alias("node"),
-    ).where(F.col("node").isNotNull())
-    level = nodes.where(F.col("node") == 0).select("model_id", "tree", "node", F.lit(0).alias("depth"))
-    levels = [level]
-    for d in range(1, max_depth + 1):
-        nxt = (
-            level.select("model_id", "tree", F.col("node").alias("_parent"))
-            .join(edges, ["model_id", "tree", "_parent"])
-            .select("model_id", "tree", "node", F.lit(d).alias("depth"))
-        )
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+NODE_DEPTHS_QUERY = """WITH RECURSIVE edges AS (
+    SELECT model_id, tree, node AS parent, child
+    FROM {nodes} LATERAL VIEW explode(array(left_child, right_child)) e AS child
+    WHERE child IS NOT NULL),
+  d(model_id, tree, node, depth) AS (
+    SELECT model_id, tree, node, 0 FROM {nodes} WHERE node = 0
+    UNION ALL
+    SELECT e.model_id, e.tree, e.child, d.depth + 1
+    FROM d JOIN edges e ON e.model_id = d.model_id AND e.tree = d.tree AND e.parent = d.node)
+SELECT model_id, tree, node, depth FROM d"""
+
+
+def node_depths(nodes: DataFrame) -> DataFrame:
+    """(model_id, tree, node, depth): edges from node 0, by a recursive query over the node table."""
+    return nodes.sparkSession.sql(NODE_DEPTHS_QUERY, nodes=nodes)
 
 
 def forest_tree_shapes(spark: SparkSession, root: str) -> DataFrame:
