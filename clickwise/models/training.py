@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import MAX_FOREST_NODES, MAX_VOCABULARY_ROWS, SavedModel, bounded_rows
-from clickwise.operators.indexing import fit_vocabularies
+from clickwise.operators.indexing import rank_by_frequency, value_counts
+from clickwise.operators.running import materialize
 from clickwise.operators.quantiles import cut_points
 from clickwise.schema import (
     FEATURES,
@@ -142,14 +143,20 @@ def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
     return stages
 
 
-def fit_vocabulary_lists(cleaned: DataFrame) -> dict[str, list[str]]:
-    """Feature vocabularies as value lists ordered by index (most frequent first)."""
-    vocab = fit_vocabularies(cleaned, FEATURES)
+def fit_vocabulary_lists(cleaned: DataFrame) -> tuple[dict[str, list[str]], int]:
+    """Feature vocabularies as value lists ordered by index, and the number of labelled rows.
+
+    The label is counted in the same scan as the feature values.
+    """
+    counts = materialize(value_counts(cleaned, [*FEATURES, "label"]))
+    labelled = counts.where((F.col("column_name") == "label") & F.col("value").isNotNull()) \
+        .agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    vocab = rank_by_frequency(counts.where(F.col("column_name") != "label"))
     rows = bounded_rows(vocab.select("column_name", "value", "idx"), MAX_VOCABULARY_ROWS, "vocabularies")
     out: dict[str, list[str]] = {f: [] for f in FEATURES}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
         out[r["column_name"]].append(r["value"])
-    return out
+    return out, int(labelled)
 
 
 def _forest_nodes(spark: SparkSession, rf_model) -> list[tuple]:
@@ -192,7 +199,7 @@ def train(
     params = params or (LogisticParams() if kind == "logistic" else ForestParams())
     cuts = cut_points(raw)
     cleaned = raw.select(*C.clean_columns(cuts))
-    vocab = fit_vocabulary_lists(cleaned)
+    vocab, rows_used = fit_vocabulary_lists(cleaned)
     one_hot = kind == "logistic" and params.one_hot
     stages = indexer_stages(vocab, one_hot)
     labelled = cleaned.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
@@ -202,7 +209,6 @@ def train(
         labelled = with_class_weights(labelled, out="weight")
     # Iterative fits re-read their cached input many times: use every core.
     features = PipelineModel(stages).transform(spread_to_cores(labelled))
-    rows_used = labelled.count()
     if kind == "logistic":
         est = LogisticRegression(
             featuresCol="features", labelCol="label", maxIter=params.max_iter, tol=params.tol,
