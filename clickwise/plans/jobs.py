@@ -28,8 +28,9 @@ TASKS = ("train", "predict")
 @dataclass
 class Prediction:
     rows: DataFrame  # the exported rows, read back from the CSV folder
-    metrics: DataFrame  # one row of prediction metrics for the model
+    metrics: DataFrame  # one row of prediction metrics for the model, read back from its table
     path: str
+    metrics_path: str
 
 
 def model_metrics(scored_long: DataFrame) -> DataFrame:
@@ -61,34 +62,34 @@ def predict_job(
     mode: str = "errorifexists",
     single_file: bool = False,
 ) -> Prediction:
-    """Score impressions with a saved model, compute its metrics and write the CSV export.
+    """Score impressions with a saved model, write its metrics and the CSV export.
 
     Cut points, vocabularies and the classifier come from the saved model; nothing
-    is refitted on the scored data, and no label is needed to score.
+    is refitted on the scored data, and no label is needed to score.  The metrics
+    row is written as a Parquet table next to the CSV folder (``<output>-metrics``).
     """
     model = load_model(spark, model_root, model_id)
     if kind is not None and model.kind != kind:
         raise ValueError(f"model {model_id} is a {model.kind} model, not {kind}")
     raw = read_impressions(spark, input_path)
-    metrics = model_metrics(score_long(raw, [model]))
+    metrics_path = output.rstrip("/") + "-metrics"
     write_csv(export_columns(score_one(raw, model)), output, mode=mode, single_file=single_file)
-    return Prediction(rows=read_csv(spark, output), metrics=metrics, path=output)
+    model_metrics(score_long(raw, [model])).coalesce(1).write.mode(
+        "overwrite" if mode == "overwrite" else "errorifexists").parquet(metrics_path)
+    return Prediction(rows=read_csv(spark, output), metrics=spark.read.parquet(metrics_path),
+                      path=output, metrics_path=metrics_path)
 
 
 def predict_logistic_job(spark: SparkSession, root: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
     """Score every impression with a saved logistic model and export the predictions as CSV."""
     out = new_run_dir(spark, "res-logistic-regression")
-    result = predict_job(spark, root, root, model_id, out, kind="logistic")
-    result.metrics.collect()
-    return result.rows
+    return predict_job(spark, root, root, model_id, out, kind="logistic").rows
 
 
 def predict_forest_job(spark: SparkSession, root: str, model_id: str = DEFAULT_FOREST) -> DataFrame:
     """Score every impression with a saved forest model and export the predictions as CSV."""
     out = new_run_dir(spark, "res-random-forest")
-    result = predict_job(spark, root, root, model_id, out, kind="forest")
-    result.metrics.collect()
-    return result.rows
+    return predict_job(spark, root, root, model_id, out, kind="forest").rows
 
 
 def export_predictions_csv(spark: SparkSession, root: str, model_id: str = "ctr-logistic-v2") -> DataFrame:

@@ -43,3 +43,19 @@ def test_dispatch_rejects_unknown_choices(spark, data_dir):
     with pytest.raises(ValueError):
         predict_job(spark, data_dir + "/sf0.001", data_dir + "/sf0.001", "ctr-logistic-v1", "/nonexistent/x",
                     kind="forest")
+
+
+def test_json_train_then_predict_end_to_end(spark, data_dir, tmp_path):
+    from clickwise.plans.jobs import Prediction, run_task
+
+    raw_json = str(tmp_path / "impressions.jsonl")
+    spark.read.parquet(data_dir + "/sf0.001/impressions.parquet").write.json(raw_json)
+    model_dir = str(tmp_path / "model")
+    report = run_task(spark, raw_json, "randomForest", "train", model_dir, model_id="rf-e2e").first()
+    assert report.trees == 10 and report.auc > 0.6
+    out = str(tmp_path / "res-random-forest")
+    result = run_task(spark, raw_json, "forest", "predict", model_dir, model_id="rf-e2e", output=out)
+    assert isinstance(result, Prediction)
+    assert result.rows.count() == spark.read.json(raw_json).count()
+    m = result.metrics.first()
+    assert m.model_id == "rf-e2e" and m.accuracy is not None and abs(m.auc - report.auc) < 1e-12
