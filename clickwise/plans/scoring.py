@@ -3,8 +3,8 @@
 Every report scores impressions with all requested models in one pass (see
 ``clickwise.models.saved``), reduces the scored rows to counts per (model,
 score, ...) and derives its metric from those counts.  Plans that need both
-confusion counts and AUC read the same reduced table, whose shuffle Spark
-reuses, so impressions are scanned once.
+confusion counts and AUC read the same reduced table, materialized once, so
+impressions are scanned and scored once.
 """
 
 from __future__ import annotations
