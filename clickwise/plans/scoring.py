@@ -362,6 +362,12 @@ def scored_sql(final: str) -> str:
     return _SCORED_CTE + final
 
 
+def scored_sql_from(source: str, ctes: str, final: str) -> str:
+    """Reference SQL scoring the rows of relation ``source``, defined in ``ctes``, not impressions."""
+    body = _SCORED_CTE.replace("FROM impressions)", f"FROM {source})", 1)
+    return body.replace("WITH RECURSIVE\n", "WITH RECURSIVE\n" + ctes + ",\n", 1) + final
+
+
 LOGISTIC_SCORE_SQL = scored_sql(
     "SELECT impid, label, margin, probability, prediction FROM scored WHERE model_id = 'ctr-logistic-v1'"
 )
