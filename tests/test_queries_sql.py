@@ -51,6 +51,8 @@ CASES = [
     (scoring.outcome_filter, scoring.OUTCOME_FILTER_SQL),
     (scoring.prediction_metrics, scoring.PREDICTION_METRICS_SQL),
     (scoring.confusion_matrix, scoring.CONFUSION_MATRIX_SQL),
+    (scoring.precision_recall, scoring.PRECISION_RECALL_SQL),
+    (scoring.accuracy_error, scoring.ACCURACY_ERROR_SQL),
     (scoring.roc_auc, scoring.ROC_AUC_SQL),
     (scoring.roc_curve, scoring.ROC_CURVE_SQL),
     (scoring.auc_by_exchange, scoring.AUC_BY_EXCHANGE_SQL),
