@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickwise.session import new_run_dir
 
 # Small tables are sent to every task up to this number of rows, else joined by a shuffle.
-MOST_SENT_ROWS = 4_000_000
+MOST_SENT_ROWS = 2_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

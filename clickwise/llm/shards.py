@@ -9,6 +9,8 @@ order, also after a lost task is run again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +45,23 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 0, buc
     first = np.cumsum(counts)
     names = docs.columns
 
-    def shuffle(key: tuple, bucket: pa.Table) -> pa.Table:
-        number = key[0].as_py()
-        order = bucket.select(["doc_id"]).append_column("row", pa.array(np.arange(len(bucket)))).sort_by("doc_id")
-        order = np.random.default_rng([seed, number]).permutation(order["row"].to_numpy())
+    def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.Table.from_batches(held) if (held := list(batches)) else None
+        if not bucket:
+            return
+        number = bucket["_bucket"][0].as_py()
+        order = pa.table({"doc_id": bucket["doc_id"], "row": np.arange(len(bucket))}).sort_by("doc_id")["row"].to_numpy()
+        order = np.random.default_rng([seed, number]).permutation(order)
         place = first[number] + np.arange(len(bucket))
         shard = place * shards // rows
-        return (
-            bucket.select(names).take(pa.array(order))
-            .append_column("slot", pa.array(place - -(-shard * rows // shards), pa.int64()))
-            .append_column("shard", pa.array(shard, pa.int32()))
-        )
+        slot = place - -(-shard * rows // shards)
+        for i in range(0, len(order), 1000):
+            part = bucket.select(names).take(pa.array(order[i:i + 1000]))
+            part = part.append_column("slot", pa.array(slot[i:i + 1000], pa.int64()))
+            yield from part.append_column("shard", pa.array(shard[i:i + 1000], pa.int32())).combine_chunks().to_batches()
 
     schema = T.StructType([*docs.schema.fields, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
-    scattered.groupBy("_bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
+    scattered.repartitionById(buckets, F.col("_bucket").cast("int")).mapInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
