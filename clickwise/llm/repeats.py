@@ -7,7 +7,7 @@ positions, some shift below the cover's period moves both onto the cover, so two
 equal passages always share an aligned anchor.  Only windows around shared
 anchors are then compared in full, each with the smallest document that has it.
 No pairs of documents are formed, so a passage in very many documents costs one
-row for each of them.
+row for each of them.  Whole copies of a document are set aside before the search.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwise.llm.corpus import table
+from clickwise.llm.corpus import kept, sent_if_small, table, without_ids
 from clickwise.llm.words import Block, around, blocks, window_hashes, window_starts
 
 MIN_WORDS = 50
@@ -105,7 +106,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             for b in blocks(batch.column("text")):
                 start = window_starts(b.word_at, min_words)
-                found = start[_marked(b, start, window_hashes(b.hashes(), start, min_words), batch.column("repeated"))]
+                copy = pc.fill_null(batch.column("copy"), False).to_numpy(zero_copy_only=False)[b.first_row:b.first_row + b.rows]
+                marked = _marked(b, start, window_hashes(b.hashes(), start, min_words), batch.column("repeated"))
+                found = start[marked | copy[np.searchsorted(b.word_at, start, "right") - 1]]
                 gone = around(found, 0, min_words, len(b.start))
                 left, removed = [], []
                 for i, j, p, q in zip(b.word_at[:-1], b.word_at[1:], b.text_at[:-1], b.text_at[1:]):
@@ -120,17 +123,25 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     [*columns, pa.array(np.diff(b.word_at), pa.int64()), pa.array(removed, pa.int64())], [*names, "n_words", "n_removed"]
                 )
 
-    found = texts.where(F.col("doc_id").isNotNull()).mapInArrow(anchors, "h long, doc_id long")
+    known = texts.where(F.col("doc_id").isNotNull())
+    digest = known.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("size"))
+    firsts = digest.groupBy("digest", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = kept(digest.join(firsts, ["digest", "size"]).where("doc_id > first").select("doc_id"), "copies")
+    known = without_ids(known, copies)
+
+    found = known.mapInArrow(anchors, "h long, doc_id long")
     shared = found.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    near = found.join(shared.select("h"), "h", "left_semi").groupBy("doc_id").agg(F.collect_list("h").alias("shared"))
-    compared = texts.join(near, "doc_id").select("text", "doc_id", "shared").mapInArrow(windows, "h long, g long, doc_id long")
+    shared = sent_if_small(kept(shared.select("h"), "anchors"))
+    near = kept(found.join(shared, "h", "left_semi").groupBy("doc_id").agg(F.collect_list("h").alias("shared")), "near")
+    compared = known.join(sent_if_small(near), "doc_id").select("text", "doc_id", "shared").mapInArrow(windows, "h long, g long, doc_id long")
     earliest = compared.groupBy("h", "g").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = (
         compared.join(earliest.select("h", "g", "first"), ["h", "g"]).where("doc_id > first")
-        .groupBy("doc_id").agg(F.collect_list("h").alias("repeated"))
+        .groupBy("doc_id").agg(F.collect_list("h").alias("repeated"), F.lit(False).alias("copy"))
+        .union(copies.select("doc_id", F.array().cast("array<long>"), F.lit(True)))
     )
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return docs.join(repeated, "doc_id", "left").select(*names, "repeated").mapInArrow(cut, schema)
+    return docs.join(repeated, "doc_id", "left").select(*names, "repeated", "copy").mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
