@@ -1,11 +1,11 @@
 """Find near copies: documents whose sets of word shingles have a high Jaccard similarity.
 
 Similar sets must share a token among the first few of each in any common order,
-so indexing these prefixes finds every similar pair.  A token that few documents
-have in their prefix is indexed alone.  A frequent one would bring very many
-documents together, so documents with a frequent token extend their prefix to the
-whole set and index combinations instead: the set is dealt into more classes than
-two similar sets can differ in, hence some class holds the same tokens in both.
+so indexing these prefixes finds every similar pair.  The order used here puts
+frequent tokens last: a prefix is extended past them until it holds enough rare
+ones, which are indexed alone.  Documents made up of frequent tokens cannot be told
+apart by single ones.  They index combinations instead: the set is dealt into more
+classes than two similar sets can differ in, so some class is the same in both.
 
 Documents with equal sets are merged first.  Under each key, every document is
 compared with the smallest one; whatever is then connected needs no more
@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
-from clickwise.llm.corpus import kept, table, with_ids
+from clickwise.llm.corpus import kept, sent_if_small, table, with_ids
 from clickwise.llm.words import blocks, mix, window_hashes, window_starts
 
-# A token in more prefixes than this is indexed in combinations.
+# A token in more prefixes than this is frequent.
 FREQUENT = 32
+# At most so many frequent tokens (8 bytes each) are sent to the tasks, the most frequent ones.
+# Any choice finds all similar pairs; a good one keeps the number of candidates low.
+MOST_FREQUENT = 1_000_000
 
 
 def _shingles(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,6 +49,11 @@ def _shingles(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarr
                 yield b.first_row + k, window_hashes(hashes, b.word_at[k:k + 1], n) + np.uint64(n) if n else hashes[:0]
 
 
+def _needed(size: int, percent: int) -> int:
+    """Tokens of a set among which any similar set has at least one."""
+    return size - -(-percent * size // 100) + 1
+
+
 def _unshared(smaller: int, percent: int) -> int:
     """Most tokens that a set of this size and a similar set of at least its size can differ in."""
     # |A ^ B| <= (1 - t) / t * |A| for |A| <= |B| and similarity t
@@ -86,7 +94,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set (x, y), and its prefix: the first tokens by hash."""
+    """doc_id, n_shingles, a 128-bit digest of the set (x, y), and its first tokens by hash, twice as many as a prefix needs."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,8 +103,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 n.append(len(tokens))
                 x.append(int(mix(tokens).sum(dtype=np.uint64).view(np.int64)))
                 y.append(int(mix(tokens + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
-                shared = -(-percent * len(tokens) // 100)  # with any similar set
-                prefix.append(tokens[:len(tokens) - shared + 1] if len(tokens) else tokens)
+                prefix.append(tokens[:2 * _needed(len(tokens), percent)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(x, pa.int64()), pa.array(y, pa.int64()), _lists(prefix)],
                 ["doc_id", "n_shingles", "x", "y", "prefix"],
@@ -144,39 +151,65 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     same = ["n_shingles", "x", "y"]
     groups = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = sets.join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    tokens = kept(firsts.select("doc_id", "n_shingles", F.explode("prefix").alias("key")), "prefixes")
-    counts = tokens.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = kept(tokens.join(counts, "key"), "keys")
-    extended = shared.where(F.col("n") > FREQUENT).select("doc_id").distinct()
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    firsts = kept(firsts.select("doc_id", "n_shingles", "prefix"), "firsts")
+    counts = firsts.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).select("key").toPandas()
+    frequent = np.sort(top["key"].to_numpy(np.int64).view(np.uint64))
+
+    def rare(tokens: np.ndarray) -> np.ndarray:
+        if not len(frequent):
+            return tokens
+        return tokens[frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] != tokens]
+
+    def keyed(doc_id: list, sizes: list, keys: list[np.ndarray]) -> pa.RecordBatch:
+        n = [len(k) for k in keys]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.array(doc_id, np.int64), n)), pa.array(np.repeat(np.array(sizes, np.int64), n)),
+             pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64))], columns)
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keys of documents with enough rare tokens among the first; the others get one null key."""
         for batch in batches:
-            doc_id = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            rows = [(doc_id[row], len(t), _combinations(t, percent)) for row, t in _shingles(batch, words)]
-            sizes = [len(keys) for _, _, keys in rows]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat([r[0] for r in rows], sizes), pa.int64()), pa.array(np.repeat([r[1] for r in rows], sizes), pa.int64()),
-                 pa.array(np.concatenate([*(r[2] for r in rows), np.zeros(0, np.uint64)]).view(np.int64))],
-                ["doc_id", "n_shingles", "key"],
-            )
+            lists = batch.column("prefix")
+            values, at = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.cumsum([0, *lists.value_lengths().to_pylist()])
+            sizes = batch.column("n_shingles").to_pylist()
+            found = [rare(values[i:j])[:_needed(n, percent)] for i, j, n in zip(at[:-1], at[1:], sizes)]
+            enough = [len(k) == _needed(n, percent) for k, n in zip(found, sizes)]
+            yield keyed(batch.column("doc_id").to_pylist(), sizes, [k if e else k[:0] for k, e in zip(found, enough)])
+            poor = batch.filter(pa.array(np.logical_not(enough))).select(["doc_id", "n_shingles"])
+            yield poor.append_column("key", pa.nulls(len(poor), pa.int64()))
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keys of whole sets: rare tokens alone, and combinations if there are too few of them."""
+        for batch in batches:
+            doc_id, rows, sizes, keys = batch.column("doc_id").to_pylist(), [], [], []
+            for row, tokens in _shingles(batch, words):
+                single = rare(tokens)[:_needed(len(tokens), percent)]
+                more = _combinations(tokens, percent) if len(single) < _needed(len(tokens), percent) else tokens[:0]
+                rows.append(doc_id[row])
+                sizes.append(len(tokens))
+                keys.append(np.concatenate([single, more]))
+            yield keyed(rows, sizes, keys)
 
     columns = ["doc_id", "n_shingles", "key"]
-    alone = shared.where(F.col("n") <= FREQUENT).select(*columns)
-    combined = with_ids(docs, extended).mapInArrow(combine, "doc_id long, n_shingles long, key long")
-    index = kept(alone.union(combined), "index")
+    schema = "doc_id long, n_shingles long, key long"
+    first = kept(firsts.mapInArrow(alone, schema), "singles")
+    whole = with_ids(docs, first.where("key is null").select("doc_id")).mapInArrow(combined, schema)
+    keys = kept(first.where("key is not null").union(whole), "keys")
+    hubs = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    index = kept(keys.join(sent_if_small(kept(hubs.select("key", "hub"), "hubs")), "key"), "index")
 
     def close(a: str, b: str) -> F.Column:
         return (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
 
-    hubs = index.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"))
-    stars = index.join(hubs, "key").where("doc_id > hub.doc_id").where(close("n_shingles", "hub.n_shingles"))
+    stars = index.where("doc_id > hub.doc_id").where(close("n_shingles", "hub.n_shingles"))
     stars = kept(stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
     links = kept(verified(stars, docs, words, percent), "links")
     joined = kept(components(links), "components")
 
     placed = index.join(joined, index["doc_id"] == joined["id"], "left").select(*columns, F.coalesce("component", "doc_id").alias("part"))
     apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    left = kept(placed.join(apart, "key", "left_semi"), "apart")
+    left = kept(placed.join(sent_if_small(kept(apart, "parted")), "key", "left_semi").select("doc_id", "n_shingles", "key", "part"), "apart")
     one, two = left.toDF("a", "n", "key", "p"), left.toDF("b", "m", "key", "q")
     rest = one.join(two, "key").where("a < b and p <> q").where(close("n", "m")).select("a", "b").distinct()
     more = verified(rest.join(stars, ["a", "b"], "left_anti"), docs, words, percent)
