@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.session import new_run_dir
+from clickwise.session import written as kept
+
+__all__ = ["kept", "sent_if_small", "table", "with_ids", "without_ids"]
 
 # Small tables are sent to every task up to this number of rows, else joined by a shuffle.
 MOST_SENT_ROWS = 2_000_000
@@ -15,17 +17,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once and written as Parquet under the cluster's shared folder.
-
-    Later steps read the written table, so they all see the same rows, read only
-    the columns they need, and survive the loss of an executor.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sent_if_small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if its counted rows are few; it should have a few numbers a row."""
     return F.broadcast(df) if df.count() <= MOST_SENT_ROWS else df
