@@ -4,7 +4,7 @@ A saved model is four small tables: ``models`` (kind, bid-floor cut points,
 threshold, feature slots), ``vocabularies`` (value -> index per feature),
 ``logistic_terms`` (intercept and one coefficient per feature) and
 ``forest_nodes`` (every split and leaf of every tree).  They are model
-parameters, bounded in size and checked on load, so they are held on the
+parameters, loaded for the requested models only, so they are held on the
 driver -- as pyspark.ml models are -- and compiled into built-in column
 expressions:
 
@@ -24,6 +24,7 @@ several models are scored in the same pass over the data.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -37,14 +38,9 @@ from pyspark.sql import types as T
 from clickwise.functions import cleaning as C
 from clickwise.operators.indexing import INLINE_VOCABULARY_ROWS, map_literal
 from clickwise.schema import CLEAN_COLUMNS, FEATURES
-from clickwise.session import small_table, spread_to_cores
+from clickwise.session import small_table
 from clickwise.sources.tables import read_table
 
-# Size guards for parameters held on the driver and compiled into expressions.
-MAX_MODELS = 1000
-MAX_VOCABULARY_ROWS = 100_000
-MAX_FOREST_NODES = 200_000
-
 
 @dataclass
 class SavedModel:
@@ -62,14 +58,6 @@ class SavedModel:
         return len(self.vocab.get(feature, {}))
 
 
-def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a parameter table, refusing one larger than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what}: more than {limit} rows; too large to hold as model parameters")
-    return rows
-
-
 def load_models(
     spark: SparkSession,
     root: str,
@@ -86,7 +74,7 @@ def load_models(
     models_df = table("models")
     if model_ids is not None:
         models_df = models_df.where(F.col("model_id").isin(list(model_ids)))
-    rows = bounded_rows(models_df, MAX_MODELS, "models")
+    rows = models_df.collect()
     ids = [r["model_id"] for r in rows]
     if model_ids is not None:
         missing = sorted(set(model_ids) - set(ids))
@@ -96,13 +84,10 @@ def load_models(
     def for_models(name: str, cols: list[str]) -> DataFrame:
         return table(name).where(F.col("model_id").isin(ids)).select(*cols).distinct()
 
-    vocab_rows = bounded_rows(
-        for_models("vocabularies", ["model_id", "feature", "value", "idx"]), MAX_VOCABULARY_ROWS, "vocabularies")
-    term_rows = bounded_rows(
-        for_models("logistic_terms", ["model_id", "term", "coefficient"]), MAX_VOCABULARY_ROWS, "logistic_terms")
-    node_rows = bounded_rows(
-        for_models("forest_nodes", ["model_id", "tree", "node", "feature", "left_categories", "left_child",
-                                    "right_child", "class_shares"]), MAX_FOREST_NODES, "forest_nodes")
+    vocab_rows = for_models("vocabularies", ["model_id", "feature", "value", "idx"]).collect()
+    term_rows = for_models("logistic_terms", ["model_id", "term", "coefficient"]).collect()
+    node_rows = for_models("forest_nodes", ["model_id", "tree", "node", "feature", "left_categories", "left_child",
+                                            "right_child", "class_shares"]).collect()
 
     out = {}
     for r in rows:
@@ -175,8 +160,7 @@ def join_vocabularies(df: DataFrame, models: Sequence[SavedModel]) -> tuple[Data
     """Look up vocabularies too large for a literal map with broadcast hash joins.
 
     A literal map is searched entry by entry, so it is used only up to
-    ``INLINE_VOCABULARY_ROWS`` entries; larger ones (their size was checked on
-    load) are broadcast as (value, index) tables.  Returns the joined frame and
+    ``INLINE_VOCABULARY_ROWS`` entries; larger ones are broadcast as (value, index) tables.  Returns the joined frame and
     the (model position, feature) pairs that were joined.
     """
     spark = df.sparkSession
@@ -205,8 +189,18 @@ def index_columns(model: SavedModel, prefix: str, position: int = 0, joined: set
 def logistic_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
     """margin, probability and prediction over the model's index columns."""
     dot = None
+    one_hot = [t for t in model.terms if "=" in t]
     for i, f in enumerate(model.features):
-        term = F.lit(model.terms.get(f + "Index", 0.0)) * F.col(f"{prefix}x{i}")
+        index = F.col(f"{prefix}x{i}")
+        if one_hot:
+            # One coefficient per value, looked up by its index; the unseen slot has none.
+            values = sorted(model.vocab.get(f, {}), key=model.vocab.get(f, {}).get)
+            own = F.from_json(F.lit(json.dumps([model.terms[f"{f}={v}"] for v in values])), "array<double>")
+            term = F.coalesce(F.get(own, index.cast("int")), F.lit(0.0))
+        elif f + "Index" in model.terms:
+            term = F.lit(model.terms[f + "Index"]) * index
+        else:
+            raise ValueError(f"model {model.model_id} has no coefficient for {f}")
         dot = term if dot is None else dot + term
     margin = dot + F.lit(model.terms.get("intercept", 0.0))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
@@ -321,8 +315,6 @@ def score_wide(raw: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]
     forests get raw0, raw1, probability, prediction and score (= raw1).
     ``keep`` names raw columns to carry along unchanged.
     """
-    if any(m.kind == "forest" for m in models):
-        raw = spread_to_cores(raw)
     base = raw.select(*base_columns(keep))
     passthrough = [F.col(c) for c in base.columns]
     # Step 1: feature indexes (a map lookup or a broadcast join per model and feature).

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwise.functions import cleaning as C
-from clickwise.models.saved import MAX_FOREST_NODES, MAX_VOCABULARY_ROWS, SavedModel, bounded_rows
+from clickwise.models.saved import SavedModel
 from clickwise.operators.indexing import rank_by_frequency, value_counts
 from clickwise.operators.running import materialize
 from clickwise.operators.quantiles import cut_points
@@ -37,7 +37,7 @@ from clickwise.schema import (
     TERMS_SCHEMA,
     VOCABULARY_SCHEMA,
 )
-from clickwise.session import new_run_dir, small_table, spread_to_cores
+from clickwise.session import new_run_dir, small_table
 
 FOREST_SEED = 207336481
 
@@ -115,9 +115,13 @@ class TrainedModel:
         return {"models": models, "vocabularies": vocab, "logistic_terms": terms, "forest_nodes": nodes}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model tables to ``path``, replacing a model saved there before."""
-        for name, df in self.tables(spark).items():
-            df.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}.parquet")
+        """Write the model tables to ``path``, a folder of its own; one that holds tables is refused.
+
+        The models table comes last: a save that stops before is no model to any reader.
+        """
+        tables = self.tables(spark)
+        for name in ("vocabularies", "logistic_terms", "forest_nodes", "models"):
+            tables[name].coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
 def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
@@ -152,7 +156,7 @@ def fit_vocabulary_lists(cleaned: DataFrame) -> tuple[dict[str, list[str]], int]
     labelled = counts.where((F.col("column_name") == "label") & F.col("value").isNotNull()) \
         .agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     vocab = rank_by_frequency(counts.where(F.col("column_name") != "label"))
-    rows = bounded_rows(vocab.select("column_name", "value", "idx"), MAX_VOCABULARY_ROWS, "vocabularies")
+    rows = vocab.select("column_name", "value", "idx").collect()
     out: dict[str, list[str]] = {f: [] for f in FEATURES}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
         out[r["column_name"]].append(r["value"])
@@ -180,7 +184,7 @@ def _forest_nodes(spark: SparkSession, rf_model) -> list[tuple]:
         F.when(~inner, n.getField("prediction")).alias("prediction"),
         F.when(inner, split.getField("numCategories")).alias("_ncat"),
     )
-    rows = bounded_rows(nodes, MAX_FOREST_NODES, "forest nodes")
+    rows = nodes.collect()
     if any(r["feature"] is not None and r["_ncat"] is not None and r["_ncat"] < 0 for r in rows):
         raise ValueError("forest has a continuous split; every feature must be categorical")
     return [tuple(r)[:8] for r in sorted(rows, key=lambda r: (r["tree"], r["node"]))]
@@ -207,8 +211,7 @@ def train(
         from clickwise.plans.reports import with_class_weights
 
         labelled = with_class_weights(labelled, out="weight")
-    # Iterative fits re-read their cached input many times: use every core.
-    features = PipelineModel(stages).transform(spread_to_cores(labelled))
+    features = PipelineModel(stages).transform(labelled)
     if kind == "logistic":
         est = LogisticRegression(
             featuresCol="features", labelCol="label", maxIter=params.max_iter, tol=params.tol,

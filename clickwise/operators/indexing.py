@@ -5,8 +5,7 @@ first, equal counts by the value's text in code-point order (Spark compares
 strings byte-wise in UTF-8, which is code-point order).  Counting is a grouped
 aggregation with map-side combining; ranking uses the distributed running
 total, so even a column with millions of distinct values is ranked in
-parallel.  Lookups are joins: broadcast when the vocabulary's counted size is
-small enough, a shuffle join otherwise.
+parallel.  Lookups are plain joins, for which Spark chooses the strategy by size.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from clickwise.operators.running import running_total
 
 # Vocabularies up to this many entries become a literal map inside the expression.
 INLINE_VOCABULARY_ROWS = 64
-# Largest vocabulary (rows) that is broadcast to every task for a lookup.
-BROADCAST_VOCABULARY_ROWS = 2_000_000
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,35 +73,17 @@ def attach_indexes(
     """Add an index column per ``{input column: output column}`` by joining the vocabulary.
 
     A value missing from the vocabulary gets the vocabulary's size (the unseen
-    slot).  A small vocabulary (counted) becomes a literal map in the
-    expression; a larger one is a left join on the value, broadcast when its
-    counted size allows, else Spark shuffles both sides.
+    slot).  Each lookup is a left join on the value.  A vocabulary read from a
+    written table has a known size, by which Spark broadcasts it or shuffles.
     """
-    small = [c for c in columns if int(sizes.get(c, 0)) <= INLINE_VOCABULARY_ROWS]
-    inline: dict[str, dict[str, int]] = {c: {} for c in small}
-    if small:
-        rows = vocab.where(F.col(key).isin(small)).select(key, "value", "idx").collect()
-        for r in rows:
-            inline[r[key]][r["value"]] = int(r["idx"])
-    out = df.select("*", *[
-        F.coalesce(
-            F.try_element_at(map_literal(inline[c]), F.col(c)) if inline[c] else F.lit(None).cast("double"),
-            F.lit(float(sizes.get(c, 0))),
-        ).alias(columns[c])
-        for c in small
-    ])
+    out = df
     for col_name, out_name in columns.items():
-        if col_name in inline:
-            continue
-        size = int(sizes.get(col_name, 0))
         side = vocab.where(F.col(key) == F.lit(col_name)).select(
             F.col("value").alias("_vk"), F.col("idx").cast("double").alias("_vi")
         )
-        if size <= BROADCAST_VOCABULARY_ROWS:
-            side = F.broadcast(side)
         out = (
             out.join(side, out[col_name] == side["_vk"], "left")
-            .withColumn(out_name, F.coalesce(F.col("_vi"), F.lit(float(size))))
+            .withColumn(out_name, F.coalesce(F.col("_vi"), F.lit(float(sizes.get(col_name, 0)))))
             .drop("_vk", "_vi")
         )
     return out

@@ -1,14 +1,11 @@
 """Running totals in a global order without moving all rows to one task.
 
-A plain ``Window.orderBy`` sends every row (of a group) to a single task.  The
-input is first materialized once (a reliable checkpoint) and counted.  When it
-holds at most ``SMALL_ROWS`` rows, a per-group window is used: the count bounds
-what any task receives.  Beyond that the rows are range-partitioned on (group,
-order) keys, each range partition sums locally, and a tiny table of
-per-partition totals (one row per partition and group) supplies the offset of
-everything before it, so work stays spread over all partitions however large
-the input or a single group is.  Sampling the range bounds from checkpointed
-files is deterministic, so every branch sees the same partitioning.
+A plain ``Window.orderBy`` sends every row of a group to a single task.  Here the
+input is range-partitioned on (group, order) keys, and the partitioned rows are
+materialized with their partition's number.  Each partition then sums its own
+rows, and a small table of per-partition totals (one row per partition and group)
+supplies the offset of everything before it.  Both read the same materialized
+rows, so they always agree on which partition a row belongs to.
 
 Used for exact quantiles, frequency ranks of vocabularies and ROC AUC, always
 on reduced inputs (counts per distinct value or score).
@@ -34,21 +31,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Inputs up to this many rows are summed with a per-group window.
-SMALL_ROWS = 1_000_000
-
-
-def _windowed(df: DataFrame, values, order_by, group_by, outs, totals) -> DataFrame:
-    upto = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cols = [F.sum(v).over(upto).alias(o) for v, o in zip(values, outs)]
-    if totals:
-        whole = Window.partitionBy(*group_by)
-        cols += [F.sum(v).over(whole).alias(t) for v, t in zip(values, totals)]
-    return df.select("*", *cols)
-
-
 def running_total(
     df: DataFrame,
     value: str | Sequence[str],
@@ -57,27 +39,22 @@ def running_total(
     out: str | Sequence[str] = "running",
     total: str | Sequence[str] | None = None,
     num_partitions: int | None = None,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``value`` in ``order_by`` order per group.
 
     ``order_by`` must be a total order within each group (ties would make the
     running value depend on row order).  With ``total`` set, the group's grand
     total is added as that column as well.  ``value``, ``out`` and ``total`` may
-    be parallel lists to sum several columns in one pass.  ``max_rows`` is an
-    upper bound on the input's row count when the caller already knows one.
+    be parallel lists to sum several columns in one pass.
     """
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     totals = None if total is None else ([total] if isinstance(total, str) else list(total))
-    if max_rows is not None and max_rows <= SMALL_ROWS:
-        return _windowed(df, values, order_by, group_by, outs, totals)
+    # Range bounds are sampled, which reads the input twice: it is computed once before.
     data = materialize(df)
-    if data.count() <= SMALL_ROWS:
-        return _windowed(data, values, order_by, group_by, outs, totals)
     n = num_partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(g) for g in group_by] + list(order_by)
-    ranged = data.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(data.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
 
     local_w = (
         Window.partitionBy("_part", *group_by)

@@ -6,14 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.functions.cleaning import clean_columns
 from clickwise.models.saved import base_columns, bucket, index_expr, load_model, load_models, map_literal
 from clickwise.operators.indexing import attach_indexes, fit_vocabularies, rank_by_frequency, vocabulary_sizes
-from clickwise.operators.running import materialize
 from clickwise.plans import sql as Q
 from clickwise.plans.scoring import scored_sql
 from clickwise.plans.cleaning import clean
 from clickwise.schema import FEATURES, IMPRESSION_SCHEMA, INDEXED_COLUMNS
-from clickwise.session import new_run_dir
+from clickwise.session import new_run_dir, written
 from clickwise.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ SELECT column_name, value, rows,
 
 def indexed_impressions(cleaned: DataFrame, columns=INDEXED_COLUMNS) -> DataFrame:
     """Cleaned impressions with ``<column>Index`` for each column, vocabularies fitted on them."""
-    vocab = materialize(fit_vocabularies(cleaned, columns))
+    vocab = written(fit_vocabularies(cleaned, columns), "vocabulary")
     sizes = vocabulary_sizes(vocab)
     return attach_indexes(cleaned, vocab, {c: c + "Index" for c in columns}, sizes)
 
@@ -66,8 +66,8 @@ SELECT c.impid, {', '.join(f'CAST(j{i}.idx AS DOUBLE) AS {c}Index' for i, c in e
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     """The interests category as a one-hot position, last (least frequent) category dropped."""
-    cleaned = clean(_impressions(spark, root))
-    vocab = materialize(fit_vocabularies(cleaned, ["interests"]))
+    cleaned = _impressions(spark, root).select(*clean_columns((None, None, None)))  # no bid-floor buckets needed
+    vocab = written(fit_vocabularies(cleaned, ["interests"]), "vocabulary")
     size = vocabulary_sizes(vocab).get("interests", 0)
     indexed = attach_indexes(cleaned, vocab, {"interests": "_idx"}, {"interests": size})
     return indexed.select(

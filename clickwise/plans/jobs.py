@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from clickwise.models.saved import load_model, score_long
 from clickwise.operators import metrics as M
-from clickwise.plans.scoring import DEFAULT_FOREST, DEFAULT_LOGISTIC, export_columns, score_one
-from clickwise.session import new_run_dir
+from clickwise.plans.scoring import DEFAULT_FOREST, DEFAULT_LOGISTIC, export_columns
+from clickwise.session import new_run_dir, written
 from clickwise.sources.csv_export import read_csv, write_csv
 from clickwise.sources.tables import read_impressions
 
@@ -73,8 +73,9 @@ def predict_job(
         raise ValueError(f"model {model_id} is a {model.kind} model, not {kind}")
     raw = read_impressions(spark, input_path)
     metrics_path = output.rstrip("/") + "-metrics"
-    write_csv(export_columns(score_one(raw, model)), output, mode=mode, single_file=single_file)
-    model_metrics(score_long(raw, [model])).coalesce(1).write.mode(
+    scored = written(score_long(raw, [model]), "scored")
+    write_csv(export_columns(scored), output, mode=mode, single_file=single_file)
+    model_metrics(scored).coalesce(1).write.mode(
         "overwrite" if mode == "overwrite" else "errorifexists").parquet(metrics_path)
     return Prediction(rows=read_csv(spark, output), metrics=spark.read.parquet(metrics_path),
                       path=output, metrics_path=metrics_path)
@@ -127,5 +128,8 @@ def dispatch(spark: SparkSession, input_path: str, model: str, task: str, model_
 
 
 def job_dispatch(spark: SparkSession, root: str, model: str = "randomForest", task: str = "predict") -> DataFrame:
-    """The default command: forest prediction of the folder's impressions with its saved models."""
-    return dispatch(spark, root, model, task, root)
+    """The default command: forest prediction of the folder's impressions with its saved models.
+
+    A training task saves its model to a new folder, next to none of the saved ones.
+    """
+    return dispatch(spark, root, model, task, new_run_dir(spark, "model") if task == "train" else root)

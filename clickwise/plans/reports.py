@@ -63,9 +63,14 @@ CLICK_RATE_CUBE_SQL = (
 )
 
 
+def _without_buckets(raw: DataFrame) -> DataFrame:
+    """Cleaned rows for reports that need no bid-floor buckets, hence no pass for the cut points."""
+    return raw.select(*C.clean_columns((None, None, None)))
+
+
 def publisher_click_rate(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, clicks, click rate and distinct users per cleaned publisher."""
-    cleaned = clean(_impressions(spark, root)).select("publisher", "user", "label")
+    cleaned = _without_buckets(_impressions(spark, root)).select("publisher", "user", "label")
     # Users per publisher as a second aggregation over (publisher, user) pairs.
     pairs = cleaned.groupBy("publisher", "user").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -101,7 +106,7 @@ HOURLY_CLICK_COUNTS_SQL = """SELECT timestamp - (((timestamp % 3600) + 3600) % 3
 
 def publisher_daily_click_rate(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, labelled rows, clicks and click rate per cleaned publisher and UTC event day."""
-    cleaned = clean(_impressions(spark, root)).where(F.col("timestamp").isNotNull())
+    cleaned = _without_buckets(_impressions(spark, root)).where(F.col("timestamp").isNotNull())
     return cleaned.groupBy("publisher", C.epoch_day("timestamp").alias("day")).agg(*click_counts())
 
 

@@ -77,19 +77,18 @@ def outcome_filter(spark: SparkSession, root: str, model_id: str = DEFAULT_LOGIS
     )
 
 
-def _reduced(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> tuple[DataFrame, int]:
+def _reduced(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
     """Labelled scored rows reduced to (model_id, extra..., score, prediction, pos, neg).
 
     Impressions are scanned and scored once; the reduced table (one row per
-    model and distinct score) is materialized, and its row count bounds every
-    table derived from it.
+    model and distinct score) is materialized for everything derived from it.
     """
     scored = scored_rows(spark, root)
     lab = F.col("label")
     reduced = materialize(scored.where(lab.isNotNull()).groupBy("model_id", *extra, "score", "prediction").agg(
         F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")
     ))
-    return reduced, reduced.count()
+    return reduced
 
 
 def _confusion(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
@@ -102,15 +101,14 @@ def _confusion(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _auc(reduced: tuple[DataFrame, int], group_by: Sequence[str]) -> DataFrame:
-    df, rows = reduced
-    return M.auc_from_counts(_score_counts(df, group_by), group_by, max_rows=rows)
+def _auc(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    return M.auc_from_counts(_score_counts(reduced, group_by), group_by)
 
 
 def prediction_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts, precision, recall, accuracy, error and AUC of every saved model."""
     reduced = _reduced(spark, root)
-    cm = M.ratios(_confusion(reduced[0], ["model_id"]))
+    cm = M.ratios(_confusion(reduced, ["model_id"]))
     a = _auc(reduced, ["model_id"]).select("model_id", "auc")
     out = _model_ids(spark, root).join(cm, "model_id", "left").join(a, "model_id", "left")
     zero = F.lit(0).cast("long")
@@ -154,15 +152,15 @@ def _score_counts(reduced: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 def approx_auc_binned(spark: SparkSession, root: str, bins: int = 1000) -> DataFrame:
     """ROC AUC of every saved model from at most ``bins`` equal-frequency score bins."""
-    reduced, rows = _reduced(spark, root)
-    a = M.binned_auc_from_counts(_score_counts(reduced, ["model_id"]), ["model_id"], bins=bins, max_rows=rows)
+    reduced = _reduced(spark, root)
+    a = M.binned_auc_from_counts(_score_counts(reduced, ["model_id"]), ["model_id"], bins=bins)
     return _model_ids(spark, root).join(a, "model_id", "left")
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     """ROC points (fpr, tpr) of every saved model, one per distinct score."""
-    reduced, rows = _reduced(spark, root)
-    return M.roc_from_counts(_score_counts(reduced, ["model_id"]), ["model_id"], max_rows=rows)
+    reduced = _reduced(spark, root)
+    return M.roc_from_counts(_score_counts(reduced, ["model_id"]), ["model_id"])
 
 
 def auc_by_exchange(spark: SparkSession, root: str) -> DataFrame:
@@ -197,10 +195,10 @@ def lift_by_decile(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     of labelled rows scoring strictly higher, times ten (rows with equal scores
     share a decile).  lift = decile click rate / the model's overall click rate.
     """
-    reduced, rows = _reduced(spark, root)
+    reduced = _reduced(spark, root)
     counts = _score_counts(reduced, ["model_id"]).withColumn("_all", F.col("pos") + F.col("neg"))
     run = running_total(counts, ["_all", "pos"], [F.col("score").desc()], group_by=["model_id"],
-                        out=["_call", "_cpos"], total=["_tall", "_tpos"], max_rows=rows)
+                        out=["_call", "_cpos"], total=["_tall", "_tpos"])
     decile = F.floor((F.col("_call") - F.col("_all")) * F.lit(bins) / F.col("_tall")).cast("int")
     g = run.groupBy("model_id", decile.alias("decile")).agg(
         F.sum("_all").cast("long").alias("rows"),
@@ -245,6 +243,9 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(above, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
         F.sum(F.when(~above, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
     )
+    # Models without labelled rows have no scores to count, but still a row per threshold.
+    every = _model_ids(spark, root).select("model_id", F.explode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("threshold"))
+    g = every.join(g, ["model_id", "threshold"], "left").fillna(0, ["tp", "fp", "fn"])
     return g.select(
         "model_id", "threshold", "tp", "fp", "fn",
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),

@@ -197,7 +197,12 @@ def compare_scores(before: DataFrame, after: DataFrame) -> tuple[int, int]:
 def score_in_new_process(spark: SparkSession, root: str, model_dir: str, model_id: str, out_dir: str) -> None:
     """Run the scoring command in a fresh Python process with its own Spark session."""
     master = spark.sparkContext.master
-    conf = {
+    # The parent's settings, but for what belongs to one application or opens a port.
+    own = ("spark.app.", "spark.ui.", "spark.eventLog.", "spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions",
+           "spark.sql.warehouse.dir", "spark.submit.", "spark.repl.")
+    conf = {k: v for k, v in spark.sparkContext.getConf().getAll() if not k.startswith(own) and not k.endswith((".port", ".id", ".master"))}
+    conf |= {
+        "spark.ui.enabled": "false",
         "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
         "spark.checkpoint.dir": spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir(),
@@ -209,7 +214,8 @@ def score_in_new_process(spark: SparkSession, root: str, model_dir: str, model_i
             cmd += ["--conf", f"{k}={v}"]
     # The child must import this package wherever it is installed or checked out.
     package_parent = os.path.dirname(os.path.dirname(os.path.abspath(clickwise.__file__)))
-    env = dict(os.environ)
+    # Without the parent's gateway the child starts a JVM of its own.
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "_PYSPARK", "SPARK_ENV_LOADED"))}
     env["PYTHONPATH"] = os.pathsep.join(p for p in (package_parent, env.get("PYTHONPATH")) if p)
     done = subprocess.run(cmd, capture_output=True, text=True, timeout=3600, env=env)
     if done.returncode != 0:

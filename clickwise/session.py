@@ -64,13 +64,13 @@ def small_table(spark: SparkSession, rows: list, schema: T.StructType | str) ->
     return spark.range(1).select(F.inline(parsed)).select(*names)
 
 
-def spread_to_cores(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work every core when the input arrives in fewer splits.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and written as Parquet under the cluster's shared folder.
 
-    Large inputs already have many more splits than cores and are left alone;
-    streaming inputs are never repartitioned here.
+    Later steps read the written table, so they all see the same rows, read only
+    the columns they need, and survive the loss of an executor.  Spark knows the
+    table's size in bytes and chooses joins by it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.schema import IMPRESSION_COLUMNS
-from clickwise.session import spread_to_cores
 
 _SENTINEL = "\u0001end-of-line"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_DIGITS = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DIGITS = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PROVENANCE = ["file_name", "line_no", "arrived_at"]
 
@@ -97,11 +96,12 @@ def field_columns(v: Column) -> dict[str, Column]:
                 t.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.try_variant_get(v, f"$.{name}", "array<bigint>")
             )
         elif name == "interests":
+            strings = F.try_variant_get(v, f"$.{name}", "array<string>")
             out[name] = (
                 F.when(t == "STRING", text)
                 .when(
-                    t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-                    F.array_join(F.try_variant_get(v, f"$.{name}", "array<string>"), ","),
+                    t.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(strings, lambda s: s.isNotNull()),
+                    F.array_join(strings, ","),
                 )
             )
         else:
@@ -114,7 +114,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Each line is parsed into a VARIANT once; the check and the fields read it.
     """
-    parsed = spread_to_cores(lines).select(*PROVENANCE, "line", F.try_parse_json("line").alias("_v"))
+    parsed = lines.select(*PROVENANCE, "line", F.try_parse_json("line").alias("_v"))
     fields = field_columns(F.col("_v"))
     return parsed.where(_is_object(F.col("line"), F.col("_v"))).select(
         *PROVENANCE, *[fields[n].alias(n) for n in IMPRESSION_COLUMNS]
@@ -123,7 +123,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, unchanged, with provenance."""
-    return spread_to_cores(lines).where(~is_json_object("line")).select(*PROVENANCE, "line")
+    return lines.where(~is_json_object("line")).select(*PROVENANCE, "line")
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

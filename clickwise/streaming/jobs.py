@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -129,7 +128,9 @@ def _hour_lines(lines: DataFrame, allowed_lateness_hours: int) -> DataFrame:
     parsed = parse_lines(lines).where(F.col("timestamp").isNotNull())
     hour_start = F.col("timestamp") - F.pmod("timestamp", F.lit(3600))
     deadline = F.try_add(hour_start, F.lit(3600 + allowed_lateness_hours * 3600))
-    on_time = F.coalesce(F.unix_seconds(F.col("arrived_at")) <= deadline, F.lit(False))
+    seconds = F.unix_seconds("arrived_at")
+    on_the_dot = (seconds == deadline) & (F.unix_micros("arrived_at") % 1_000_000 == 0)
+    on_time = F.coalesce((seconds < deadline) | on_the_dot, F.lit(False))
     return parsed.select(
         hour_start.alias("hour_start"), "arrived_at", on_time.alias("on_time"),
         (on_time & F.coalesce(F.col("label"), F.lit(False))).alias("click"),
@@ -158,10 +159,9 @@ def hourly_clicks(lines: DataFrame, allowed_lateness_hours: int = 6) -> DataFram
             return
         impressions, clicks, dropped = state.get if state.exists else (0, 0, 0)
         for b in batches:
-            on = b["on_time"].to_numpy(dtype=bool)
-            impressions += int(on.sum())
-            clicks += int(b["click"].to_numpy(dtype=bool).sum())
-            dropped += int((~on).sum())
+            impressions += int(b["impressions"].sum())
+            clicks += int(b["clicks"].sum())
+            dropped += int(b["dropped"].sum())
         deadline_ms = (hour + deadline_s) * 1000
         if deadline_ms > state.getCurrentWatermarkMs():
             state.update((impressions, clicks, dropped))
@@ -171,7 +171,17 @@ def hourly_clicks(lines: DataFrame, allowed_lateness_hours: int = 6) -> DataFram
             yield pd.DataFrame({"hour_start": [hour], "impressions": [impressions],
                                 "clicks": [clicks], "dropped": [dropped]})
 
-    rows = _hour_lines(lines, allowed_lateness_hours).withWatermark("arrived_at", "0 seconds")
+    def tally(batches):
+        for b in batches:
+            late = ~b["on_time"]
+            b = b.assign(impressions=b["on_time"].astype("int64"), clicks=b["click"].astype("int64"), dropped=late.astype("int64"))
+            yield b.groupby("hour_start", as_index=False).agg(
+                {"arrived_at": "max", "impressions": "sum", "clicks": "sum", "dropped": "sum"})
+
+    # Lines arrive in time order, so most of a batch has one hour: it is counted where it is read, before the shuffle.
+    counted = _hour_lines(lines, allowed_lateness_hours).mapInPandas(
+        tally, "hour_start long, arrived_at timestamp, impressions long, clicks long, dropped long")
+    rows = counted.withWatermark("arrived_at", "0 seconds")
     return rows.groupBy("hour_start").applyInPandasWithState(
         per_hour, HOURLY_SCHEMA, "impressions long, clicks long, dropped long", "append",
         GroupStateTimeout.EventTimeTimeout,
@@ -234,39 +244,19 @@ def _first(cols: list[str]) -> Column:
 DEDUP_COLUMNS = ["impid", "file_name", "line_no", "arrived_at", "label", "timestamp", "bidfloor"]
 
 
-def start_dedup(lines: DataFrame, out: str, checkpoint: str, trigger: dict,
-                horizon_hours: int = 7 * 24) -> StreamingQuery:
+def start_dedup(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Keep the first delivery of each impid (smallest arrival, then file, then line).
 
-    Lines stream in arrival order.  Each batch keeps its earliest row per impid,
-    then drops impids already kept by an earlier batch within ``horizon_hours``
-    (redeliveries come within that span); the batch's rows go to their own
-    folder, so a replayed batch rewrites the same rows.
+    The first delivery of every impid ever seen stays in the query's state, however
+    late a redelivery comes.  Each batch writes the first deliveries of its impids,
+    so a redelivered impid writes the same row again and a replayed batch too.
     """
-    spark = lines.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).where(F.col("impid").isNotNull())
-        first = parsed.groupBy("impid").agg(_first(DEDUP_COLUMNS).alias("_r")).select("_r.*")
-        first = first.persist()
-        try:
-            earliest = first.agg(F.min("arrived_at")).first()[0]
-            kept = first
-            if earliest is not None:
-                try:
-                    seen = spark.read.parquet(out)
-                except AnalysisException:  # nothing kept yet
-                    seen = None
-                if seen is not None:
-                    cutoff = F.lit(earliest) - F.expr(f"INTERVAL {int(horizon_hours)} HOURS")
-                    seen = seen.where((F.col(BATCH) < batch_id) & (F.col("arrived_at") >= cutoff)).select("impid")
-                    kept = first.join(seen, "impid", "left_anti")
-            kept.write.mode("overwrite").parquet(_batch_path(out, batch_id))
-        finally:
-            first.unpersist()
-
-    return _start(lines, write, checkpoint, trigger)
+    parsed = parse_lines(lines).where(F.col("impid").isNotNull())
+    first = parsed.groupBy("impid").agg(_first(DEDUP_COLUMNS[1:]).alias("_r")).select("impid", "_r.*")
+    return _start_updates(first, out, checkpoint, trigger)
 
 
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out).select(*DEDUP_COLUMNS)
+    """One row per impid: its first delivery."""
+    rows = read_batches(spark, out)
+    return rows.groupBy("impid").agg(_first(DEDUP_COLUMNS[1:]).alias("_r")).select("impid", "_r.*").select(*DEDUP_COLUMNS)

@@ -1,9 +1,15 @@
 """Predict jobs, CSV round trip and the dispatcher."""
 
+import glob
+import os
+import shutil
+
 import pytest
 from pyspark.sql import types as T
 
-from clickwise.plans.jobs import dispatch, predict_job
+from clickwise.models.training import LogisticParams, train
+from clickwise.plans.jobs import dispatch, job_dispatch, predict_job
+from clickwise.plans.training import model_save_reload, pipeline_auc, training_auc
 from clickwise.sources.csv_export import read_csv, write_csv
 
 
@@ -59,3 +65,26 @@ def test_json_train_then_predict_end_to_end(spark, data_dir, tmp_path):
     assert result.rows.count() == spark.read.json(raw_json).count()
     m = result.metrics.first()
     assert m.model_id == "rf-e2e" and m.accuracy is not None and abs(m.auc - report.auc) < 1e-12
+
+
+def test_training_leaves_saved_models_alone(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(data_dir + "/sf0.001", folder)
+    before = {p: os.path.getmtime(p) for p in glob.glob(folder + "/**", recursive=True)}
+    assert job_dispatch(spark, folder, "logistic", "train").first()["rows_used"] > 0
+    assert {p: os.path.getmtime(p) for p in glob.glob(folder + "/**", recursive=True)} == before
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        dispatch(spark, folder, "logistic", "train", folder)
+    assert spark.read.parquet(folder + "/models.parquet").count() == 4
+
+
+def test_saved_models_score_the_same_in_a_new_process(spark, data_dir):
+    rows = model_save_reload(spark, data_dir + "/sf0.001").collect()
+    assert [(r.kind, r.changed) for r in rows] == [("logistic", 0), ("forest", 0)]
+
+
+def test_one_hot_model_predicts_after_saving(spark, data_dir):
+    raw = spark.read.parquet(data_dir + "/sf0.001/impressions.parquet")
+    model = train(raw, "logistic", LogisticParams(one_hot=True))
+    auc = training_auc(raw, model)
+    assert auc > 0.55 and auc == pytest.approx(pipeline_auc(raw, model), abs=1e-6)
