@@ -112,9 +112,34 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, n_shingles long, x long, y long, prefix array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by their first tokens, which costs a fraction of whole sets.
+
+    Up to the smaller of the two last hashes both lists are complete, so whatever one
+    lacks there is a difference of the sets; similar sets cannot have many.
+    """
+
+    @F.pandas_udf("boolean")
+    def may_be(left: pd.Series, n: pd.Series, right: pd.Series, m: pd.Series) -> pd.Series:
+        def one(x: np.ndarray, n: int, y: np.ndarray, m: int) -> bool:
+            a, b = np.asarray(x, np.int64).view(np.uint64), np.asarray(y, np.int64).view(np.uint64)
+            a, b = a[a <= b[-1]], b[b <= a[-1]]
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            shared = -(-percent * (n + m) // (100 + percent))
+            return len(a) - both <= n - shared and len(b) - both <= m - shared
+
+        return pd.Series([one(*row) for row in zip(left, n, right, m)], dtype=bool)
+
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    found = kept(with_ids(firsts, ids), "lists")
+    both = pairs.join(found.toDF("a", "n", "x"), "a").join(found.toDF("b", "m", "y"), "b")
+    return both.where(may_be("x", "n", "y", "m")).select("a", "b")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole shingle sets are similar."""
     pairs = kept(pairs.select("a", "b").distinct(), "pairs")
+    pairs = kept(possible(pairs, firsts, percent), "possible")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +229,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     stars = index.where("doc_id > hub.doc_id").where(close("n_shingles", "hub.n_shingles"))
     stars = kept(stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
-    links = kept(verified(stars, docs, words, percent), "links")
+    links = kept(verified(stars, docs, firsts, words, percent), "links")
     joined = kept(components(links), "components")
 
     placed = index.join(joined, index["doc_id"] == joined["id"], "left").select(*columns, F.coalesce("component", "doc_id").alias("part"))
@@ -212,7 +237,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     left = kept(placed.join(sent_if_small(kept(apart, "parted")), "key", "left_semi").select("doc_id", "n_shingles", "key", "part"), "apart")
     one, two = left.toDF("a", "n", "key", "p"), left.toDF("b", "m", "key", "q")
     rest = one.join(two, "key").where("a < b and p <> q").where(close("n", "m")).select("a", "b").distinct()
-    more = verified(rest.join(stars, ["a", "b"], "left_anti"), docs, words, percent)
+    more = verified(rest.join(stars, ["a", "b"], "left_anti"), docs, firsts, words, percent)
 
     linked = components(links.union(more))
     firsts = groups.join(linked, groups["first"] == linked["id"], "left").select(*same, F.coalesce("component", "first").alias("part"))
