@@ -175,8 +175,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = kept(shingle_sets(docs, words, percent), "sets")
     same = ["n_shingles", "x", "y"]
     groups = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    firsts = sets.join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    firsts = kept(firsts.select("doc_id", "n_shingles", "prefix"), "firsts")
+    groups = kept(groups, "groups")
+    firsts = with_ids(sets, groups.select(F.col("first").alias("doc_id"))).select("doc_id", "n_shingles", "prefix")
     counts = firsts.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     top = counts.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).select("key").toPandas()
     frequent = np.sort(top["key"].to_numpy(np.int64).view(np.uint64))
@@ -220,7 +220,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     schema = "doc_id long, n_shingles long, key long"
     first = kept(firsts.mapInArrow(alone, schema), "singles")
     whole = with_ids(docs, first.where("key is null").select("doc_id")).mapInArrow(combined, schema)
-    keys = kept(first.where("key is not null").union(whole), "keys")
+    keys = first.where("key is not null").union(kept(whole, "combinations"))
     hubs = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     index = kept(keys.join(sent_if_small(kept(hubs.select("key", "hub"), "hubs")), "key"), "index")
 
