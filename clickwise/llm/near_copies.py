@@ -201,8 +201,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             found = [rare(values[i:j])[:_needed(n, percent)] for i, j, n in zip(at[:-1], at[1:], sizes)]
             enough = [len(k) == _needed(n, percent) for k, n in zip(found, sizes)]
             yield keyed(batch.column("doc_id").to_pylist(), sizes, [k if e else k[:0] for k, e in zip(found, enough)])
-            poor = batch.filter(pa.array(np.logical_not(enough))).select(["doc_id", "n_shingles"])
-            yield poor.append_column("key", pa.nulls(len(poor), pa.int64()))
+            poor = batch.filter(pa.array(np.logical_not(enough)))
+            yield pa.RecordBatch.from_arrays([poor.column("doc_id"), poor.column("n_shingles"), pa.nulls(len(poor), pa.int64())], columns)
 
     def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keys of whole sets: rare tokens alone, and combinations if there are too few of them."""
