@@ -298,3 +298,23 @@ def _missing_sql() -> str:
 
 
 MISSING_VALUE_REPORT_SQL = _missing_sql()
+
+
+def interest_click_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, distinct users and click rate per single interest code."""
+    codes = F.transform(F.split("interests", ","), F.trim)
+    df = _impressions(spark, root).select(F.explode(F.array_distinct(F.filter(codes, lambda c: c != ""))).alias("interest"), "user", "label")
+    # Counted per user first, so that a frequent code is spread over its users.
+    per_user = df.groupBy("interest", "user").agg(
+        F.count(F.lit(1)).alias("n"), F.count("label").alias("labelled"), F.count_if("label").alias("clicks"))
+    return per_user.groupBy("interest").agg(
+        F.sum("n").alias("impressions"), F.sum("labelled").alias("labelled"), F.sum("clicks").alias("clicks"),
+        F.try_divide(F.sum("clicks"), F.sum("labelled")).alias("click_rate"), F.count("user").alias("users"))
+
+
+INTEREST_CLICK_RATE_SQL = """WITH c AS (SELECT unnest(list_distinct(list_filter(
+    list_transform(string_split(interests, ','), lambda x: trim(x, ' ')), lambda x: x <> ''))) AS interest, "user", label FROM impressions)
+SELECT interest, count(*) AS impressions, count(label) AS labelled, count(*) FILTER (WHERE label) AS clicks,
+    CASE WHEN count(label) > 0 THEN (count(*) FILTER (WHERE label))::DOUBLE / count(label) END AS click_rate,
+    count(DISTINCT "user") AS users
+  FROM c GROUP BY interest"""

@@ -63,6 +63,16 @@ def forest_score(spark: SparkSession, root: str, model_id: str = DEFAULT_FOREST)
     return scored.select("impid", "label", "raw0", "raw1", "probability", "prediction")
 
 
+def user_click_propensity(spark: SparkSession, root: str, model_id: str = DEFAULT_FOREST) -> DataFrame:
+    """Per user: impressions, mean click probability, expected clicks, and observed ones, for choosing audiences."""
+    raw = _impressions(spark, root).where(F.col("user").isNotNull()).withColumn("_user", F.col("user"))
+    scored = score_wide(raw, [load_model(spark, root, model_id)], keep=["_user"])
+    return scored.groupBy(F.col("_user").alias("user")).agg(
+        F.count(F.lit(1)).alias("impressions"), F.avg("m0_probability").alias("click_probability"),
+        F.sum("m0_probability").alias("expected_clicks"), F.count("label").alias("labelled"),
+        F.count_if(F.col("label") == 1).alias("clicks"))
+
+
 def outcome_filter(spark: SparkSession, root: str, model_id: str = DEFAULT_LOGISTIC,
                    outcome: str = "fp") -> DataFrame:
     """Scored impressions of one outcome: tp, tn, fp or fn."""

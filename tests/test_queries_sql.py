@@ -30,6 +30,7 @@ CASES = [
     (reports.class_weights, reports.CLASS_WEIGHTS_SQL),
     (reports.missing_value_report, reports.MISSING_VALUE_REPORT_SQL),
     (reports.publisher_daily_click_rate, reports.PUBLISHER_DAILY_CLICK_RATE_SQL),
+    (reports.interest_click_rate, reports.INTEREST_CLICK_RATE_SQL),
     (scoring.lift_by_decile, scoring.LIFT_BY_DECILE_SQL),
     (features.category_index, features.CATEGORY_INDEX_SQL),
     (features.feature_stages, features.FEATURE_STAGES_SQL),
