@@ -302,7 +302,7 @@ MISSING_VALUE_REPORT_SQL = _missing_sql()
 
 def interest_click_rate(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, distinct users and click rate per single interest code."""
-    codes = F.transform(F.split("interests", ","), F.trim)
+    codes = F.transform(F.split("interests", ","), lambda c: F.trim(c))
     df = _impressions(spark, root).select(F.explode(F.array_distinct(F.filter(codes, lambda c: c != ""))).alias("interest"), "user", "label")
     # Counted per user first, so that a frequent code is spread over its users.
     per_user = df.groupBy("interest", "user").agg(
