@@ -93,6 +93,13 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(sizes), pa.array(values))
 
 
+def _frequent(keys: DataFrame) -> np.ndarray:
+    """The most frequent tokens, sorted."""
+    counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FREQUENT)
+    top = counts.orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).select("key").toPandas()
+    return np.sort(top["key"].to_numpy(np.int64).view(np.uint64))
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit digest of the set (x, y), and its first tokens by hash, twice as many as a prefix needs."""
 
@@ -177,15 +184,30 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     groups = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     groups = kept(groups, "groups")
     firsts = with_ids(sets, groups.select(F.col("first").alias("doc_id"))).select("doc_id", "n_shingles", "prefix")
-    counts = firsts.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).select("key").toPandas()
-    frequent = np.sort(top["key"].to_numpy(np.int64).view(np.uint64))
+    frequent = _frequent(firsts.select(F.explode("prefix").alias("key")))
 
     def rare(tokens: np.ndarray) -> np.ndarray:
         if not len(frequent):
             return tokens
         return tokens[frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] != tokens]
 
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents with too few rare tokens among the first."""
+        for batch in batches:
+            rows = zip(batch.column("prefix"), batch.column("n_shingles").to_pylist())
+            few = [len(rare(x.values.to_numpy(zero_copy_only=False).view(np.uint64))) < _needed(n, percent) for x, n in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(pa.array(few, pa.bool_()))], ["doc_id"])
+
+    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens in _shingles(batch, words):
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64))], ["key"])
+
+    # These take keys from their whole sets, so frequent tokens must be known there too.
+    # One order of tokens must hold for all documents, hence the keys of all are chosen afterwards.
+    crowded = with_ids(docs, kept(firsts.mapInArrow(short, "doc_id long"), "crowded"))
+    frequent = np.union1d(frequent, _frequent(crowded.mapInArrow(tokens_of, "key long")))
+
     def keyed(doc_id: list, sizes: list, keys: list[np.ndarray]) -> pa.RecordBatch:
         n = [len(k) for k in keys]
         return pa.RecordBatch.from_arrays(
