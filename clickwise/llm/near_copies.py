@@ -138,7 +138,7 @@ def possible(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
         return pd.Series([one(*row) for row in zip(left, n, right, m)], dtype=bool)
 
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    found = kept(with_ids(firsts, ids), "lists")
+    found = with_ids(firsts, ids)
     both = pairs.join(found.toDF("a", "n", "x"), "a").join(found.toDF("b", "m", "y"), "b")
     return both.where(may_be("x", "n", "y", "m")).select("a", "b")
 
@@ -163,8 +163,9 @@ def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, words: int, p
 
         return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=bool)
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    found = kept(with_ids(docs, ids).mapInArrow(sets, "doc_id long, tokens binary"), "shingles")
+    ids = kept(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared")
+    # Hashing these texts again is cheaper than keeping their sets on disk.
+    found = with_ids(docs, ids).mapInArrow(sets, "doc_id long, tokens binary")
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
     return both.where(similar("x", "y")).select("a", "b")
 
