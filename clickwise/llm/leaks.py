@@ -2,7 +2,9 @@
 
 Texts are brought into a template form: numbers, capitalised words and units
 become typed slots, other words are taken in lower case.  Windows of the form are
-joined by hash, which finds an item whatever stands in its slots.  Each hit is
+joined by hash, which finds an item whatever stands in its slots.  Capitals do not
+tell names in a text written in one case, so windows are also joined with names
+taken as words in lower case.  Each hit is
 then laid over the whole item to count the agreeing words, and its slots must be
 filled consistently: the same value of the item always stands for the same value
 of the document, and different ones for different ones.
@@ -27,27 +29,51 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "ml", "l", "inches", "feet", "miles",
 NUMBER, NAME, UNIT = 1, 2, 3
 
 
-def _template(word: Column) -> Column:
-    """A slot's type, or a hash of the word in lower case."""
-    low, first = F.lower(word), F.substring(word, 1, 1)
+def _is_name(word: Column) -> Column:
+    first = F.substring(word, 1, 1)
+    return first != F.lower(first)
+
+
+def _plain(word: Column) -> Column:
+    """The type of a number or unit, or a hash of the word in lower case."""
+    low = F.lower(word)
     return (
-        F.when(first.between("0", "9"), F.lit(NUMBER)).when(first != F.lower(first), F.lit(NAME)).when(low.isin(*UNITS), F.lit(UNIT))
-        .otherwise(F.xxhash64(low)).cast("long")
+        F.when(F.substring(word, 1, 1).between("0", "9"), F.lit(NUMBER)).when(low.isin(*UNITS), F.lit(UNIT)).otherwise(F.xxhash64(low)).cast("long")
     )
 
 
+def _template(word: Column) -> Column:
+    """A slot's type, or a hash of the word in lower case."""
+    return F.when(_is_name(word), F.lit(NAME).cast("long")).otherwise(_plain(word))
+
+
 def _is_slot(token: Column) -> Column:
     return token.between(NUMBER, UNIT)
 
 
 def _forms(texts: DataFrame, key: str) -> DataFrame:
-    """(key, form, starts): the template form of each text and the starts of its windows."""
-    forms = texts.select(key, F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), _template).alias("form"))
-    return forms.where(F.size("form") >= WINDOW).withColumn("starts", F.sequence(F.lit(0), F.size("form") - WINDOW))
+    """(key, form, plain, starts): each text with names as slots and with names as words, and the starts of its windows."""
+    words = texts.select(key, F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words")).where(F.size("words") >= WINDOW)
+    forms = words.select(key, "words", F.transform("words", _plain).alias("plain")).select(
+        key, "plain", F.zip_with("words", "plain", lambda w, p: F.when(_is_name(w), F.lit(NAME).cast("long")).otherwise(p)).alias("form")
+    )
+    return forms.withColumn("starts", F.sequence(F.lit(0), F.size("form") - WINDOW))
+
+
+def _hash(form: str, at: Column) -> Column:
+    return F.xxhash64(*[F.get(form, at + i) for i in range(WINDOW)])
+
+
+def _hashes(form: str) -> Column:
+    return F.transform("starts", lambda start: _hash(form, start)).alias(form)
 
 
-def _hash(at: Column) -> Column:
-    return F.xxhash64(*[F.get("form", at + i) for i in range(WINDOW)])
+def _windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, at, window): every window with names as slots, and those with a name also with names as words."""
+    hashes = _forms(docs, "doc_id").select("doc_id", _hashes("form"), _hashes("plain"))
+    named = F.zip_with("form", "plain", lambda f, p: F.when(f != p, p))
+    found = hashes.select("doc_id", F.size("form").alias("n"), F.posexplode(F.concat("form", named)).alias("at", "window"))
+    return found.select("doc_id", (F.col("at") % F.col("n")).alias("at"), "window")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -62,11 +88,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     items = items.select("item_id", F.col("text").cast("string")).where("item_id is not null").distinct()
-    told = F.size(F.filter(F.slice("form", F.col("start") + 1, WINDOW), lambda t: ~_is_slot(t)))
-    wanted = _forms(items, "item_id").select("item_id", "form", F.explode("starts").alias("start")).where(told >= LEAST_WORDS)
-    wanted = kept(wanted.select("item_id", "start", _hash(F.col("start")).alias("window")), "items")
-    windows = _forms(docs, "doc_id").select("doc_id", F.posexplode(F.transform("starts", _hash)).alias("at", "window"))
-    hits = windows.join(sent_if_small(wanted), "window")
+    told = lambda form: F.size(F.filter(F.slice(form, F.col("start") + 1, WINDOW), lambda t: ~_is_slot(t)))
+    starts = _forms(items, "item_id").select("item_id", "form", "plain", F.explode("starts").alias("start"))
+    both = F.array(*[F.when(told(f) >= LEAST_WORDS, _hash(f, F.col("start"))) for f in ("form", "plain")])
+    wanted = kept(starts.select("item_id", "start", F.explode(F.array_distinct(both)).alias("window")).where("window is not null"), "items")
+    hits = _windows(docs).join(sent_if_small(wanted), "window")
     places = kept(hits.select("doc_id", "item_id", (F.col("at") - F.col("start")).alias("at")).distinct(), "places")
 
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
@@ -76,10 +102,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.transform("item", lambda _, i: F.when(F.col("at") + i >= 0, F.get("words", F.greatest(F.col("at") + i, F.lit(0))))).alias("own"),
     )
     pairs = F.filter(
-        F.zip_with("item", "own", lambda a, b: F.struct(a.alias("a"), b.alias("b"), _template(a).alias("form"), _template(b).alias("other"))),
-        lambda p: p["form"] == p["other"],
+        F.zip_with("item", "own", lambda a, b: F.struct(F.lower(a).alias("a"), F.lower(b).alias("b"), _template(a).alias("form"), _template(b).alias("other"))),
+        lambda p: (p["form"] == p["other"]) | (p["a"] == p["b"]),
     )
-    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: _is_slot(p["form"])), lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"))))
+    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: _is_slot(p["form"]) & (p["form"] == p["other"])), lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"))))
     checked = laid.select("doc_id", "item_id", "at", F.size("item").alias("size"), pairs.alias("pairs")).select(
         "doc_id", "item_id", "at", "size", F.size("pairs").alias("shared"), slots.alias("slots")
     )

@@ -63,6 +63,15 @@ def test_leaks_with_other_slot_values(spark, documents):
     assert set(found) == {0, 1} and (found[0].at, found[0].changed, found[1].at) == (1, 0, 0) and found[1].changed == 2
 
 
+def test_leaks_in_another_case(spark, documents):
+    # Made-up question.
+    item = "When Anna walks 3 miles and then Bert walks 5 miles, how far did Anna walk more than the others on that day"
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    texts = ["BEFORE " + item.upper(), item.lower(), item.title(), item.upper().replace("3", "17"), "NOTHING OF THE KIND HERE " * 9]
+    found = {r.doc_id: (r.at, r.shared, r.changed) for r in leaks.find_leaks(documents(texts), items).collect()}
+    assert found == {0: (1, 23, 0), 1: (0, 23, 0), 2: (0, 23, 0), 3: (0, 23, 1)}
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn int, role string, text string"
