@@ -7,12 +7,16 @@ tell names in a text written in one case, so windows are also joined with names
 taken as words in lower case.  Each hit is
 then laid over the whole item to count the agreeing words, and its slots must be
 filled consistently: the same value of the item always stands for the same value
-of the document, and different ones for different ones.
+of the document, and different ones for different ones.  Words put in or left out
+split a copy into stretches at neighbouring places, which are counted together;
+chance slots outside the stretches then do not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.corpus import kept, sent_if_small, table, with_ids
@@ -22,6 +26,8 @@ WINDOW = 8
 LEAST_WORDS = 5
 # Words and slots of an item that a document must share, or the whole item if it is shorter.
 LEAST_SHARED = 12
+# Words put in or left out beside a hit, up to which the rest of the item is found without a hit of its own.
+SHIFT = 3
 
 WORD = r"\p{L}+|[0-9]+(?:[.,:/][0-9]+)*"
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "ml", "l", "inches", "feet", "miles", "pounds", "ounces", "seconds", "minutes", "hours", "days",
@@ -76,6 +82,27 @@ def _windows(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", (F.col("at") % F.col("n")).alias("at"), "window")
 
 
+def _token(word: Column) -> Column:
+    return F.struct(F.lower(word).alias("low"), _template(word).alias("form"))
+
+
+def _pairs(k: Column, counts: Callable[[Column, Column], Column]) -> Column:
+    """Agreeing words of the item and the document, the item moved by ``k - SHIFT`` words, where ``counts`` holds."""
+
+    def pair(a: Column, i: Column) -> Column:
+        b = F.get("own", i + k)
+        slot = _is_slot(a["form"]) & (a["form"] == b["form"])
+        return F.struct(i.alias("i"), (F.col("at") + k - SHIFT).alias("at"), a["low"].alias("a"), b["low"].alias("b"), slot.alias("slot"))
+
+    return F.filter(F.transform("item", pair), lambda p: F.get(F.get("same", k), p["i"]) & counts(p, k))
+
+
+def _in_stretch(pair: Column, k: Column) -> Column:
+    """Whether the words beside a pair agree too, or the pair is the same word at the place of the hit."""
+    beside = lambda step: F.coalesce(F.get(F.get("same", k), pair["i"] + step), F.lit(True))
+    return (beside(-1) & beside(1)) | ((k == SHIFT) & (pair["a"] == pair["b"]))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, at, shared, changed): documents that hold an item, and where.
 
@@ -97,24 +124,42 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     found = with_ids(docs, places.select("doc_id").distinct()).select("doc_id", words.alias("words"))
+    around = lambda j: F.get("words", F.col("at") - SHIFT + j)
     laid = places.join(items.select("item_id", words.alias("item")), "item_id").join(found, "doc_id").select(
-        "doc_id", "item_id", "at", "item",
-        F.transform("item", lambda _, i: F.when(F.col("at") + i >= 0, F.get("words", F.greatest(F.col("at") + i, F.lit(0))))).alias("own"),
+        "doc_id", "item_id", "at", F.transform("item", _token).alias("item"),
+        F.transform(F.sequence(F.lit(0), F.size("item") + 2 * SHIFT - 1), lambda j: _token(around(j))).alias("own"),
     )
-    pairs = F.filter(
-        F.zip_with("item", "own", lambda a, b: F.struct(F.lower(a).alias("a"), F.lower(b).alias("b"), _template(a).alias("form"), _template(b).alias("other"))),
-        lambda p: (p["form"] == p["other"]) | (p["a"] == p["b"]),
+    same = lambda a, b: F.coalesce((a["form"] == b["form"]) | (a["low"] == b["low"]), F.lit(False))
+    shifts = F.sequence(F.lit(0), F.lit(2 * SHIFT))
+    laid = laid.withColumn("same", F.transform(shifts, lambda k: F.transform("item", lambda a, i: same(a, F.get("own", i + k)))))
+    parts = kept(
+        laid.select("doc_id", "item_id", "at", F.size("item").alias("size"), _pairs(F.lit(SHIFT), lambda pair, k: F.lit(True)).alias("whole"),
+                    F.flatten(F.transform(shifts, lambda k: _pairs(k, _in_stretch))).alias("stretches")),
+        "parts",
+    )
+
+    # Alignments less than an item apart belong to one copy with words put in or left out.
+    order = Window.partitionBy("doc_id", "item_id").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(order) >= F.col("size"), F.lit(True)).cast("int")
+    copies = parts.withColumn("begins", begins).withColumn("copy", F.sum("begins").over(order))
+    joined = copies.select("doc_id", "item_id", "size", "copy", F.explode("stretches").alias("pair")).groupBy("doc_id", "item_id", "size", "copy")
+    columns = ("doc_id", "item_id", "size")
+    ways = (
+        parts.select(*columns, F.lit(2).alias("way"), F.col("whole").alias("pairs"))
+        .union(parts.select(*columns, F.lit(1), "stretches"))
+        .union(joined.agg(F.collect_set("pair").alias("pairs")).select(*columns, F.lit(0), "pairs"))
     )
-    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: _is_slot(p["form"]) & (p["form"] == p["other"])), lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"))))
-    checked = laid.select("doc_id", "item_id", "at", F.size("item").alias("size"), pairs.alias("pairs")).select(
-        "doc_id", "item_id", "at", "size", F.size("pairs").alias("shared"), slots.alias("slots")
+    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: p["slot"]), lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"))))
+    checked = ways.where(F.size("pairs") > 0).select(
+        *columns, "way", F.array_min("pairs")["at"].alias("at"), F.size(F.array_distinct("pairs.i")).alias("shared"), slots.alias("slots")
     )
     distinct = lambda side: F.size(F.array_distinct(F.transform("slots", lambda s: s[side])))
+    best = F.struct(F.col("shared"), -F.col("changed"), F.col("way"), -F.col("at"))
     return (
         checked.where((distinct("a") == F.size("slots")) & (distinct("b") == F.size("slots")))
         .where(F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.col("size")))
         .withColumn("changed", F.size(F.filter("slots", lambda s: s["a"] != s["b"])))
-        .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("at", "shared", "changed"), F.struct(F.col("shared"), -F.col("changed"), -F.col("at"))).alias("best"))
+        .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("at", "shared", "changed"), best).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
 

@@ -72,6 +72,18 @@ def test_leaks_in_another_case(spark, documents):
     assert found == {0: (1, 23, 0), 1: (0, 23, 0), 2: (0, 23, 0), 3: (0, 23, 1)}
 
 
+def test_leaks_with_words_put_in_or_left_out(spark, documents):
+    # Made-up question; the last document fills one slot in two ways.
+    item = "when Anna walks over the hill and then down to the river how far did Anna walk"
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    texts = [
+        "so " + item.replace("then", "then slowly"), item.replace("and then", "then"), item.replace("Anna", "Mary Ann"),
+        item.replace("down", "right back down").replace("Anna", "Clara"), item.replace("then", "then slowly").replace("Anna", "Clara", 1),
+    ]
+    found = {r.doc_id: r for r in leaks.find_leaks(documents(texts), items).collect()}
+    assert set(found) == {0, 1, 2, 3} and found[0].at == 1 and found[3].changed == 1
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn int, role string, text string"
