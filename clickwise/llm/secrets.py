@@ -23,7 +23,7 @@ SCOPE = 400
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
-KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"(?i:https?://|wss?://|[a-z]{2,9}sql://)?(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,12}(?::[0-9]{2,5}|/[A-Za-z0-9_./-]+)"
 
 BASE_KINDS = ("assign", "access", "hex")

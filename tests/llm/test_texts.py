@@ -84,6 +84,18 @@ def test_secrets_are_found_and_linked(documents):
     assert hidden[0] == "é [secret]' and token: abc [secret] end"
 
 
+@pytest.mark.parametrize("quote", ["", "'", '"'])
+def test_keys_assigned_without_spaces_are_linked(documents, quote):
+    # Made-up credentials, none of them real.
+    access, key = "AKIA" + "ABCD1234" * 2, "aB3/" * 10
+    text = f"AWS_ACCESS_KEY_ID={quote}{access}{quote}\nAWS_SECRET_ACCESS_KEY={quote}{key}{quote}\nHOST=db.example.com:5432"
+    row = secrets.find_secrets(documents([text])).select(secrets.written(F.col("linked")).alias("linked")).first()
+    at, end = text.index(key), text.index("db.")
+    assert row.linked == f"key:{at}:{at + 40},endpoint:{end}:{len(text)}"
+    hidden = secrets.redacted(documents([text])).first().text
+    assert hidden == text.replace(access, "[secret]").replace(key, "[secret]").replace("db.example.com:5432", "[secret]")
+
+
 def test_pieces_hold_all_tokens_and_fill_sequences(documents, odd_texts):
     from tokenizers import Tokenizer
 
