@@ -13,8 +13,10 @@ from itertools import chain, repeat
 
 import numpy as np
 
-# Distinct words remembered by one worker; beyond that it starts afresh.
+# Distinct words remembered by one worker; beyond that it starts afresh, with all words of the texts at hand.
 MOST_WORDS = 1_000_000
+# Words given to the tokenizer in one call, whose results take far more memory than the ids.
+AT_ONCE = 100_000
 _END = b" "  # never a word
 
 
@@ -35,22 +37,24 @@ class WordTokenizer:
         self.at = np.array([0, 1], np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > MOST_WORDS:
-            self._forget()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids, sizes = [self.ids], []
+        for k in range(0, len(words), AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words[k:k + AT_ONCE]], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
-        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate(ids)
+        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (uint32), and the number of ids of each text."""
         split = [t.split() + [_END] for t in texts]
         words = list(chain.from_iterable(split))
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
+            if len(self.known) + len(new) > MOST_WORDS:
+                self._forget()  # the texts' other words are needed again
+                new = [w for w in dict.fromkeys(words) if w not in self.known]
             self._learn(new)
-            if len(self.known) <= len(new) + 1:  # it started afresh: the other words are needed again
-                self._learn([w for w in dict.fromkeys(words) if w not in self.known])
         code = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         start, size = self.at[code], np.diff(self.at)[code]
         before = np.cumsum(size) - size

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import near_copies, packing, packing_plan, repeats, secrets, shards
+from clickwise.llm import near_copies, packing, packing_plan, repeats, secrets, shards, tokens
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,6 +114,18 @@ def test_pieces_hold_all_tokens_and_fill_sequences(documents, odd_texts):
     assert packed == (rows.groupby("sequence_id")["length"].sum() * 4).to_dict()
 
 
+def test_words_beyond_the_remembered_number(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "MOST_WORDS", 6)
+    monkeypatch.setattr(tokens, "AT_ONCE", 4)
+    words, tokenizer = tokens.WordTokenizer(packing.tokenizer_file()), Tokenizer.from_file(packing.tokenizer_file())
+    for texts in (["one two three"], ["three " + " ".join(f"w{i}" for i in range(20)), "", "two"], ["w3 one"]):
+        ids, sizes = words.encode([t.encode() for t in texts])
+        expect = [tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+        assert ids.tolist() == sum(expect, []) and sizes.tolist() == [len(e) for e in expect]
+
+
 def test_packing_plan_is_near_the_lower_bound():
     lengths = np.minimum(np.random.default_rng(5).lognormal(6.5, 1, 100_000).astype(int) + 1, 2048)
     slots, sequences = packing_plan.plan(np.bincount(lengths, minlength=2049))
