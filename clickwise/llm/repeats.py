@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwise.llm.corpus import kept, sent_if_small, table, without_ids
+from clickwise.llm.corpus import kept, sent_if_small, table, with_ids, without_ids
 from clickwise.llm.words import Block, around, blocks, window_hashes, window_starts
 
 MIN_WORDS = 50
@@ -133,7 +133,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = found.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     shared = sent_if_small(kept(shared.select("h"), "anchors"))
     near = kept(found.join(shared, "h", "left_semi").groupBy("doc_id").agg(F.collect_list("h").alias("shared")), "near")
-    compared = known.join(sent_if_small(near), "doc_id").select("text", "doc_id", "shared").mapInArrow(windows, "h long, g long, doc_id long")
+    # The lists of anchors grow with the texts, so they meet them by a shuffle; only texts that have one are moved.
+    compared = with_ids(known, near.select("doc_id")).join(near, "doc_id").select("text", "doc_id", "shared").mapInArrow(windows, "h long, g long, doc_id long")
     earliest = compared.groupBy("h", "g").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = (
         compared.join(earliest.select("h", "g", "first"), ["h", "g"]).where("doc_id > first")

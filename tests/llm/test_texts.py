@@ -45,6 +45,13 @@ def test_repeats_are_removed_exactly(documents, odd_texts):
         assert row.text == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_only_single_numbers_are_sent_to_every_task(documents, monkeypatch):
+    sent = []
+    monkeypatch.setattr(repeats, "sent_if_small", lambda df: sent.append(df.schema) or df)
+    repeats.remove_repeats(documents(_varied(1)))
+    assert sent and not [f.name for schema in sent for f in schema if f.dataType.typeName() == "array"]
+
+
 def test_cover_reaches_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
