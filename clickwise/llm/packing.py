@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.corpus import kept, table
 from clickwise.llm.packing_plan import plan
-from clickwise.llm.tokens import word_tokenizer
-from clickwise.llm.words import blocks
+from clickwise.llm.tokens import text_tokenizer
+from clickwise.llm.words import text_bytes
 from clickwise.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
+# Texts tokenized at once; longer blocks have fewer distinct words to look up.
+BLOCK_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -44,12 +46,10 @@ def token_pieces(docs: DataFrame, file: str, capacity: int = SEQUENCE_TOKENS, en
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(file, end_id)
+        tokenizer = text_tokenizer(file, end_id)
         for batch in batches:
-            doc_id = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for b in blocks(batch.column("text")):
-                texts = [b.data[i:j].tobytes() for i, j in zip(b.text_at[:-1], b.text_at[1:])]
-                ids, sizes = tokenizer.encode(texts)
+            for first, data, text_at in text_bytes(batch.column("text"), BLOCK_BYTES):
+                ids, sizes = tokenizer.encode(data, text_at)
                 pieces = -(-sizes // capacity)
                 row = np.repeat(np.arange(len(sizes)), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, file: str, capacity: int = SEQUENCE_TOKENS, en
                     pa.binary(), len(row), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_id[b.first_row + row], pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                      pa.array(length, pa.int64()), held],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )

@@ -99,9 +99,19 @@ class Block:
         return mix(_spans(_BYTE_CODES[self.data], start, end, _OF_BYTES)), np.searchsorted(self.text_at, start, "right") - 1
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False,
-           separators: np.ndarray = _WHITE) -> Iterator[Block]:
-    """Cut an Arrow string column into blocks; a null text has no words."""
+def byte_hashes(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value of an Arrow binary column without nulls; an empty value has 0."""
+    _, offsets, values = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(values, np.uint8)[:at[-1]] if values is not None else np.zeros(0, np.uint8)
+    return mix(_spans(_BYTE_CODES[data], at[:-1], at[1:], _OF_BYTES))
+
+
+def text_bytes(column: pa.Array | pa.ChunkedArray, most: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts of an Arrow string column: first row, their bytes, and each one's offset; a null text is empty.
+
+    A part has at most ``most`` bytes, or one longer text.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     texts = pc.fill_null(column, "").cast(pa.large_string())
@@ -113,11 +123,18 @@ def blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False,
     data = np.frombuffer(values, np.uint8) if values is not None else np.zeros(0, np.uint8)
     row = 0
     while row < n:
-        last = max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, "right")) - 1)
-        yield _block(row, data[at[row]:at[last]], at[row:last + 1] - at[row], lower, separators)
+        last = max(row + 1, int(np.searchsorted(at, at[row] + most, "right")) - 1)
+        yield row, data[at[row]:at[last]], at[row:last + 1] - at[row]
         row = last
 
 
+def blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False,
+           separators: np.ndarray = _WHITE) -> Iterator[Block]:
+    """Cut an Arrow string column into blocks; a null text has no words."""
+    for row, data, text_at in text_bytes(column):
+        yield _block(row, data, text_at, lower, separators)
+
+
 def _block(row: int, data: np.ndarray, text_at: np.ndarray, lower: bool, separators: np.ndarray) -> Block:
     if lower:
         data = _LOWER[data]

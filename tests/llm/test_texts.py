@@ -6,10 +6,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import near_copies, packing, packing_plan, repeats, secrets, shards, tokens
+from clickwise.llm import near_copies, packing, packing_plan, repeats, secrets, shards, token_files, tokens
+from clickwise.llm.words import text_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -121,16 +123,42 @@ def test_pieces_hold_all_tokens_and_fill_sequences(documents, odd_texts):
     assert packed == (rows.groupby("sequence_id")["length"].sum() * 4).to_dict()
 
 
-def test_words_beyond_the_remembered_number(monkeypatch):
+@pytest.mark.parametrize("name", [packing.TOKENIZER, token_files.TOKENIZER])
+def test_stretches_give_the_ids_of_whole_texts(odd_texts, monkeypatch, name):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(tokens, "MOST_WORDS", 6)
+    monkeypatch.setattr(tokens, "MOST_KNOWN", 60)
     monkeypatch.setattr(tokens, "AT_ONCE", 4)
-    words, tokenizer = tokens.WordTokenizer(packing.tokenizer_file()), Tokenizer.from_file(packing.tokenizer_file())
-    for texts in (["one two three"], ["three " + " ".join(f"w{i}" for i in range(20)), "", "two"], ["w3 one"]):
-        ids, sizes = words.encode([t.encode() for t in texts])
-        expect = [tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
-        assert ids.tolist() == sum(expect, []) and sizes.tolist() == [len(e) for e in expect]
+    file = packing.tokenizer_file(name)
+    texts, whole = tokens.TextTokenizer(file), Tokenizer.from_file(file)
+    # Made-up texts with white space beyond ASCII, special tokens, accents before punctuation and contractions.
+    more = ["a  b \n c\t\td  ", "x's don't we'll 'sa b'", "\u00e9, \u00f4. \u00d7. \u00f7! \u00e0 la \u00e0  la", "a\u00a0 b\u2003  c\u3000 d \u0085 e",
+            "<|endoftext|> b<|endoftext|>,c <|startoftext|>", "a\u226e b,\u0301 1,2.3 x_1 _y -- a--b", "ab|c |d| e||f g|>"]
+    for part in (["one two three"], more, odd_texts, ["w3 one"]):
+        for first, data, text_at in text_bytes(pa.array(part, pa.string()), 500):
+            ids, sizes = texts.encode(data, text_at)
+            expect = [whole.encode(t or "", add_special_tokens=False).ids + [0] for t in part[first:first + len(sizes)]]
+            assert ids.tolist() == sum(expect, []) and sizes.tolist() == [len(e) for e in expect]
+
+
+def test_token_files_hold_all_ids_in_order(spark, documents, odd_texts, tmp_path):
+    from tokenizers import Tokenizer
+
+    file = packing.tokenizer_file(token_files.TOKENIZER)
+    texts, whole = _varied(6) + odd_texts, Tokenizer.from_file(file)
+    docs = documents(texts).withColumn("ids", F.lit(1)).withColumn("start", F.lit(1))  # names that the result has too
+    docs = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 4").withColumn("doc_id", F.lit(None)))
+    rows = token_files.write_token_files(docs, f"file://{tmp_path}/ids", file).orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, *sorted([*range(len(texts)), 3])]
+    at = 0
+    for r in rows:
+        text = texts[4 if r.doc_id is None else r.doc_id] or ""
+        assert (r.start, r.n_tokens) == (at, len(r.ids) // 4)
+        assert np.frombuffer(r.ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids + [0]
+        at += r.n_tokens
+    one = token_files.document_ids(f"file://{tmp_path}/ids", 7)
+    assert one.tolist() == whole.encode(texts[7], add_special_tokens=False).ids + [0]
+    assert token_files.document_ids(f"file://{tmp_path}/ids", 10**6) is None
 
 
 def test_packing_plan_is_near_the_lower_bound():
@@ -153,4 +181,5 @@ def test_shards_are_equal_and_repeatable(documents, odd_texts, tmp_path):
 def test_empty_tables(documents, tmp_path):
     none = documents(["x"]).where("false")
     assert repeats.remove_repeats(none).count() == near_copies.near_copies(none).count() == secrets.find_secrets(none).count() == 0
+    assert token_files.write_token_files(none, f"file://{tmp_path}/ids", packing.tokenizer_file(token_files.TOKENIZER)).count() == 0
     assert packing.pack(none, packing.tokenizer_file()).count() == shards.write_shards(none, str(tmp_path / "s")).count() == 0
