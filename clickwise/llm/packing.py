@@ -28,7 +28,7 @@ from clickwise.session import shuffle_partitions
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 # Texts tokenized at once; longer blocks have fewer distinct words to look up.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 

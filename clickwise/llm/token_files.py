@@ -46,7 +46,7 @@ SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 4096, 112_640
 # Text that goes to one file at most, if documents are of about equal size.
 FILE_BYTES = 128 << 20
 # Texts, and ids, that are worked on at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("width", pa.int8()), ("offset", pa.int64())])
 
@@ -56,30 +56,28 @@ def _serialized(ids: np.ndarray) -> tuple[bytes, int]:
     return ids.astype(f"<u{width}").tobytes(), width
 
 
-def token_ids(docs: DataFrame, file: str, end_id: int = 0) -> DataFrame:
-    """doc_id and ``ids`` (unsigned 32-bit little-endian integers, ``end_id`` last) of every text; a null text is empty."""
+def _encoded(batches: Iterator[pa.RecordBatch], file: str, end_id: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """doc_id and token ids of the texts of some batches; a null text is empty, and ``end_id`` follows each."""
+    tokenizer = text_tokenizer(file, end_id)
+    for batch in batches:
+        for first, data, text_at in text_bytes(batch.column("text"), BLOCK_BYTES):
+            ids, sizes = tokenizer.encode(data, text_at)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            yield batch.column("doc_id").slice(first, len(sizes)), [ids[i:j] for i, j in zip(ends[:-1], ends[1:])]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = text_tokenizer(file, end_id)
-        for batch in batches:
-            for first, data, text_at in text_bytes(batch.column("text"), BLOCK_BYTES):
-                ids, sizes = tokenizer.encode(data, text_at)
-                ends = (np.concatenate([[0], np.cumsum(sizes)]) * 4).astype(np.int32)
-                held = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sizes)), held], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
-
-
-def trained_dictionary(ids: DataFrame) -> bytes:
-    """A dictionary for arrays like those in ``ids``, of which at most ``SAMPLE_DOCUMENTS`` are taken."""
+def trained_dictionary(docs: DataFrame, file: str, end_id: int = 0) -> bytes:
+    """A dictionary for the ids of texts like those in ``docs``, of which at most ``SAMPLE_DOCUMENTS`` are taken."""
     import zstandard
 
-    first = F.substring("ids", 1, 4 * SAMPLE_IDS).alias("ids")
-    samples = [_serialized(np.frombuffer(r.ids, "<u4"))[0] for r in ids.select(first).limit(SAMPLE_DOCUMENTS).collect()]
-    if sum(map(len, samples)) < 10 * DICTIONARY_BYTES:  # too little to learn from: the samples themselves
-        return b"".join(samples)[-DICTIONARY_BYTES:]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _encoded(batches, file, end_id):
+            yield pa.RecordBatch.from_arrays([pa.array([_serialized(ids[:SAMPLE_IDS])[0] for ids in found])], ["ids"])
+
+    held = [bytes(r.ids) for r in docs.limit(SAMPLE_DOCUMENTS).mapInArrow(samples, "ids binary").collect()]
+    if sum(map(len, held)) < 10 * DICTIONARY_BYTES:  # too little to learn from: the samples themselves
+        return b"".join(held)[-DICTIONARY_BYTES:]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, held, k=200, d=8).as_bytes()
 
 
 @dataclass
@@ -104,8 +102,8 @@ def _dictionary(content: bytes):
 
 
 class _Writer(DataSourceArrowWriter):
-    def __init__(self, path: str, dictionary: bytes):
-        self.path, self.dictionary = path.rstrip("/"), dictionary
+    def __init__(self, path: str, dictionary: bytes, file: str, end_id: int):
+        self.path, self.dictionary, self.file, self.end_id = path.rstrip("/"), dictionary, file, end_id
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         import zstandard
@@ -118,15 +116,15 @@ class _Writer(DataSourceArrowWriter):
         index, at = [], len(MAGIC) + 32
         with store.open_output_stream(f"{folder}/{name}") as out:
             out.write(MAGIC + hashlib.sha256(self.dictionary).digest())
-            for batch in iterator:
+            for doc_id, documents in _encoded(iterator, self.file, self.end_id):
                 sizes, widths, offsets = [], [], []
-                for held in batch.column("ids"):
-                    content, width = _serialized(np.frombuffer(held.as_buffer(), "<u4"))
+                for ids in documents:
+                    content, width = _serialized(ids)
                     offsets.append(at)
                     at += out.write(compressor.compress(content))
-                    sizes.append(len(content) // width)
+                    sizes.append(len(ids))
                     widths.append(width)
-                index.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (sizes, widths, offsets))], ["doc_id", "n_tokens", "width", "offset"]).cast(INDEX))
+                index.append(pa.RecordBatch.from_arrays([doc_id, *map(pa.array, (sizes, widths, offsets))], ["doc_id", "n_tokens", "width", "offset"]).cast(INDEX))
             found = pa.Table.from_batches(index, INDEX)
             held = pa.BufferOutputStream()
             with pa.ipc.new_stream(held, INDEX, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -220,7 +218,11 @@ class _Reader(DataSourceReader):
 
 
 class TokenFiles(DataSource):
-    """Read and write folders of token files: ``spark.read.format("token_files").load(path)``."""
+    """Read and write folders of token files: ``spark.read.format("token_files").load(path)``.
+
+    What is written has doc_id and text, and comes in the order that the files shall have.
+    Options are the ``tokenizer`` file, the ``end_id`` after each text and a ``dictionary`` (base64).
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -230,7 +232,8 @@ class TokenFiles(DataSource):
         return "doc_id long, start long, n_tokens long, ids binary"
 
     def writer(self, schema, overwrite: bool) -> _Writer:
-        return _Writer(self.options["path"], base64.b64decode(self.options.get("dictionary", "")))
+        dictionary = base64.b64decode(self.options.get("dictionary", ""))
+        return _Writer(self.options["path"], dictionary, self.options["tokenizer"], int(self.options.get("end_id", 0)))
 
     def reader(self, schema) -> _Reader:
         return _Reader(self.options["path"])
@@ -253,10 +256,10 @@ def write_token_files(docs: DataFrame, path: str, file: str, end_id: int = 0) ->
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     some = docs.sample(min(1.0, 1.2 * SAMPLE_DOCUMENTS / max(rows, 1)), seed=0)
-    dictionary = trained_dictionary(token_ids(some, file, end_id))
+    dictionary = trained_dictionary(some, file, end_id)
     files = max(shuffle_partitions(spark), -(-size // FILE_BYTES))
     ordered = docs.repartitionByRange(files, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    token_ids(ordered, file, end_id).write.format("token_files").mode("append") \
+    ordered.write.format("token_files").mode("append").option("tokenizer", file).option("end_id", end_id) \
         .option("dictionary", base64.b64encode(dictionary).decode()).save(path)
     return read_token_files(spark, path)
 

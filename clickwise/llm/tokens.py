@@ -22,7 +22,7 @@ from clickwise.llm.words import byte_hashes
 # Distinct stretches remembered by one worker, about 40 bytes each; beyond that it starts afresh.
 MOST_KNOWN = 1_500_000
 # Stretches given to the tokenizer in one call, whose results take far more memory than the ids.
-AT_ONCE = 50_000
+AT_ONCE = 10_000
 
 _WHITE, _JOINED, _LETTER, _PUNCTUATION, _ACCENTS, _ACCENTED = (np.uint8(1 << i) for i in range(6))
 
