@@ -37,6 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--model-root", required=True, help="folder of the model tables")
     run.add_argument("--model-id")
     run.add_argument("--output")
+    run.add_argument("--single-file", action="store_true", help="predict: write one CSV file")
+    run.add_argument("--overwrite", action="store_true", help="predict: replace an earlier output")
+    run.add_argument("--iterations", type=int, dest="max_iter", help="train: iterations of the logistic model")
+    run.add_argument("--weighted", action="store_true", default=None, help="train: give both classes of the logistic model equal weight")
+    run.add_argument("--trees", type=int, dest="num_trees", help="train: trees of the forest")
 
     sk = sub.add_parser("score-keys")
     sk.add_argument("--input", required=True)
@@ -53,7 +58,9 @@ def main(argv: list[str] | None = None) -> int:
         if a.command == "run":
             from clickwise.plans.jobs import Prediction, run_task
 
-            result = run_task(spark, a.path, a.model, a.task, a.model_root, a.model_id, a.output)
+            settings = {k: v for k in ("max_iter", "weighted", "num_trees") if (v := getattr(a, k)) is not None}
+            result = run_task(spark, a.path, a.model, a.task, a.model_root, a.model_id, a.output, a.single_file,
+                              "overwrite" if a.overwrite else "errorifexists", **settings)
             if isinstance(result, Prediction):
                 result.metrics.show(truncate=False)
                 print(f"predictions written to {result.path}")

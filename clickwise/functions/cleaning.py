@@ -44,8 +44,15 @@ def epoch_hour(ts: str | Column) -> Column:
 
 
 def epoch_day(ts: str | Column) -> Column:
-    """UTC day number since 1970-01-01 of epoch seconds: floor(ts / 86400)."""
-    return F.floor(_col(ts) / F.lit(SECONDS_PER_DAY)).cast("long")
+    """UTC day number since 1970-01-01 of epoch seconds: floor(ts / 86400), exact for every bigint."""
+    return whole_steps(ts, SECONDS_PER_DAY)
+
+
+def whole_steps(number: str | Column, step: int) -> Column:
+    """floor(number / step) in whole numbers, exact and without overflow for every bigint."""
+    n = _col(number).cast("long")
+    towards_zero = F.call_function("div", n, F.lit(step).cast("long"))
+    return F.when((n < 0) & (n % step != 0), towards_zero - 1).otherwise(towards_zero)
 
 
 def daypart(ts: str | Column) -> Column:

@@ -31,12 +31,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwise.functions import cleaning as C
 from clickwise.operators.indexing import INLINE_VOCABULARY_ROWS, map_literal
+from clickwise.models.folders import folder_in_use
 from clickwise.schema import CLEAN_COLUMNS, FEATURES
 from clickwise.session import small_table
 from clickwise.sources.tables import read_table
@@ -58,6 +59,19 @@ class SavedModel:
         return len(self.vocab.get(feature, {}))
 
 
+def _header(row: Row) -> SavedModel:
+    """A model of the models table, without vocabularies and classifier."""
+    return SavedModel(
+        model_id=row["model_id"], kind=row["kind"], cuts=(row["bidfloor_q1"], row["bidfloor_q2"], row["bidfloor_q3"]),
+        threshold=0.5 if row["threshold"] is None else float(row["threshold"]), features=list(row["features"] or FEATURES),
+    )
+
+
+def model_headers(spark: SparkSession, root: str) -> list[SavedModel]:
+    """All models of a folder with their cut points and features only."""
+    return [_header(r) for r in read_table(spark, root, "models").collect()]
+
+
 def load_models(
     spark: SparkSession,
     root: str,
@@ -71,6 +85,7 @@ def load_models(
             return tables[name]
         return read_table(spark, root, name)
 
+    root = root if tables else folder_in_use(spark, root)
     models_df = table("models")
     if model_ids is not None:
         models_df = models_df.where(F.col("model_id").isin(list(model_ids)))
@@ -91,13 +106,7 @@ def load_models(
 
     out = {}
     for r in rows:
-        out[r["model_id"]] = SavedModel(
-            model_id=r["model_id"],
-            kind=r["kind"],
-            cuts=(r["bidfloor_q1"], r["bidfloor_q2"], r["bidfloor_q3"]),
-            threshold=0.5 if r["threshold"] is None else float(r["threshold"]),
-            features=list(r["features"] or FEATURES),
-        )
+        out[r["model_id"]] = _header(r)
     for v in vocab_rows:
         out[v["model_id"]].vocab.setdefault(v["feature"], {})[v["value"]] = int(v["idx"])
     for t in term_rows:
@@ -186,6 +195,34 @@ def index_columns(model: SavedModel, prefix: str, position: int = 0, joined: set
     ]
 
 
+def with_features(raw: DataFrame, model: SavedModel) -> DataFrame:
+    """Cleaned impressions with the model's feature vector as the array ``features``."""
+    base, joined = join_vocabularies(raw.select(*base_columns()), [model])
+    slots = [index_expr(model, f, _joined_name(0, f) if (0, f) in joined else None) for f in model.features]
+    return base.withColumn("features", F.array(*slots))
+
+
+def cleaned_value_counts(raw: DataFrame, models: Sequence[SavedModel], by: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """How many rows have each cleaned value of each feature, in one pass for all models.
+
+    Models share a feature's values, except for the bid floor, whose buckets depend on
+    a model's cut points.  Returns the counts (variant, the columns of ``by``, value,
+    rows), and which variant each model and feature uses (model_id, feature, variant).
+    """
+    by = by or {}
+    variants: dict[tuple, tuple[int, Column]] = {}
+    uses = []
+    for m in models:
+        for f in m.features:
+            number, _ = variants.setdefault((f, m.cuts if f == "bidfloor" else None), (len(variants), cleaned_value(m, f)))
+            uses.append((m.model_id, f, number))
+    keyed = raw.select("*", *[c.alias(n) for n, c in by.items()])
+    values = F.array(*[F.struct(F.lit(n).alias("variant"), value.alias("value")) for n, value in variants.values()])
+    long = keyed.select(*base_columns([n for n in by])).select(*by, F.inline(values))
+    counts = long.groupBy("variant", *by, "value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts, small_table(raw.sparkSession, uses, "model_id string, feature string, variant int")
+
+
 def logistic_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
     """margin, probability and prediction over the model's index columns."""
     dot = None

@@ -15,17 +15,18 @@ one folder, the same format as the saved models the scorer reads.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwise.functions import cleaning as C
+from clickwise.models.folders import new_version, put_in_use
 from clickwise.models.saved import SavedModel
 from clickwise.operators.indexing import rank_by_frequency, value_counts
 from clickwise.operators.running import materialize
@@ -37,7 +38,7 @@ from clickwise.schema import (
     TERMS_SCHEMA,
     VOCABULARY_SCHEMA,
 )
-from clickwise.session import new_run_dir, small_table
+from clickwise.session import new_run_dir, small_table, written
 
 FOREST_SEED = 207336481
 
@@ -114,14 +115,29 @@ class TrainedModel:
         nodes = small_table(spark, [(self.model_id, *n) for n in self.nodes], NODES_SCHEMA)
         return {"models": models, "vocabularies": vocab, "logistic_terms": terms, "forest_nodes": nodes}
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model tables to ``path``, a folder of its own; one that holds tables is refused.
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Save to the model folder ``path``, where it replaces an earlier model once it is complete.
 
-        The models table comes last: a save that stops before is no model to any reader.
+        A folder that holds model tables of its own is refused (see
+        ``clickwise.models.folders``).  Returns where the model's tables are.
         """
-        tables = self.tables(spark)
-        for name in ("vocabularies", "logistic_terms", "forest_nodes", "models"):
-            tables[name].coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{name}.parquet")
+        folder = new_version(spark, path)
+        for name, table in self.tables(spark).items():
+            table.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        put_in_use(spark, path, folder, self.model_id)
+        return folder
+
+
+class Unnamed(Transformer):
+    """Index columns told only how many values they can have, as the one-hot encoder refuses an empty name."""
+
+    def __init__(self, sizes: dict[str, int]):
+        super().__init__()
+        self.sizes = sizes
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns({
+            c: F.col(c).alias(c, metadata={"ml_attr": {"type": "nominal", "num_vals": n}}) for c, n in self.sizes.items()})
 
 
 def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
@@ -134,33 +150,27 @@ def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
     ]
     inputs = [f + "Index" for f in FEATURES]
     if one_hot:
-        # One indicator per vocabulary value; the unseen slot is the dropped last one.
-        # (OneHotEncoder names its outputs after the values and rejects an empty value.)
-        names, exprs = [], []
-        for f in FEATURES:
-            for j in range(len(vocab[f])):
-                names.append(f"{f}_is_{j}")
-                exprs.append(f"CAST(`{f}Index` = {j}.0 AS DOUBLE) AS `{f}_is_{j}`")
-        stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__"))
-        inputs = names
+        # One indicator per vocabulary value in a sparse vector; the unseen slot is the dropped last one.
+        stages.append(Unnamed({f + "Index": len(vocab[f]) + 1 for f in FEATURES}))
+        stages.append(OneHotEncoder(inputCols=inputs, outputCols=[f + "Hot" for f in FEATURES], dropLast=True))
+        inputs = [f + "Hot" for f in FEATURES]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     return stages
 
 
-def fit_vocabulary_lists(cleaned: DataFrame) -> tuple[dict[str, list[str]], int]:
-    """Feature vocabularies as value lists ordered by index, and the number of labelled rows.
+def fit_vocabulary_lists(cleaned: DataFrame) -> tuple[dict[str, list[str]], tuple[int, int]]:
+    """Feature vocabularies as value lists ordered by index, and the number of rows with label 0 and 1.
 
     The label is counted in the same scan as the feature values.
     """
     counts = materialize(value_counts(cleaned, [*FEATURES, "label"]))
-    labelled = counts.where((F.col("column_name") == "label") & F.col("value").isNotNull()) \
-        .agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    labels = {r["value"]: r["rows"] for r in counts.where(F.col("column_name") == "label").collect()}
     vocab = rank_by_frequency(counts.where(F.col("column_name") != "label"))
     rows = vocab.select("column_name", "value", "idx").collect()
     out: dict[str, list[str]] = {f: [] for f in FEATURES}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
         out[r["column_name"]].append(r["value"])
-    return out, int(labelled)
+    return out, (labels.get("0", 0), labels.get("1", 0))
 
 
 def _forest_nodes(spark: SparkSession, rf_model) -> list[tuple]:
@@ -190,28 +200,42 @@ def _forest_nodes(spark: SparkSession, rf_model) -> list[tuple]:
     return [tuple(r)[:8] for r in sorted(rows, key=lambda r: (r["tree"], r["node"]))]
 
 
-def train(
-    raw: DataFrame,
-    kind: str,
-    params: LogisticParams | ForestParams | None = None,
-    model_id: str | None = None,
-) -> TrainedModel:
-    """Fit a click model on raw impressions (rows with a null label are not trained on)."""
-    spark = raw.sparkSession
+@dataclass
+class TrainingSide:
+    """Indexed training rows and what they were indexed with, for one fit or several."""
+
+    cuts: tuple
+    vocab: dict[str, list[str]]
+    rows_used: int
+    stages: list  # fitted; they turn cleaned rows into feature vectors
+    rows: DataFrame  # label, weight (for balanced classes) and features
+    one_hot: bool
+
+    def kept(self) -> TrainingSide:
+        """The same with its rows written once, to be read by several fits."""
+        return replace(self, rows=written(self.rows, "training-side"))
+
+
+def training_side(raw: DataFrame, one_hot: bool = False) -> TrainingSide:
+    """Clean and index raw impressions; rows with a null label count for vocabularies only."""
+    cuts = cut_points(raw)
+    cleaned = raw.select(*C.clean_columns(cuts))
+    vocab, (negatives, clicks) = fit_vocabulary_lists(cleaned)
+    rows_used = negatives + clicks
+    ratio = clicks / max(rows_used, 1)
+    labelled = cleaned.where(F.col("label").isNotNull()) \
+        .withColumn("weight", F.when(F.col("label") == 0, ratio).otherwise(1.0 - ratio)).withColumn("label", F.col("label").cast("double"))
+    stages = PipelineModel(indexer_stages(vocab)).stages if not one_hot else Pipeline(stages=indexer_stages(vocab, True)).fit(labelled).stages
+    rows = PipelineModel(stages).transform(labelled).select("label", "weight", "features")
+    return TrainingSide(cuts, vocab, rows_used, stages, rows, one_hot)
+
+
+def fit(side: TrainingSide, kind: str, params: LogisticParams | ForestParams | None = None,
+        model_id: str | None = None) -> TrainedModel:
+    """Fit one click model on a training side."""
     if kind not in ("logistic", "forest"):
         raise ValueError(f"unknown model kind {kind!r}; use 'logistic' or 'forest'")
     params = params or (LogisticParams() if kind == "logistic" else ForestParams())
-    cuts = cut_points(raw)
-    cleaned = raw.select(*C.clean_columns(cuts))
-    vocab, rows_used = fit_vocabulary_lists(cleaned)
-    one_hot = kind == "logistic" and params.one_hot
-    stages = indexer_stages(vocab, one_hot)
-    labelled = cleaned.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
-    if kind == "logistic" and params.weighted:
-        from clickwise.plans.reports import with_class_weights
-
-        labelled = with_class_weights(labelled, out="weight")
-    features = PipelineModel(stages).transform(labelled)
     if kind == "logistic":
         est = LogisticRegression(
             featuresCol="features", labelCol="label", maxIter=params.max_iter, tol=params.tol,
@@ -221,32 +245,40 @@ def train(
         if params.weighted:
             est.setWeightCol("weight")
     else:
-        bins = max([32] + [len(v) + 1 for v in vocab.values()])
+        bins = max([32] + [len(v) + 1 for v in side.vocab.values()])
         est = RandomForestClassifier(
             featuresCol="features", labelCol="label", numTrees=params.num_trees, maxDepth=params.max_depth,
             maxBins=bins, impurity=params.impurity, featureSubsetStrategy=params.feature_subset,
             subsamplingRate=params.subsampling_rate, minInstancesPerNode=params.min_instances,
             seed=params.seed,
         )
-    fitted = est.fit(features)
+    fitted = est.fit(side.rows)
     model = TrainedModel(
         model_id=model_id or f"ctr-{kind}-{datetime.now(timezone.utc):%Y%m%d%H%M%S}",
-        kind=kind, cuts=cuts, vocab=vocab, pipeline=PipelineModel(stages + [fitted]),
-        rows_used=rows_used, params=params,
+        kind=kind, cuts=side.cuts, vocab=side.vocab, pipeline=PipelineModel([*side.stages, fitted]),
+        rows_used=side.rows_used, params=params,
     )
     if kind == "logistic":
         coefs = fitted.coefficients.toArray().tolist()
-        model.terms = {"intercept": float(fitted.intercept)}
-        if one_hot:
-            names = [f"{f}={v}" for f in FEATURES for v in vocab[f]]
-        else:
-            names = [f + "Index" for f in FEATURES]
-        model.terms.update({n: float(c) for n, c in zip(names, coefs)})
+        names = [f"{f}={v}" for f in FEATURES for v in side.vocab[f]] if side.one_hot else [f + "Index" for f in FEATURES]
+        model.terms = {"intercept": float(fitted.intercept)} | {n: float(c) for n, c in zip(names, coefs)}
     else:
-        model.nodes = _forest_nodes(spark, fitted)
+        model.nodes = _forest_nodes(side.rows.sparkSession, fitted)
     return model
 
 
+def train(
+    raw: DataFrame,
+    kind: str,
+    params: LogisticParams | ForestParams | None = None,
+    model_id: str | None = None,
+) -> TrainedModel:
+    """Fit a click model on raw impressions (rows with a null label are not trained on)."""
+    if kind not in ("logistic", "forest"):
+        raise ValueError(f"unknown model kind {kind!r}; use 'logistic' or 'forest'")
+    return fit(training_side(raw, kind == "logistic" and bool(params and params.one_hot)), kind, params, model_id)
+
+
 def term_table(spark: SparkSession, model: TrainedModel) -> DataFrame:
     """(term, coefficient) rows of a logistic model."""
     return small_table(spark, list(model.terms.items()), TERMS_SCHEMA_NO_MODEL)

@@ -50,11 +50,10 @@ def running_total(
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     totals = None if total is None else ([total] if isinstance(total, str) else list(total))
-    # Range bounds are sampled, which reads the input twice: it is computed once before.
-    data = materialize(df)
+    # Sampled range limits may differ from one run to the next, so the dealt rows are written once for both readers.
     n = num_partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(g) for g in group_by] + list(order_by)
-    ranged = materialize(data.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
 
     local_w = (
         Window.partitionBy("_part", *group_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.cleaning import clean_columns
-from clickwise.models.saved import base_columns, bucket, index_expr, load_model, load_models, map_literal
+from clickwise.models.saved import cleaned_value_counts, load_model, model_headers, with_features
 from clickwise.operators.indexing import attach_indexes, fit_vocabularies, rank_by_frequency, vocabulary_sizes
 from clickwise.plans import sql as Q
 from clickwise.plans.scoring import scored_sql
@@ -108,29 +108,22 @@ SELECT value, rows, CAST(row_number() OVER (ORDER BY rows DESC, CAST(value AS VA
 def assemble_features(spark: SparkSession, root: str, model_id: str = "ctr-forest-v2") -> DataFrame:
     """Seven-slot feature vectors from a saved model's vocabularies and cut points."""
     model = load_model(spark, root, model_id)
-    base = _impressions(spark, root).select(*base_columns())
-    return base.select("impid", F.array(*[index_expr(model, f) for f in model.features]).alias("features"))
+    return with_features(_impressions(spark, root), model).select("impid", "features")
 
 
 def unseen_category_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per saved model and feature: rows whose cleaned value is missing from the vocabulary."""
-    models = load_models(spark, root)
-    base = _impressions(spark, root).select(*base_columns())
-    entries = []
-    for m in models:
-        for f in m.features:
-            value = bucket(m) if f == "bidfloor" else F.col(f)
-            known = F.try_element_at(map_literal(m.vocab.get(f, {})), value).isNotNull() if m.vocab.get(f) else F.lit(False)
-            entries.append(
-                F.struct(F.lit(m.model_id).alias("model_id"), F.lit(f).alias("feature"),
-                         value.alias("value"), (~known).alias("unseen"))
-            )
-    long = base.select(F.inline(F.array(*entries)))
-    per_value = long.groupBy("model_id", "feature", "value", "unseen").agg(F.count(F.lit(1)).alias("n"))
-    g = per_value.groupBy("model_id", "feature").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.sum(F.when(F.col("unseen"), F.col("n")).otherwise(0)).cast("long").alias("unseen"),
-        F.count_if(F.col("unseen")).alias("distinct_unseen"),
+    """Per saved model and feature: rows whose cleaned value is missing from the vocabulary.
+
+    Values are counted first, so vocabularies of any size are looked up once per distinct value.
+    """
+    counts, uses = cleaned_value_counts(_impressions(spark, root), model_headers(spark, root))
+    known = read_table(spark, root, "vocabularies").select("model_id", "feature", "value", "idx")
+    looked_up = counts.join(F.broadcast(uses), "variant").join(known, ["model_id", "feature", "value"], "left")
+    unseen = F.col("idx").isNull()
+    g = looked_up.groupBy("model_id", "feature").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(unseen, F.col("rows"))), F.lit(0)).cast("long").alias("unseen"),
+        F.count_if(unseen).alias("distinct_unseen"),
     )
     return g.select("model_id", "feature", "rows", "unseen", (F.col("unseen") / F.col("rows")).alias("unseen_share"),
                     "distinct_unseen")

@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.models.folders import model_in_use
 from clickwise.models.saved import load_model, score_long
+from clickwise.models.training import ForestParams, LogisticParams
 from clickwise.operators import metrics as M
 from clickwise.plans.scoring import DEFAULT_FOREST, DEFAULT_LOGISTIC, export_columns
 from clickwise.session import new_run_dir, written
 from clickwise.sources.csv_export import read_csv, write_csv
-from clickwise.sources.tables import read_impressions
+from clickwise.sources.tables import malformed_lines, read_impressions
 
 # Accepted model names: the short kinds and the original command-line spellings.
 MODEL_NAMES = {
@@ -56,7 +58,7 @@ def predict_job(
     spark: SparkSession,
     input_path: str,
     model_root: str,
-    model_id: str,
+    model_id: str | None,
     output: str,
     kind: str | None = None,
     mode: str = "errorifexists",
@@ -66,17 +68,26 @@ def predict_job(
 
     Cut points, vocabularies and the classifier come from the saved model; nothing
     is refitted on the scored data, and no label is needed to score.  The metrics
-    row is written as a Parquet table next to the CSV folder (``<output>-metrics``).
+    row is written as a Parquet table next to the CSV folder (``<output>-metrics``), and
+    so are the lines of a JSON Lines input that are no impressions (``<output>-malformed``).
+    Without ``model_id`` the model in use in the model folder is taken.
     """
+    if model_id is None:
+        in_use = model_in_use(spark, model_root)
+        if in_use is None:
+            raise ValueError(f"{model_root} has no model in use; name one")
+        model_id = in_use[1]
     model = load_model(spark, model_root, model_id)
     if kind is not None and model.kind != kind:
         raise ValueError(f"model {model_id} is a {model.kind} model, not {kind}")
     raw = read_impressions(spark, input_path)
     metrics_path = output.rstrip("/") + "-metrics"
+    tables_mode = "overwrite" if mode == "overwrite" else "errorifexists"
+    if (malformed := malformed_lines(spark, input_path)) is not None:
+        malformed.write.mode(tables_mode).parquet(output.rstrip("/") + "-malformed")
     scored = written(score_long(raw, [model]), "scored")
     write_csv(export_columns(scored), output, mode=mode, single_file=single_file)
-    model_metrics(scored).coalesce(1).write.mode(
-        "overwrite" if mode == "overwrite" else "errorifexists").parquet(metrics_path)
+    model_metrics(scored).coalesce(1).write.mode(tables_mode).parquet(metrics_path)
     return Prediction(rows=read_csv(spark, output), metrics=spark.read.parquet(metrics_path),
                       path=output, metrics_path=metrics_path)
 
@@ -100,8 +111,13 @@ def export_predictions_csv(spark: SparkSession, root: str, model_id: str = "ctr-
 
 
 def run_task(spark: SparkSession, input_path: str, model: str, task: str, model_root: str,
-             model_id: str | None = None, output: str | None = None) -> DataFrame | Prediction:
-    """Run the train job (returns its report) or the predict job (returns a Prediction)."""
+             model_id: str | None = None, output: str | None = None, single_file: bool = False,
+             mode: str = "errorifexists", **settings) -> DataFrame | Prediction:
+    """Run the train job (returns its report) or the predict job (returns a Prediction).
+
+    ``settings`` are those of ``LogisticParams`` or ``ForestParams``.  Prediction takes the
+    model that is in use in the model folder, else the default one of its kind.
+    """
     from clickwise.plans.training import train_job
 
     if model not in MODEL_NAMES:
@@ -110,11 +126,16 @@ def run_task(spark: SparkSession, input_path: str, model: str, task: str, model_
         raise ValueError(f"unknown task {task!r}; choose one of {list(TASKS)}")
     kind = MODEL_NAMES[model]
     if task == "train":
-        return train_job(spark, input_path, kind, model_root, model_id=model_id)
+        params = (LogisticParams if kind == "logistic" else ForestParams)(**settings)
+        return train_job(spark, input_path, kind, model_root, params, model_id=model_id)
+    if settings:
+        raise ValueError(f"{', '.join(settings)} can only be set for training")
     default = DEFAULT_LOGISTIC if kind == "logistic" else DEFAULT_FOREST
     name = "res-logistic-regression" if kind == "logistic" else "res-random-forest"
     out = output or new_run_dir(spark, name)
-    return predict_job(spark, input_path, model_root, model_id or default, out, kind=kind)
+    if model_id is None and model_in_use(spark, model_root) is None:
+        model_id = default
+    return predict_job(spark, input_path, model_root, model_id, out, kind=kind, mode=mode, single_file=single_file)
 
 
 def dispatch(spark: SparkSession, input_path: str, model: str, task: str, model_root: str,

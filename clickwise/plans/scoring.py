@@ -135,17 +135,21 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return scored.groupBy("model_id", "label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _prediction_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and their ratios for every saved model, null for one without labelled rows."""
+    counts = M.confusion_counts(scored_rows(spark, root), ["model_id"])
+    return _model_ids(spark, root).join(M.ratios(counts), "model_id", "left")
+
+
 def precision_recall(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall of every saved model."""
-    return prediction_metrics(spark, root).select("model_id", "precision", "recall")
+    return _prediction_ratios(spark, root).select("model_id", "precision", "recall")
 
 
 def accuracy_error(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows, accuracy and error rate of every saved model."""
-    m = prediction_metrics(spark, root)
-    return m.select(
-        "model_id", (F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).alias("rows"), "accuracy", "error"
-    )
+    rows = F.coalesce(F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"), F.lit(0).cast("long"))
+    return _prediction_ratios(spark, root).select("model_id", rows.alias("rows"), "accuracy", "error")
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:

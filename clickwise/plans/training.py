@@ -29,7 +29,7 @@ from clickwise.models.training import (
 from clickwise.operators import metrics as M
 from clickwise.schema import IMPRESSION_COLUMNS
 from clickwise.session import new_run_dir, small_table
-from clickwise.sources.tables import read_impressions, read_table
+from clickwise.sources.tables import malformed_lines, read_impressions, read_table
 
 
 def _impressions(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +59,16 @@ def train_job(spark: SparkSession, input_path: str, kind: str, model_dir: str, p
               model_id: str | None = None) -> DataFrame:
     """Train a model from impressions at ``input_path`` and save it to ``model_dir``.
 
+    The model folder may hold an earlier model, which the new one replaces.  Lines of a
+    JSON Lines input that are no impressions are kept beside the model's tables.
     Returns one row: rows_used, the cut points, (trees,) and the saved model's
     AUC on its training rows.
     """
     raw = read_impressions(spark, input_path)
     model = train(raw, kind, params, model_id=model_id)
-    model.save(spark, model_dir)
+    folder = model.save(spark, model_dir)
+    if (malformed := malformed_lines(spark, input_path)) is not None:
+        malformed.write.parquet(f"{folder}/malformed_lines.parquet")
     auc = training_auc(raw, model)
     q1, q2, q3 = model.cuts
     cols = "rows_used bigint, bidfloor_q1 double, bidfloor_q2 double, bidfloor_q3 double"

@@ -6,6 +6,7 @@ import json
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,16 @@ def small_table(spark: SparkSession, rows: list, schema: T.StructType | str) ->
     return spark.range(1).select(F.inline(parsed)).select(*names)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or nothing if there is none."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and written as Parquet under the cluster's shared folder.
 

@@ -1,11 +1,10 @@
 """Parse raw JSON Lines from the collectors into typed impressions.
 
-Each line is parsed once, JVM-side, into a VARIANT (``try_parse_json``), which
-keeps every field's JSON type, so the coercion rules below need no Python and
-no schema inference.  A line is accepted only when its text, ignoring
-surrounding white space, is exactly one JSON object; everything else (empty
-lines, ``null``, HTML error pages, truncated objects, trailing commas, arrays,
-duplicate keys) goes to quarantine with its provenance.
+Each line is parsed once, JVM-side, with a fixed schema.  A line is accepted only
+when its text, ignoring surrounding white space, is exactly one JSON object;
+everything else (empty lines, ``null``, HTML error pages, truncated objects,
+trailing commas, arrays) goes to quarantine with its provenance.  Of a key that is
+repeated in an object the last value counts.
 
 Coercions, field by field (names match exactly, case included):
 
@@ -15,20 +14,25 @@ Coercions, field by field (names match exactly, case included):
 * ``label``: JSON true/false, or the strings 'true'/'false' in any case;
 * ``size``: an array of integers (null elements kept);
 * ``interests``: a string as it is, or an array of strings joined with ',';
-* every other field: a string as it is (escapes decoded), a number as its text.
+* every other field: a string as it is (escapes decoded), an integer as its
+  digits, another number as its double value's text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.schema import IMPRESSION_COLUMNS
 
 _SENTINEL = "\u0001end-of-line"
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _DIGITS = r"^-?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Texts that a string and another JSON value can both give.
+_AMBIGUOUS = r"^(true|false)\z|^[\[{]"
+_ARRAYS = ("size", "interests")
+_PARSED = ", ".join(f"`{n}` {'variant' if n in _ARRAYS else 'string'}" for n in IMPRESSION_COLUMNS) + ", `_malformed` string"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PROVENANCE = ["file_name", "line_no", "arrived_at"]
 
@@ -44,79 +48,55 @@ def _complete(c: Column) -> Column:
     return F.get_json_object(wrapped, "$[1]") == F.lit(_SENTINEL)
 
 
-def _is_object(c: Column, variant: Column) -> Column:
-    return F.coalesce(_complete(c) & F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def parsed_object(line: Column) -> Column:
+    """The line's fields as text, arrays as VARIANT, and ``_malformed`` if it does not start with a JSON object."""
+    return F.from_json(line, _PARSED, _STRICT)
+
+
+def _is_object(line: Column, parsed: Column) -> Column:
+    return F.coalesce(_complete(line) & parsed["_malformed"].isNull(), F.lit(False))
 
 
 def is_json_object(line: str | Column = "line") -> Column:
     """True when the text is exactly one complete JSON object (white space around allowed)."""
     c = F.col(line) if isinstance(line, str) else line
-    return _is_object(c, F.try_parse_json(c))
-
-
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    """(JSON type name, variant value) of a top-level field."""
-    value = F.try_variant_get(v, f"$.{name}", "variant")
-    return F.schema_of_variant(value), value
-
+    return _is_object(c, parsed_object(c))
 
-def _as_text(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
 
+def _is_string(line: Column, name: str) -> Column:
+    """Whether a field holds a JSON string; this parses the line again, so it is asked only in doubt."""
+    return F.get_json_object(F.concat(F.lit("["), line, F.lit("]")), f"$[*].{name}").startswith('"')
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL(")
 
-
-def field_columns(v: Column) -> dict[str, Column]:
-    """The 15 typed impression fields extracted from a parsed line."""
+def field_columns(parsed: Column, line: Column) -> dict[str, Column]:
+    """The 15 typed impression fields of a line, from its parsed object."""
     out: dict[str, Column] = {}
     for name in IMPRESSION_COLUMNS:
-        t, _ = _field(v, name)
-        text = _as_text(v, name)
+        value = parsed[name]
         if name == "timestamp":
-            # JSON integers parse to integer types; any number written with a
-            # fraction or exponent parses to DECIMAL or DOUBLE, even 1772606586.0.
-            out[name] = (
-                F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "bigint"))
-                .when((t == "STRING") & text.rlike(_DIGITS), text.try_cast("bigint"))
-            )
+            out[name] = F.when(value.rlike(_DIGITS), value.try_cast("bigint"))
         elif name == "bidfloor":
-            out[name] = (
-                F.when(_is_number(t), F.try_variant_get(v, f"$.{name}", "double"))
-                .when((t == "STRING") & text.rlike(_DECIMAL), text.try_cast("double"))
-            )
+            out[name] = F.when(value.rlike(_DECIMAL), value.try_cast("double"))
         elif name == "label":
-            out[name] = (
-                F.when(t == "BOOLEAN", F.try_variant_get(v, f"$.{name}", "boolean"))
-                .when((t == "STRING") & F.lower(text).isin("true", "false"), F.lower(text) == "true")
-            )
+            out[name] = F.when(F.lower(value).isin("true", "false"), F.lower(value) == "true")
         elif name == "size":
-            out[name] = F.when(
-                t.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.try_variant_get(v, f"$.{name}", "array<bigint>")
-            )
+            kind = F.schema_of_variant(value)
+            out[name] = F.when(kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<bigint>"))
         elif name == "interests":
-            strings = F.try_variant_get(v, f"$.{name}", "array<string>")
-            out[name] = (
-                F.when(t == "STRING", text)
-                .when(
-                    t.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(strings, lambda s: s.isNotNull()),
-                    F.array_join(strings, ","),
-                )
-            )
+            kind = F.schema_of_variant(value)
+            strings = F.try_variant_get(value, "$", "array<string>")
+            out[name] = F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).when(
+                kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(strings, lambda s: s.isNotNull()), F.array_join(strings, ","))
         else:
-            out[name] = F.when((t == "STRING") | _is_number(t), text)
+            out[name] = F.when(~value.rlike(_AMBIGUOUS) | _is_string(line, name), value)
     return out
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines as typed impressions with provenance (file_name, line_no, arrived_at).
-
-    Each line is parsed into a VARIANT once; the check and the fields read it.
-    """
-    parsed = lines.select(*PROVENANCE, "line", F.try_parse_json("line").alias("_v"))
-    fields = field_columns(F.col("_v"))
-    return parsed.where(_is_object(F.col("line"), F.col("_v"))).select(
+    """Accepted lines as typed impressions with provenance (file_name, line_no, arrived_at)."""
+    parsed = lines.select(*PROVENANCE, "line", parsed_object(F.col("line")).alias("_parsed"))
+    fields = field_columns(F.col("_parsed"), F.col("line"))
+    return parsed.where(_is_object(F.col("line"), F.col("_parsed"))).select(
         *PROVENANCE, *[fields[n].alias(n) for n in IMPRESSION_COLUMNS]
     )
 
@@ -129,3 +109,10 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed, quarantined): every input line lands in exactly one of the two."""
     return parse_lines(lines), quarantine_lines(lines)
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON Lines files with their file; files tell no line numbers or arrival times."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("arrived_at"), F.col("value").alias("line"))

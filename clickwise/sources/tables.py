@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise import schema as S
+from clickwise.sources.lines import parse_lines, quarantine_lines, text_lines
 
 _SCHEMAS = {
     "impressions": S.IMPRESSION_SCHEMA,
@@ -33,16 +34,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def is_json(path: str) -> bool:
+    return path.rstrip("/").endswith((".json", ".jsonl", ".ndjson"))
+
+
+def malformed_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """Lines of a JSON Lines input that are no JSON object (file_name, line), or nothing for other inputs."""
+    return quarantine_lines(text_lines(spark, path)).select("file_name", "line") if is_json(path) else None
+
+
 def read_impressions(spark: SparkSession, path: str) -> DataFrame:
     """Impressions with the fixed 15-column schema.
 
     ``path`` is a folder of tables (its ``impressions.parquet`` is read), a
     Parquet dataset, or JSON Lines (``.json``/``.jsonl``), which the collectors
-    deliver.
+    deliver.  Lines that are no JSON object are no impressions: ``malformed_lines``
+    has them.
     """
     p = path.rstrip("/")
-    if p.endswith((".json", ".jsonl", ".ndjson")):
-        return spark.read.schema(S.IMPRESSION_SCHEMA).json(p)
+    if is_json(p):
+        return parse_lines(text_lines(spark, p)).select(*S.IMPRESSION_COLUMNS)
     if p.endswith(".parquet"):
         return spark.read.schema(S.IMPRESSION_SCHEMA).parquet(p)
     return read_table(spark, p, "impressions")

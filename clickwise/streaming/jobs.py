@@ -11,15 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickwise.functions import cleaning as C
 from clickwise.models.saved import SavedModel, score_wide
 from clickwise.schema import IMPRESSION_COLUMNS, LINE_SCHEMA
+from clickwise.session import read_if_there
 from clickwise.sources.lines import PROVENANCE, parse_lines, quarantine_lines
 
 BATCH = "batch_id"
@@ -51,27 +50,63 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root).drop(BATCH)
 
 
-# --- ingest ------------------------------------------------------------------------
+# --- each file once ------------------------------------------------------------------
 
+FILES_SCHEMA = "file_name string, lines long, last_arrived_at timestamp, batch_id long"
 
-def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Parse arriving lines into ``out/impressions``, malformed ones into ``out/quarantine``,
-    and record each batch's files in ``out/loaded_files``."""
 
+def _new_lines(batch: DataFrame, batch_id: int, out: str, tables: list[str]) -> DataFrame:
+    """The lines of a batch that no earlier batch has taken, each once.
+
+    A file is known by its name, wherever it lands.  Its name is looked up in the
+    record of files; only if it was there before, with all or some of its lines, are
+    the line numbers in ``tables`` compared.
+    """
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(["file_name", "line_no"])
+    files = read_if_there(spark, f"{out}/loaded_files", FILES_SCHEMA)
+    if files is None:
+        return batch
+    again = files.where(F.col(BATCH) < batch_id).join(batch.select("file_name").distinct(), "file_name", "left_semi").select("file_name").distinct()
+    if again.isEmpty():
+        return batch
+    taken = [
+        t.where(F.col(BATCH) < batch_id).select("file_name", "line_no")
+        for name in tables if (t := read_if_there(spark, f"{out}/{name}", "file_name string, line_no long, batch_id long")) is not None
+    ]
+    for t in taken:
+        batch = batch.join(t.join(again, "file_name", "left_semi"), ["file_name", "line_no"], "left_anti")
+    return batch.select(*[f.name for f in LINE_SCHEMA])
+
+
+def _start_files(lines: DataFrame, out: str, checkpoint: str, trigger: dict, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> StreamingQuery:
+    """Write what each of ``tables`` makes of new lines below ``out``, and record the files they came from.
+
+    Each batch writes to folders of its own, so a batch that is run again after a stop replaces them.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        new = _new_lines(batch, batch_id, out, list(tables)).persist()
         try:
-            parse_lines(batch).write.mode("overwrite").parquet(_batch_path(out + "/impressions", batch_id))
-            quarantine_lines(batch).write.mode("overwrite").parquet(_batch_path(out + "/quarantine", batch_id))
-            batch.groupBy("file_name").agg(
+            for name, of in tables.items():
+                of(new).write.mode("overwrite").parquet(_batch_path(f"{out}/{name}", batch_id))
+            new.groupBy("file_name").agg(
                 F.count(F.lit(1)).alias("lines"), F.max("arrived_at").alias("last_arrived_at")
             ).write.mode("overwrite").parquet(_batch_path(out + "/loaded_files", batch_id))
         finally:
-            batch.unpersist()
+            new.unpersist()
 
     return _start(lines, write, checkpoint, trigger)
 
 
+# --- ingest ------------------------------------------------------------------------
+
+
+def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Parse arriving lines into ``out/impressions``, malformed ones into ``out/quarantine``,
+    and record each batch's files in ``out/loaded_files``.  Each file is loaded once."""
+    return _start_files(lines, out, checkpoint, trigger, {"impressions": parse_lines, "quarantine": quarantine_lines})
+
+
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The typed impressions table built by ``start_ingest``."""
     return read_batches(spark, out + "/impressions").select(*PROVENANCE, *IMPRESSION_COLUMNS)
@@ -94,11 +129,12 @@ def scored_lines(lines: DataFrame, model: SavedModel) -> DataFrame:
 
 
 def start_scoring(lines: DataFrame, model: SavedModel, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append scores of arriving lines to the Parquet table ``out`` (exactly-once file sink)."""
-    return (
-        scored_lines(lines, model).writeStream.format("parquet").outputMode("append")
-        .option("path", out).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
+    """Append scores of arriving lines to ``out/scores``; each file is scored once and recorded in ``out/loaded_files``."""
+    return _start_files(lines, out, checkpoint, trigger, {"scores": lambda new: scored_lines(new, model)})
+
+
+def read_scores(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out + "/scores")
 
 
 # --- running aggregates ---------------------------------------------------------------
@@ -120,9 +156,6 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return df.join(latest, [*[df[k].eqNullSafe(latest[k]) for k in keys], df[BATCH] == latest[BATCH]], "left_semi").drop(BATCH)
 
 
-HOURLY_SCHEMA = "hour_start long, impressions long, clicks long, dropped long"
-
-
 def _hour_lines(lines: DataFrame, allowed_lateness_hours: int) -> DataFrame:
     """Parsed lines with their event hour and whether they arrived on time."""
     parsed = parse_lines(lines).where(F.col("timestamp").isNotNull())
@@ -138,77 +171,33 @@ def _hour_lines(lines: DataFrame, allowed_lateness_hours: int) -> DataFrame:
 
 
 def hourly_clicks(lines: DataFrame, allowed_lateness_hours: int = 6) -> DataFrame:
-    """Per event hour: on-time impressions and clicks, and late (dropped) lines, emitted once.
+    """Running totals per event hour: on-time impressions and clicks, and late (dropped) lines.
 
     A line is on time when it arrives at most ``allowed_lateness_hours`` after its
-    hour ends, decided per line from its own arrival time.  The watermark follows
-    arrival time (absurd event times cannot move it).  An hour's row is emitted
-    when the arrival watermark passes its deadline, after which its on-time counts
-    cannot change; a line for an hour already emitted is late and is emitted as a
-    tally of dropped lines.  Hours still open are held in the checkpointed state.
+    hour ends, decided from its own arrival time, so neither the cut into batches nor
+    lines slightly out of order change a total.
     """
-    deadline_s = 3600 + allowed_lateness_hours * 3600
-
-    def per_hour(key, batches, state):
-        hour = int(key[0])
-        if state.hasTimedOut:
-            impressions, clicks, dropped = state.get
-            state.remove()
-            yield pd.DataFrame({"hour_start": [hour], "impressions": [impressions],
-                                "clicks": [clicks], "dropped": [dropped]})
-            return
-        impressions, clicks, dropped = state.get if state.exists else (0, 0, 0)
-        for b in batches:
-            impressions += int(b["impressions"].sum())
-            clicks += int(b["clicks"].sum())
-            dropped += int(b["dropped"].sum())
-        deadline_ms = (hour + deadline_s) * 1000
-        if deadline_ms > state.getCurrentWatermarkMs():
-            state.update((impressions, clicks, dropped))
-            state.setTimeoutTimestamp(deadline_ms)
-        else:
-            state.remove()
-            yield pd.DataFrame({"hour_start": [hour], "impressions": [impressions],
-                                "clicks": [clicks], "dropped": [dropped]})
-
-    def tally(batches):
-        for b in batches:
-            late = ~b["on_time"]
-            b = b.assign(impressions=b["on_time"].astype("int64"), clicks=b["click"].astype("int64"), dropped=late.astype("int64"))
-            yield b.groupby("hour_start", as_index=False).agg(
-                {"arrived_at": "max", "impressions": "sum", "clicks": "sum", "dropped": "sum"})
-
-    # Lines arrive in time order, so most of a batch has one hour: it is counted where it is read, before the shuffle.
-    counted = _hour_lines(lines, allowed_lateness_hours).mapInPandas(
-        tally, "hour_start long, arrived_at timestamp, impressions long, clicks long, dropped long")
-    rows = counted.withWatermark("arrived_at", "0 seconds")
-    return rows.groupBy("hour_start").applyInPandasWithState(
-        per_hour, HOURLY_SCHEMA, "impressions long, clicks long, dropped long", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    rows = _hour_lines(lines, allowed_lateness_hours)
+    return rows.groupBy("hour_start").agg(
+        F.count_if("on_time").alias("impressions"), F.count_if("click").alias("clicks"),
+        F.count_if(~F.col("on_time")).alias("dropped"), F.max("arrived_at").alias("last_arrived_at"))
 
 
 def start_hourly_clicks(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append each closed hour (and later late-line tallies) to the Parquet table ``out``."""
-    return (
-        hourly_clicks(lines).writeStream.format("parquet").outputMode("append")
-        .option("path", out).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
+    """Keep the totals of every hour in ``out``: each batch writes the hours that it changed."""
+    return _start_updates(hourly_clicks(lines), out, checkpoint, trigger)
 
 
-def read_hourly_clicks(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Every hour's counts: emitted rows plus hours still open in the query's state."""
-    emitted = spark.read.schema(HOURLY_SCHEMA).parquet(out)
-    open_hours = spark.read.format("statestore").load(checkpoint).select(
-        F.col("key.hour_start").alias("hour_start"),
-        F.col("value.groupState.impressions").alias("impressions"),
-        F.col("value.groupState.clicks").alias("clicks"),
-        F.col("value.groupState.dropped").alias("dropped"),
-    )
-    both = emitted.unionByName(open_hours)
-    return both.groupBy("hour_start").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("impressions", "clicks", "dropped")]
-    )
+def read_hourly_clicks(spark: SparkSession, out: str, allowed_lateness_hours: int = 6) -> DataFrame:
+    """Every hour's counts, and ``final`` once its impressions and clicks can no longer change.
+
+    Lines arrive in order of time but for small delays, so an hour is final when the
+    latest arrival is past its deadline.  Late lines still add to ``dropped``.
+    """
+    latest = read_latest(spark, out, ["hour_start"])
+    end = latest.agg(F.unix_seconds(F.max("last_arrived_at"))).first()[0]
+    final = F.try_add(F.col("hour_start"), F.lit(3600 * (1 + allowed_lateness_hours))) < F.lit(end)
+    return latest.select("hour_start", "impressions", "clicks", "dropped", F.coalesce(final, F.lit(False)).alias("final"))
 
 
 def daypart_click_rate(lines: DataFrame) -> DataFrame:

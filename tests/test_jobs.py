@@ -73,7 +73,7 @@ def test_training_leaves_saved_models_alone(spark, data_dir, tmp_path):
     before = {p: os.path.getmtime(p) for p in glob.glob(folder + "/**", recursive=True)}
     assert job_dispatch(spark, folder, "logistic", "train").first()["rows_used"] > 0
     assert {p: os.path.getmtime(p) for p in glob.glob(folder + "/**", recursive=True)} == before
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(ValueError, match="holds model tables of its own"):
         dispatch(spark, folder, "logistic", "train", folder)
     assert spark.read.parquet(folder + "/models.parquet").count() == 4
 

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from clickwise.schema import LINE_SCHEMA
 from clickwise.sources.lines import is_json_object, parse_lines, quarantine_lines
 from clickwise.sources.tables import read_lines
 
@@ -95,3 +96,25 @@ def test_inferred_schema_keeps_fields_and_malformed_lines(spark, data_dir):
     lines = read_lines(spark, folder)
     # The JSON reader skips lines that are empty or white space only.
     assert df.count() == lines.where(F.trim("line") != "").count()
+
+
+def test_numbers_keep_their_digits_and_repeated_keys_their_last_value(spark):
+    # Made-up lines.
+    digits = "1234567890" * 4 + "12"
+    texts = {
+        "2.0": "2.0", "1.50": "1.5", "0.1234567890123456789": "0.12345678901234568", digits: digits, '"1.50"': "1.50", "true": None,
+        '"true"': "true", "[1]": None, '"[1]"': "[1]", '{"a": 1}': None, '"{x"': "{x", "null": None, "-7": "-7",
+    }
+    lines = [f'{{"city": {value}}}' for value in texts] + ['{"city": "a", "os": "b", "city": "c"}']
+    rows = parse_lines(spark.createDataFrame([("f", i, None, t) for i, t in enumerate(lines)], LINE_SCHEMA)).orderBy("line_no").collect()
+    assert [r.city for r in rows] == [*texts.values(), "c"] and rows[-1].os == "b"
+
+
+def test_json_files_keep_malformed_lines_apart(spark, tmp_path):
+    from clickwise.sources.tables import malformed_lines, read_impressions
+
+    # Made-up deliveries, some of them damaged on purpose.
+    (tmp_path / "x.jsonl").write_text('{"impid": "a", "timestamp": "17", "interests": ["x", "y"]}\n<html>\n{"impid": "b"\nnull\n')
+    rows = read_impressions(spark, str(tmp_path / "x.jsonl")).collect()
+    assert [(r.impid, r.timestamp, r.interests) for r in rows] == [("a", 17, "x,y")]
+    assert sorted(r.line for r in malformed_lines(spark, str(tmp_path / "x.jsonl")).collect()) == ["<html>", "null", '{"impid": "b"']

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from clickwise.plans import cleaning, features, lines, reports, scoring
+from clickwise.plans import associations, cleaning, features, lines, reports, scoring, users
 from tests.helpers import multiset
 
 TABLES = ["impressions", "impression_lines", "models", "vocabularies", "logistic_terms", "forest_nodes"]
@@ -42,6 +42,10 @@ CASES = [
     (features.impid_conflicts, features.IMPID_CONFLICTS_SQL),
     (features.assemble_features, features.ASSEMBLE_FEATURES_SQL),
     (features.unseen_category_rate, features.UNSEEN_CATEGORY_RATE_SQL),
+    (associations.feature_drift, associations.FEATURE_DRIFT_SQL),
+    (users.click_rate_by_exposure, users.CLICK_RATE_BY_EXPOSURE_SQL),
+    (users.click_history, users.CLICK_HISTORY_SQL),
+    (users.robot_traffic_job, users.ROBOT_TRAFFIC_JOB_SQL),
     (lines.parse_impression_lines, lines.PARSE_IMPRESSION_LINES_SQL),
     (lines.quarantine_malformed_lines, lines.QUARANTINE_MALFORMED_LINES_SQL),
     (lines.redelivered_impids, lines.REDELIVERED_IMPIDS_SQL),
@@ -96,3 +100,13 @@ def test_query_matches_reference_sql(spark, data_dir, scale, query, sql):
     assert len(got) == len(ref)
     assert [[round(x, 6) if isinstance(x, float) else x for x in r] for r in got] == \
         [[round(x, 6) if isinstance(x, float) else x for x in r] for r in ref]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_associations_match_reference_sql(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    got = sorted(associations.feature_click_association(spark, folder).collect())
+    ref = sorted(_duck(folder).execute(associations.FEATURE_CLICK_ASSOCIATION_SQL).fetchall())
+    assert [(r[0], r[1], r[3]) for r in got] == [(r[0], r[1], r[3]) for r in ref]
+    assert [r.chi_squared for r in got] == pytest.approx([r[2] for r in ref], rel=1e-9)
+    assert all(0 <= r.p_value <= 1 for r in got)
