@@ -8,9 +8,12 @@ apart by single ones.  They index combinations instead: the set is dealt into mo
 classes than two similar sets can differ in, so some class is the same in both.
 
 Documents with equal sets are merged first.  Under each key, every document is
-compared with the smallest one; whatever is then connected needs no more
+compared with the smallest one, its hub; whatever is then connected needs no more
 comparing, and only documents under one key that are still apart are compared
-with each other.  All candidates are verified on their whole sets.
+with each other.  Where these are many, they resemble their hub without being
+similar to it.  Two of them can only be similar if they differ from the hub in
+the same tokens, so they are indexed by the tokens in which they differ from it.
+All candidates are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
@@ -143,33 +146,101 @@ def possible(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     return both.where(may_be("x", "n", "y", "m")).select("a", "b")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole shingle sets are similar."""
-    pairs = kept(pairs.select("a", "b").distinct(), "pairs")
-    pairs = kept(possible(pairs, firsts, percent), "possible")
+def whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """doc_id and sorted shingle hashes (binary) of the documents in ``ids``.
 
+    Hashing these texts again is cheaper than keeping their sets on disk.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([t.tobytes() for _, t in _shingles(batch, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "tokens"])
 
+    return with_ids(docs, ids).mapInArrow(sets, "doc_id long, tokens binary")
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which tokens of the sorted set ``a`` are in the sorted set ``b``."""
+    return b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = int(_shared(a, b).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole shingle sets are similar."""
+    pairs = kept(pairs.select("a", "b").distinct(), "pairs")
+    pairs = kept(possible(pairs, firsts, percent), "possible")
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            both = int((b[at] == a).sum())
-            return 100 * both >= percent * (len(a) + len(b) - both)
-
-        return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=bool)
+        return pd.Series([_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(left, right)], dtype=bool)
 
     ids = kept(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared")
-    # Hashing these texts again is cheaper than keeping their sets on disk.
-    found = with_ids(docs, ids).mapInArrow(sets, "doc_id long, tokens binary")
+    found = whole_sets(docs, ids, words)
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
     return both.where(similar("x", "y")).select("a", "b")
 
 
+def _differences(own: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, int, int, np.ndarray]:
+    """Whether a set is similar to its hub, and the tokens in which they differ.
+
+    In any common order, others under this hub find it by the first of these tokens.
+
+    Let x and y be the numbers of tokens in which sets of n and m tokens differ from a
+    hub of s.  Similar sets differ from each other in at most c (n + m) tokens, with
+    c = (100 - percent) / (100 + percent), so they share at least half of x + y - c (n + m)
+    of these differences.  The first number of tokens is for partners that are not
+    similar to the hub, where y > c (m + s); the second one for those that are, where
+    only y >= abs(m - s) is known.
+    """
+    tokens = np.concatenate([own[~_shared(own, hub)], hub[~_shared(hub, own)]])
+    x, n, s = len(tokens), len(own), len(hub)
+    with_far = ((100 + percent) * x + (100 - percent) * (s - n)) // (2 * (100 + percent)) + 1
+    with_near = -(-((100 + percent) * x - (100 - percent) * (s + n)) // (2 * (100 + percent)))
+    return _similar(own, hub, percent), x - max(with_far, 1) + 1, x - max(with_near, 1) + 1, tokens
+
+
+def under_hubs(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one hub that may be similar and are in different parts.
+
+    ``members`` have doc_id, n (size of the set), part and hub.
+    """
+    ids = kept(members.select("doc_id").union(members.select("hub")).distinct(), "members")
+    found = whole_sets(docs, ids, words)
+
+    @F.pandas_udf("near boolean, for_far long, for_near long, tokens array<long>")
+    def differences(own: pd.Series, hub: pd.Series) -> pd.DataFrame:
+        rows = [_differences(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(own, hub)]
+        return pd.DataFrame({"near": [r[0] for r in rows], "for_far": [r[1] for r in rows], "for_near": [r[2] for r in rows],
+                             "tokens": [r[3].view(np.int64) for r in rows]})
+
+    both = members.join(found, "doc_id").join(found.toDF("hub", "hub_tokens"), "hub")
+    differ = both.select("doc_id", "n", "part", "hub", differences("tokens", "hub_tokens").alias("d")).select("doc_id", "n", "part", "hub", "d.*")
+    differ = kept(differ.select("*", F.explode("tokens").alias("token")).drop("tokens"), "differences")
+    # The order puts tokens in which few members differ from the hub first.
+    common = differ.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("members"))
+    order = Window.partitionBy("hub", "doc_id").orderBy("members", "token")
+    ranked = differ.join(common, ["hub", "token"]).withColumn("rank", F.row_number().over(order))
+    ranked = kept(ranked.where("members > 1 and rank <= greatest(for_far, for_near)"), "ranked")
+    one, two = (ranked.select("hub", "token", "near", "for_far", "for_near", "rank", *[F.col(c).alias(n) for c, n in zip(("doc_id", "n", "part"), names)])
+                for names in (("a", "n", "p"), ("b", "m", "q")))
+    places = ["hub", "token"]
+    far = one.where("not near and rank <= for_far").select(*places, "a", "n", "p")
+    apart = far.join(two.where("not near and rank <= for_far").select(*places, "b", "m", "q"), places).where("a < b")
+    mixed = one.where("not near and rank <= for_near").select(*places, "a", "n", "p") \
+        .join(two.where("near and rank <= for_far").select(*places, "b", "m", "q"), places)
+    found = apart.union(mixed).where("p <> q").where(_close("n", "m", percent))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _close(a: str, b: str, percent: int) -> F.Column:
+    """Sets of these sizes may be similar."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest doc_id it is linked with, itself included.
 
@@ -245,21 +316,22 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     whole = with_ids(docs, first.where("key is null").select("doc_id")).mapInArrow(combined, schema)
     keys = first.where("key is not null").union(kept(whole, "combinations"))
     hubs = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    index = kept(keys.join(sent_if_small(kept(hubs.select("key", "hub"), "hubs")), "key"), "index")
-
-    def close(a: str, b: str) -> F.Column:
-        return (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+    index = kept(keys.join(sent_if_small(kept(hubs, "hubs")), "key"), "index")
 
-    stars = index.where("doc_id > hub.doc_id").where(close("n_shingles", "hub.n_shingles"))
+    stars = index.where("doc_id > hub.doc_id").where(_close("n_shingles", "hub.n_shingles", percent))
     stars = kept(stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
     links = kept(verified(stars, docs, firsts, words, percent), "links")
     joined = kept(components(links), "components")
 
-    placed = index.join(joined, index["doc_id"] == joined["id"], "left").select(*columns, F.coalesce("component", "doc_id").alias("part"))
+    placed = index.join(joined, index["doc_id"] == joined["id"], "left").select(
+        *columns, F.col("hub.doc_id").alias("hub"), F.col("n") > FREQUENT, F.coalesce("component", "doc_id")).toDF("doc_id", "n", "key", "hub", "many", "part")
     apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    left = kept(placed.join(sent_if_small(kept(apart, "parted")), "key", "left_semi").select("doc_id", "n_shingles", "key", "part"), "apart")
-    one, two = left.toDF("a", "n", "key", "p"), left.toDF("b", "m", "key", "q")
-    rest = one.join(two, "key").where("a < b and p <> q").where(close("n", "m")).select("a", "b").distinct()
+    left = kept(placed.join(sent_if_small(kept(apart, "parted")), "key", "left_semi"), "apart")
+    few = left.where("not many").select("doc_id", "n", "key", "part")
+    one, two = few.toDF("a", "n", "key", "p"), few.toDF("b", "m", "key", "q")
+    rest = one.join(two, "key").where("a < b and p <> q").where(_close("n", "m", percent)).select("a", "b")
+    many = kept(left.where("many and doc_id <> hub").select("doc_id", "n", "part", "hub").distinct(), "many")
+    rest = rest.union(under_hubs(many, docs, words, percent)).distinct()
     more = verified(rest.join(stars, ["a", "b"], "left_anti"), docs, firsts, words, percent)
 
     linked = components(links.union(more))
