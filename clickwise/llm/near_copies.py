@@ -219,21 +219,27 @@ def under_hubs(members: DataFrame, docs: DataFrame, words: int, percent: int) ->
 
     both = members.join(found, "doc_id").join(found.toDF("hub", "hub_tokens"), "hub")
     differ = both.select("doc_id", "n", "part", "hub", differences("tokens", "hub_tokens").alias("d")).select("doc_id", "n", "part", "hub", "d.*")
-    differ = kept(differ.select("*", F.explode("tokens").alias("token")).drop("tokens"), "differences")
+    differ = kept(differ.select("*", F.size("tokens").alias("x"), F.explode("tokens").alias("token")).drop("tokens"), "differences")
     # The order puts tokens in which few members differ from the hub first.
     common = differ.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("members"))
     order = Window.partitionBy("hub", "doc_id").orderBy("members", "token")
     ranked = differ.join(common, ["hub", "token"]).withColumn("rank", F.row_number().over(order))
     ranked = kept(ranked.where("members > 1 and rank <= greatest(for_far, for_near)"), "ranked")
-    one, two = (ranked.select("hub", "token", "near", "for_far", "for_near", "rank", *[F.col(c).alias(n) for c, n in zip(("doc_id", "n", "part"), names)])
-                for names in (("a", "n", "p"), ("b", "m", "q")))
     places = ["hub", "token"]
-    far = one.where("not near and rank <= for_far").select(*places, "a", "n", "p")
-    apart = far.join(two.where("not near and rank <= for_far").select(*places, "b", "m", "q"), places).where("a < b")
-    mixed = one.where("not near and rank <= for_near").select(*places, "a", "n", "p") \
-        .join(two.where("near and rank <= for_far").select(*places, "b", "m", "q"), places)
-    found = apart.union(mixed).where("p <> q").where(_close("n", "m", percent))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    names = ["n", "part", "x", "rank"]
+    one = lambda rows: ranked.where(rows).select(*places, F.col("doc_id").alias("a"), *names)
+    two = lambda rows: ranked.where(rows).select(*places, F.col("doc_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in names])
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs with a common token that leaves enough others after it for the number that they must share."""
+        shared = (F.col("x") + F.col("x_b")) * (100 + percent) - (F.col("n") + F.col("n_b")) * (100 - percent)  # times 2 (100 + percent)
+        room = F.least(F.col("x") - F.col("rank"), F.col("x_b") - F.col("rank_b")) + 1
+        return left.join(right, places).where("part <> part_b").where(_close("n", "n_b", percent)).where(shared <= room * 2 * (100 + percent))
+
+    far = "not near and rank <= for_far"
+    apart = meet(one(far), two(far)).where("a < b")
+    mixed = meet(one("not near and rank <= for_near"), two("near and rank <= for_far"))
+    return apart.union(mixed).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _close(a: str, b: str, percent: int) -> F.Column:
