@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from clickwise.functions import cleaning as C
 from clickwise.operators.indexing import INLINE_VOCABULARY_ROWS, map_literal
 from clickwise.models.folders import folder_in_use
-from clickwise.schema import CLEAN_COLUMNS, FEATURES
+from clickwise.schema import CLEAN_COLUMNS, FEATURES, HISTORY_COLUMNS
 from clickwise.session import small_table
 from clickwise.sources.tables import read_table
 
@@ -202,6 +202,18 @@ def with_features(raw: DataFrame, model: SavedModel) -> DataFrame:
     return base.withColumn("features", F.array(*slots))
 
 
+def vector_counts(raw: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
+    """Per model and distinct feature vector: its impressions, and how many are clicks (pos) and labelled others (neg)."""
+    base, joined = join_vocabularies(raw.select(*base_columns()), models)
+    vectors = [
+        F.struct(F.lit(m.model_id).alias("model_id"), F.array(*[
+            index_expr(m, f, _joined_name(i, f) if (i, f) in joined else None) for f in m.features]).alias("features"))
+        for i, m in enumerate(models)
+    ]
+    return base.select("label", F.inline(F.array(*vectors))).groupBy("model_id", "features").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+
+
 def cleaned_value_counts(raw: DataFrame, models: Sequence[SavedModel], by: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """How many rows have each cleaned value of each feature, in one pass for all models.
 
@@ -224,7 +236,10 @@ def cleaned_value_counts(raw: DataFrame, models: Sequence[SavedModel], by: dict[
 
 
 def logistic_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
-    """margin, probability and prediction over the model's index columns."""
+    """margin, probability and prediction over the model's index columns.
+
+    A model trained with click histories also needs their columns, see ``clickwise.plans.history``.
+    """
     dot = None
     one_hot = [t for t in model.terms if "=" in t]
     for i, f in enumerate(model.features):
@@ -239,6 +254,9 @@ def logistic_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
         else:
             raise ValueError(f"model {model.model_id} has no coefficient for {f}")
         dot = term if dot is None else dot + term
+    for c in HISTORY_COLUMNS:
+        if c in model.terms:
+            dot = dot + F.lit(model.terms[c]) * F.log1p(F.col(c))
     margin = dot + F.lit(model.terms.get("intercept", 0.0))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     return {
@@ -345,6 +363,16 @@ def forest_exprs(model: SavedModel, prefix: str) -> dict[str, Column]:
     }
 
 
+def score_features(df: DataFrame, model: SavedModel) -> DataFrame:
+    """Add the model's score, probability and prediction for the vectors in column ``features``."""
+    slots = df.select("*", *[F.col("features")[i].alias(f"_x{i}") for i in range(len(model.features))])
+    if model.kind == "forest":
+        slots = slots.withColumn("_raw", forest_udf(model)(*[F.col(f"_x{i}") for i in range(len(model.features))]))
+    exprs = logistic_exprs(model, "_") if model.kind == "logistic" else forest_exprs(model, "_")
+    return slots.select(*df.columns, exprs["margin" if model.kind == "logistic" else "raw1"].alias("score"),
+                        exprs["probability"].alias("probability"), exprs["prediction"].alias("prediction"))
+
+
 def score_wide(raw: DataFrame, models: Sequence[SavedModel], keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw impressions once and add, per model i, columns ``m{i}_*``.
 

@@ -15,6 +15,7 @@ one folder, the same format as the saved models the scorer reads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
@@ -33,6 +34,7 @@ from clickwise.operators.running import materialize
 from clickwise.operators.quantiles import cut_points
 from clickwise.schema import (
     FEATURES,
+    HISTORY_COLUMNS,
     MODELS_SCHEMA,
     NODES_SCHEMA,
     TERMS_SCHEMA,
@@ -115,15 +117,19 @@ class TrainedModel:
         nodes = small_table(spark, [(self.model_id, *n) for n in self.nodes], NODES_SCHEMA)
         return {"models": models, "vocabularies": vocab, "logistic_terms": terms, "forest_nodes": nodes}
 
-    def save(self, spark: SparkSession, path: str) -> str:
+    def save(self, spark: SparkSession, path: str, more: dict[str, DataFrame] | None = None) -> str:
         """Save to the model folder ``path``, where it replaces an earlier model once it is complete.
 
+        ``more`` has further tables to save with it, of any size.
+
         A folder that holds model tables of its own is refused (see
         ``clickwise.models.folders``).  Returns where the model's tables are.
         """
         folder = new_version(spark, path)
         for name, table in self.tables(spark).items():
             table.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        for name, table in (more or {}).items():
+            table.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
         put_in_use(spark, path, folder, self.model_id)
         return folder
 
@@ -140,8 +146,8 @@ class Unnamed(Transformer):
             c: F.col(c).alias(c, metadata={"ml_attr": {"type": "nominal", "num_vals": n}}) for c, n in self.sizes.items()})
 
 
-def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
-    """StringIndexerModel (+ optional one-hot) and VectorAssembler for the seven features."""
+def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False, numbers: Sequence[str] = ()) -> list:
+    """StringIndexerModel (+ optional one-hot) and VectorAssembler for the seven features and the columns ``numbers``."""
     # One single-column model per feature: the multi-column form pads shorter
     # label arrays with nulls in the column metadata, which misstates category counts.
     stages = [
@@ -154,7 +160,7 @@ def indexer_stages(vocab: dict[str, list[str]], one_hot: bool = False) -> list:
         stages.append(Unnamed({f + "Index": len(vocab[f]) + 1 for f in FEATURES}))
         stages.append(OneHotEncoder(inputCols=inputs, outputCols=[f + "Hot" for f in FEATURES], dropLast=True))
         inputs = [f + "Hot" for f in FEATURES]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+    stages.append(VectorAssembler(inputCols=[*inputs, *numbers], outputCol="features"))
     return stages
 
 
@@ -210,24 +216,30 @@ class TrainingSide:
     stages: list  # fitted; they turn cleaned rows into feature vectors
     rows: DataFrame  # label, weight (for balanced classes) and features
     one_hot: bool
+    numbers: Sequence[str] = ()  # columns used as they are, besides the seven features
 
     def kept(self) -> TrainingSide:
         """The same with its rows written once, to be read by several fits."""
         return replace(self, rows=written(self.rows, "training-side"))
 
 
-def training_side(raw: DataFrame, one_hot: bool = False) -> TrainingSide:
-    """Clean and index raw impressions; rows with a null label count for vocabularies only."""
+def training_side(raw: DataFrame, one_hot: bool = False, history: bool = False) -> TrainingSide:
+    """Clean and index raw impressions; rows with a null label count for vocabularies only.
+
+    With ``history`` the earlier clicks that ``raw`` has in ``HISTORY_COLUMNS`` are used too, as ln(1 + count).
+    """
     cuts = cut_points(raw)
-    cleaned = raw.select(*C.clean_columns(cuts))
+    numbers = HISTORY_COLUMNS if history else []
+    cleaned = raw.select(*C.clean_columns(cuts), *[F.log1p(F.col(c)).alias(c) for c in numbers])
     vocab, (negatives, clicks) = fit_vocabulary_lists(cleaned)
     rows_used = negatives + clicks
     ratio = clicks / max(rows_used, 1)
     labelled = cleaned.where(F.col("label").isNotNull()) \
         .withColumn("weight", F.when(F.col("label") == 0, ratio).otherwise(1.0 - ratio)).withColumn("label", F.col("label").cast("double"))
-    stages = PipelineModel(indexer_stages(vocab)).stages if not one_hot else Pipeline(stages=indexer_stages(vocab, True)).fit(labelled).stages
+    stages = indexer_stages(vocab, one_hot, numbers)
+    stages = Pipeline(stages=stages).fit(labelled).stages if one_hot else stages
     rows = PipelineModel(stages).transform(labelled).select("label", "weight", "features")
-    return TrainingSide(cuts, vocab, rows_used, stages, rows, one_hot)
+    return TrainingSide(cuts, vocab, rows_used, stages, rows, one_hot, numbers)
 
 
 def fit(side: TrainingSide, kind: str, params: LogisticParams | ForestParams | None = None,
@@ -261,6 +273,7 @@ def fit(side: TrainingSide, kind: str, params: LogisticParams | ForestParams | N
     if kind == "logistic":
         coefs = fitted.coefficients.toArray().tolist()
         names = [f"{f}={v}" for f in FEATURES for v in side.vocab[f]] if side.one_hot else [f + "Index" for f in FEATURES]
+        names += side.numbers
         model.terms = {"intercept": float(fitted.intercept)} | {n: float(c) for n, c in zip(names, coefs)}
     else:
         model.nodes = _forest_nodes(side.rows.sparkSession, fitted)

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.models.folders import model_in_use
-from clickwise.models.saved import load_model, score_long
+from clickwise.models.saved import SavedModel, load_model, score_long
 from clickwise.models.training import ForestParams, LogisticParams
 from clickwise.operators import metrics as M
-from clickwise.plans.scoring import DEFAULT_FOREST, DEFAULT_LOGISTIC, export_columns
+from clickwise.plans.lines import PARSED_LINES_CTE
+from clickwise.plans.scoring import DEFAULT_FOREST, DEFAULT_LOGISTIC, export_columns, export_sql, scored_sql_from
+from clickwise.schema import IMPRESSION_COLUMNS
 from clickwise.session import new_run_dir, written
 from clickwise.sources.csv_export import read_csv, write_csv
-from clickwise.sources.tables import malformed_lines, read_impressions
+from clickwise.sources.lines import parse_lines, quarantine_lines
+from clickwise.sources.tables import malformed_lines, read_impressions, read_lines
 
 # Accepted model names: the short kinds and the original command-line spellings.
 MODEL_NAMES = {
@@ -80,10 +83,16 @@ def predict_job(
     model = load_model(spark, model_root, model_id)
     if kind is not None and model.kind != kind:
         raise ValueError(f"model {model_id} is a {model.kind} model, not {kind}")
-    raw = read_impressions(spark, input_path)
+    return predict(read_impressions(spark, input_path), model, output, malformed_lines(spark, input_path), mode, single_file)
+
+
+def predict(raw: DataFrame, model: SavedModel, output: str, malformed: DataFrame | None = None,
+            mode: str = "errorifexists", single_file: bool = False) -> Prediction:
+    """Score ``raw`` impressions and write the CSV export, the metrics and the ``malformed`` lines, see ``predict_job``."""
+    spark = raw.sparkSession
     metrics_path = output.rstrip("/") + "-metrics"
     tables_mode = "overwrite" if mode == "overwrite" else "errorifexists"
-    if (malformed := malformed_lines(spark, input_path)) is not None:
+    if malformed is not None:
         malformed.write.mode(tables_mode).parquet(output.rstrip("/") + "-malformed")
     scored = written(score_long(raw, [model]), "scored")
     write_csv(export_columns(scored), output, mode=mode, single_file=single_file)
@@ -92,6 +101,19 @@ def predict_job(
                       path=output, metrics_path=metrics_path)
 
 
+def predict_lines(lines: DataFrame, model: SavedModel, output: str, mode: str = "errorifexists") -> Prediction:
+    """Parse raw lines and predict them into one CSV file; a line is scored alike whatever comes with it."""
+    return predict(parse_lines(lines).select(*IMPRESSION_COLUMNS), model, output, quarantine_lines(lines), mode, single_file=True)
+
+
+def predict_lines_to_csv(spark: SparkSession, root: str, model_id: str = DEFAULT_FOREST) -> DataFrame:
+    """Score the delivered lines with a saved forest and export them as one CSV file."""
+    return predict_lines(read_lines(spark, root), load_model(spark, root, model_id), new_run_dir(spark, "res-lines")).rows
+
+
+PREDICT_LINES_TO_CSV_SQL = scored_sql_from("parsed", PARSED_LINES_CTE, export_sql(DEFAULT_FOREST))
+
+
 def predict_logistic_job(spark: SparkSession, root: str, model_id: str = DEFAULT_LOGISTIC) -> DataFrame:
     """Score every impression with a saved logistic model and export the predictions as CSV."""
     out = new_run_dir(spark, "res-logistic-regression")

@@ -477,9 +477,14 @@ SELECT model_id, CAST(floor(above * 10 / total) AS INTEGER) AS decile, sum(n) AS
          ELSE (sum(pos)::DOUBLE / sum(n)) / (any_value(total_pos)::DOUBLE / any_value(total)) END AS lift
   FROM w GROUP BY 1, 2"""
 )
-EXPORT_PROJECTION_SQL = scored_sql(
-    """SELECT CASE WHEN prediction = 1 THEN '1.0' ELSE '0.0' END AS Label, network, appOrSite,
+
+
+def export_sql(model_id: str) -> str:
+    """The end of reference SQL for the exported columns of one model's scored rows."""
+    return f"""SELECT CASE WHEN prediction = 1 THEN '1.0' ELSE '0.0' END AS Label, network, appOrSite,
     CAST(timestamp AS VARCHAR) AS timestamp, size, os, exchange, bidfloor, publisher, media, "user",
     interests, type, city, impid
-  FROM scored WHERE model_id = 'ctr-forest-v2'"""
-)
+  FROM scored WHERE model_id = '{model_id}'"""
+
+
+EXPORT_PROJECTION_SQL = scored_sql(export_sql("ctr-forest-v2"))

@@ -7,6 +7,7 @@ folder, from which later predictions take it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ SECONDS_OF_TEST = 7 * 86400
 TEST_START = 1774224000  # 2026-03-23 UTC
 
 
-def quality(rows: DataFrame, models: list[SavedModel]) -> dict[str, tuple[float | None, float | None]]:
-    """(AUC, recall) of each model on labelled rows, null where undefined."""
-    scored = score_long(rows, models).where(F.col("label").isNotNull())
+def quality(rows: DataFrame, models: list[SavedModel], keep: Sequence[str] = ()) -> dict[str, tuple[float | None, float | None]]:
+    """(AUC, recall) of each model on labelled rows, null where undefined; ``keep`` names further columns that models use."""
+    scored = score_long(rows, models, keep).where(F.col("label").isNotNull())
     counts = materialize(scored.groupBy("model_id", "score", "prediction").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
     by_score = counts.groupBy("model_id", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))

@@ -48,6 +48,9 @@ FEATURES = ["appOrSite", "os", "exchange", "media", "type", "size", "bidfloor"]
 INDEXED_COLUMNS = ["appOrSite", "os", "exchange", "media", "type", "size", "bidfloor",
                    "publisher", "interests"]
 
+# Earlier labelled rows and clicks of an impression's publisher and user, which a model can take besides its features.
+HISTORY_COLUMNS = ["publisher_labelled", "publisher_clicks", "user_labelled", "user_clicks"]
+
 # Export layout: the prediction as Label, then the cleaned columns as text.
 EXPORT_COLUMNS = [
     "Label", "network", "appOrSite", "timestamp", "size", "os", "exchange", "bidfloor",

@@ -5,12 +5,16 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from clickwise.models.training import LogisticParams, train
-from clickwise.plans.jobs import dispatch, job_dispatch, predict_job
+from clickwise.models.saved import load_model
+from clickwise.plans.jobs import dispatch, job_dispatch, predict_job, predict_lines
 from clickwise.plans.training import model_save_reload, pipeline_auc, training_auc
 from clickwise.sources.csv_export import read_csv, write_csv
+from clickwise.sources.lines import parse_lines
+from clickwise.sources.tables import read_lines
 
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
@@ -88,3 +92,16 @@ def test_one_hot_model_predicts_after_saving(spark, data_dir):
     model = train(raw, "logistic", LogisticParams(one_hot=True))
     auc = training_auc(raw, model)
     assert auc > 0.55 and auc == pytest.approx(pipeline_auc(raw, model), abs=1e-6)
+
+
+def test_lines_become_one_csv_file(spark, data_dir, tmp_path):
+    folder, out = data_dir + "/sf0.001", str(tmp_path / "lines")
+    lines, model = read_lines(spark, folder), load_model(spark, folder, "ctr-forest-v1")
+    done = predict_lines(lines, model, out)
+    assert len(glob.glob(out + "/*.csv")) == 1
+    parsed = parse_lines(lines)
+    assert done.rows.count() == parsed.count() and spark.read.parquet(out + "-malformed").count() == lines.count() - parsed.count()
+    m = done.metrics.first()
+    assert m.tp + m.tn + m.fp + m.fn == parsed.where("label is not null").count()
+    with pytest.raises(AnalysisException):
+        predict_lines(lines, model, out)

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from clickwise.plans import associations, cleaning, features, lines, reports, scoring, users
+from clickwise.plans import associations, cleaning, combinations, features, jobs, lines, merging, reports, scoring, users
 from tests.helpers import multiset
 
 TABLES = ["impressions", "impression_lines", "models", "vocabularies", "logistic_terms", "forest_nodes"]
@@ -66,6 +66,9 @@ CASES = [
     (scoring.threshold_sweep, scoring.THRESHOLD_SWEEP_SQL),
     (scoring.model_agreement, scoring.MODEL_AGREEMENT_SQL),
     (scoring.export_projection, scoring.EXPORT_PROJECTION_SQL),
+    (combinations.score_lookup_table, combinations.SCORE_LOOKUP_TABLE_SQL),
+    (merging.merge_lines_job, merging.MERGE_LINES_JOB_SQL),
+    (jobs.predict_lines_to_csv, jobs.PREDICT_LINES_TO_CSV_SQL),
 ]
 
 
