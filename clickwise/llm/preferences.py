@@ -15,7 +15,12 @@ SIDES = ("chosen", "rejected")
 
 def rendered(role: Column, text: Column) -> Column:
     """One turn in chat markup."""
-    return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")), F.lit("<|im_end|>\n"))
+    return F.concat(header(role), F.coalesce(text, F.lit("")), F.lit("<|im_end|>\n"))
+
+
+def header(role: Column) -> Column:
+    """What comes before a turn's own words."""
+    return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.lit("")), F.lit("\n"))
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -23,7 +28,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 
     ``part`` is prompt, chosen or rejected; in order of ``turn`` (then role and
     text), the rows of a part are its text.  ``learn`` marks the assistant's turns
-    in the completions.  Turns are compared with role and text, null equal to null.
+    in the completions; they are learned from character ``learn_from`` on, after the
+    header that names the role (null for other turns).  Turns are compared with role and text, null equal to null.
     A conversation on one side only is all completion; equal ones are all prompt.
     Repeated rows count once, rows with null conv_id or turn are left out, other
     columns are ignored.
@@ -39,13 +45,14 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     parts = F.when(common, F.array(F.lit("prompt"))).otherwise(
         F.filter(F.array(*[F.when(F.col("sides").bitwiseAND(k) > 0, F.lit(name)) for k, name in enumerate(SIDES, 1)]), lambda p: p.isNotNull())
     )
+    learn = F.col("role").eqNullSafe("assistant") & (F.col("part") != "prompt")
     return turns.join(parting, "conv_id", "left").select("conv_id", "turn", "role", "text", F.explode(parts).alias("part")).select(
-        "conv_id", "part", "turn", rendered(F.col("role"), F.col("text")).alias("text"),
-        (F.col("role").eqNullSafe("assistant") & (F.col("part") != "prompt")).alias("learn"),
+        "conv_id", "part", "turn", rendered(F.col("role"), F.col("text")).alias("text"), learn.alias("learn"),
+        F.when(learn, F.length(header(F.col("role")))).alias("learn_from"),
     )
 
 
 def examples(turns: DataFrame) -> DataFrame:
-    """One row per pair with prompt, chosen and rejected, each a list of (turn, text, learn) in order."""
-    part = lambda name: F.array_sort(F.collect_list(F.when(F.col("part") == name, F.struct("turn", "text", "learn")))).alias(name)
+    """One row per pair with prompt, chosen and rejected, each a list of (turn, text, learn, learn_from) in order."""
+    part = lambda name: F.array_sort(F.collect_list(F.when(F.col("part") == name, F.struct("turn", "text", "learn", "learn_from")))).alias(name)
     return turns.groupBy("conv_id").agg(part("prompt"), *map(part, SIDES))

@@ -12,6 +12,8 @@ once and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ ENDPOINT = r"(?i:https?://|wss?://|[a-z]{2,9}sql://)?(?:[A-Za-z0-9-]{1,63}\.){1,
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "key", "endpoint")
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+# Matches added to a list at a time: adding each by itself would copy the list for every match.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _matches(pattern: str, kind: int, needs: Column | None = None, value: int = 0, least: int = 1) -> Column:
@@ -53,8 +62,13 @@ def _matches(pattern: str, kind: int, needs: Column | None = None, value: int =
             end.alias("at"), F.when(part["value"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans")
         )
 
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(done["at"].alias("at"), F.array().cast(_SPAN).alias("spans")), add)
+        return _with(own, lambda b: F.struct(b["at"].alias("at"), F.concat(done["spans"], b["spans"]).alias("spans")))
+
+    blocks = _with(parts, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, BLOCK)))
     there = F.col("text").rlike(pattern)
-    return F.when(there if needs is None else needs & there, F.aggregate(parts, start, add, lambda done: done["spans"])).otherwise(
+    return F.when(there if needs is None else needs & there, F.aggregate(blocks, start, add_block, lambda done: done["spans"])).otherwise(
         F.array().cast(_SPAN)
     )
 

@@ -94,6 +94,8 @@ def test_preferences_share_one_prompt(spark):
     got = {(r.conv_id, r.part, r.turn): (r.text, r.learn) for r in turns.collect()}
     assert sorted(got) == [(1, "chosen", 3), (1, "prompt", 0), (1, "prompt", 1), (1, "prompt", 2), (1, "rejected", 3), (1, "rejected", 4), (2, "prompt", 0)]
     assert got[1, "chosen", 3] == ("<|im_start|>assistant\ngood<|im_end|>\n", True) and not got[1, "rejected", 4][1] and not got[1, "prompt", 1][1]
+    assert {r.text[r.learn_from:] for r in turns.where("learn").collect()} == {"good<|im_end|>\n", "bad<|im_end|>\n"}
+    assert turns.where("learn <> (learn_from is not null)").isEmpty()
     row = preferences.examples(turns).where(F.col("conv_id") == 1).first()
     assert [len(row.prompt), len(row.chosen), len(row.rejected)] == [3, 1, 2]
 

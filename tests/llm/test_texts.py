@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.llm import near_copies, packing, packing_plan, repeats, secrets, shards, token_files, tokens
+from clickwise.llm.corpus import table
 from clickwise.llm.words import text_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,6 +77,22 @@ def test_near_copies_find_every_link(documents, odd_texts, monkeypatch, frequent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_credentials_equal_a_plain_search(spark, data_dir, documents):
+    # Credentials made up for the test: more in one text than are added to a list at a time, some too short to count.
+    rng = np.random.default_rng(5)
+    parts = ["é", "\n", " and ", "password: hunter", "Api_Key='abcdefgh=='", "token=short", "AKIA" + "B7" * 6, "AKIA12", "0f" * 16, "9" * 31, "secret  =\t12345678"]
+    texts = ["".join(rng.choice(parts, n)) for n in (1, 40, 255, 3000)]
+    texts += [r.text for r in table(spark, data_dir + "/sf0.001", "documents").select("text").collect()]
+    expected = {}
+    for i, text in enumerate(texts):
+        found = [(m.start(), 0, m.end()) for m in re.finditer(secrets.ASSIGN, text or "") if len(m[2]) >= 8]
+        found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
+        found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
+        expected[i] = sorted(found)
+    assert len(expected[3]) > 1000
+    assert {r.doc_id: [tuple(s) for s in r.base] for r in secrets.find_secrets(documents(texts)).collect()} == expected
+
+
 def test_secrets_are_found_and_linked(documents):
     # Made-up credentials, none of them real.
     key, weak = "AKIA" + "ABCD1234" * 2, "aB3/" * 10
