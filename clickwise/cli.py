@@ -3,13 +3,14 @@
 Commands:
   run PATH MODEL TASK   train or predict (MODEL: logisticRegression/randomForest
                         or logistic/forest; TASK: train/predict)
-  score-keys            score impressions with a saved model and write
-                        (row key, probability, prediction) as Parquet
+  load-models           load saved models and write what was loaded to a local
+                        file, as a list of pickled ``SavedModel``
 """
 
 from __future__ import annotations
 
 import argparse
+import pickle
 
 from pyspark.sql import SparkSession
 
@@ -43,12 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--weighted", action="store_true", default=None, help="train: give both classes of the logistic model equal weight")
     run.add_argument("--trees", type=int, dest="num_trees", help="train: trees of the forest")
 
-    sk = sub.add_parser("score-keys")
-    sk.add_argument("--input", required=True)
-    sk.add_argument("--model-dir", required=True)
-    sk.add_argument("--model-id", required=True)
-    sk.add_argument("--output", required=True)
-    for sp in (run, sk):
+    load = sub.add_parser("load-models")
+    load.add_argument("--model", nargs=2, action="append", required=True, metavar=("FOLDER", "ID"))
+    load.add_argument("--output", required=True)
+    for sp in (run, load):
         sp.add_argument("--master", dest="sub_master")
         sp.add_argument("--conf", dest="sub_conf", action="append", default=[])
 
@@ -67,13 +66,11 @@ def main(argv: list[str] | None = None) -> int:
             else:
                 result.show(truncate=False)
         else:
-            from clickwise.models.saved import load_model, score_wide
-            from clickwise.plans.training import row_key, score_keys
-            from clickwise.sources.tables import read_impressions
+            from clickwise.models.saved import load_model
 
-            model = load_model(spark, a.model_dir, a.model_id)
-            raw = read_impressions(spark, a.input).withColumn("_row_key", row_key())
-            score_keys(score_wide(raw, [model], keep=["_row_key"])).write.mode("errorifexists").parquet(a.output)
+            models = [load_model(spark, folder, model_id) for folder, model_id in a.model]
+            with open(a.output, "wb") as f:
+                pickle.dump(models, f)
     finally:
         spark.stop()
     return 0

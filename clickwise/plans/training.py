@@ -9,8 +9,12 @@ as one model folder, and reports the model's AUC on its training rows.
 from __future__ import annotations
 
 import os
+import pickle
 import subprocess
 import sys
+import tempfile
+from functools import reduce
+from operator import and_
 
 import clickwise
 
@@ -18,16 +22,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.models.saved import score_wide
+from clickwise.models.saved import SavedModel, score_wide
 from clickwise.models.training import (
     LogisticParams,
     TrainedModel,
+    fit,
     node_table,
     term_table,
     train,
+    training_side,
 )
 from clickwise.operators import metrics as M
-from clickwise.schema import IMPRESSION_COLUMNS
 from clickwise.session import new_run_dir, small_table
 from clickwise.sources.tables import malformed_lines, read_impressions, read_table
 
@@ -158,70 +163,56 @@ def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Train, save, reload in a new process and count rows whose score changed."""
+    """Train and save both models, load them in a new process and count rows whose score changed.
+
+    Both are fitted on one training side, and all rows are scored before and after in one pass.
+    """
     raw = _impressions(spark, root)
-    out = []
-    for kind in ("logistic", "forest"):
-        model = train(raw, kind)
-        model_dir = new_run_dir(spark, f"model-{kind}")
-        model.save(spark, model_dir)
-        scores_dir = new_run_dir(spark, f"rescored-{kind}")
-        score_in_new_process(spark, root, model_dir, model.model_id, scores_dir)
-        keyed = raw.withColumn("_row_key", row_key())
-        before = score_keys(score_wide(keyed, [model.as_saved()], keep=["_row_key"]))
-        after = spark.read.parquet(scores_dir)
-        out.append((kind, *compare_scores(before, after)))
-    return small_table(spark, out, "kind string, rows_scored bigint, changed bigint")
-
-
-def row_key():
-    """A hash of all fifteen raw columns: identical rows share a key (and a score)."""
-    return F.xxhash64(*[F.col(c) for c in IMPRESSION_COLUMNS])
-
-
-def score_keys(scored: DataFrame) -> DataFrame:
-    """(row key, probability, prediction) of scored rows; identical rows share a key and a score."""
-    return scored.select(F.col("_row_key"), F.col("m0_probability").alias("probability"),
-                         F.col("m0_prediction").alias("prediction"))
-
-
-def compare_scores(before: DataFrame, after: DataFrame) -> tuple[int, int]:
-    """(rows, changed): multiset comparison of (row key, probability, prediction)."""
-    keys = ["_row_key", "probability", "prediction"]
-    a = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("_a"))
-    b = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("_b"))
-    j = a.join(b, keys, "full_outer").agg(
-        F.sum(F.coalesce("_a", F.lit(0))).alias("rows"),
-        F.sum(F.least(F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0)))).alias("same"),
-    ).first()
-    rows = int(j["rows"] or 0)
-    return rows, rows - int(j["same"] or 0)
-
-
-def score_in_new_process(spark: SparkSession, root: str, model_dir: str, model_id: str, out_dir: str) -> None:
-    """Run the scoring command in a fresh Python process with its own Spark session."""
-    master = spark.sparkContext.master
-    # The parent's settings, but for what belongs to one application or opens a port.
-    own = ("spark.app.", "spark.ui.", "spark.eventLog.", "spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions",
-           "spark.sql.warehouse.dir", "spark.submit.", "spark.repl.")
+    side = training_side(raw).kept()
+    models = [fit(side, kind) for kind in ("logistic", "forest")]
+    places = []
+    for model in models:
+        places.append((new_run_dir(spark, f"model-{model.kind}"), model.model_id))
+        model.save(spark, places[-1][0])
+    found = changed_scores(raw, [m.as_saved() for m in models], loaded_in_new_process(spark, places))
+    return small_table(spark, [(m.kind, *f) for m, f in zip(models, found)], "kind string, rows_scored bigint, changed bigint")
+
+
+def changed_scores(raw: DataFrame, before: list[SavedModel], after: list[SavedModel]) -> list[tuple[int, int]]:
+    """For each model and its later form: (rows, those whose probability or prediction differs)."""
+    scored = score_wide(raw, [*before, *after])
+    n = len(before)
+    same = [reduce(and_, [F.col(f"m{i}_{c}").eqNullSafe(F.col(f"m{i + n}_{c}")) for c in ("probability", "prediction")]) for i in range(n)]
+    rows, *changed = scored.agg(F.count(F.lit(1)), *[F.count_if(~s) for s in same]).first()
+    return [(rows, c) for c in changed]
+
+
+def loaded_in_new_process(spark: SparkSession, places: list[tuple[str, str]]) -> list[SavedModel]:
+    """The saved models (folder, model id) as a fresh Python process with its own Spark session loads them.
+
+    That session only reads model tables, so it runs beside the caller's driver and
+    asks the cluster for no executors, which the caller may hold all.
+    """
+    # The parent's settings, but for what belongs to one application, sizes it or opens a port.
+    own = ("spark.app.", "spark.ui.", "spark.eventLog.", "spark.driver.extraJavaOptions", "spark.driver.memory", "spark.executor.",
+           "spark.dynamicAllocation.", "spark.sql.warehouse.dir", "spark.submit.", "spark.repl.")
     conf = {k: v for k, v in spark.sparkContext.getConf().getAll() if not k.startswith(own) and not k.endswith((".port", ".id", ".master"))}
-    conf |= {
-        "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
-        "spark.checkpoint.dir": spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir(),
-    }
-    cmd = [sys.executable, "-m", "clickwise.cli", "score-keys", "--master", master,
-           "--input", root, "--model-dir", model_dir, "--model-id", model_id, "--output", out_dir]
-    for k, v in conf.items():
-        if v:
-            cmd += ["--conf", f"{k}={v}"]
+    conf |= {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "1"}
     # The child must import this package wherever it is installed or checked out.
     package_parent = os.path.dirname(os.path.dirname(os.path.abspath(clickwise.__file__)))
     # Without the parent's gateway the child starts a JVM of its own.
     env = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "_PYSPARK", "SPARK_ENV_LOADED"))}
     env["PYTHONPATH"] = os.pathsep.join(p for p in (package_parent, env.get("PYTHONPATH")) if p)
-    done = subprocess.run(cmd, capture_output=True, text=True, timeout=3600, env=env)
-    if done.returncode != 0:
-        raise RuntimeError(f"scoring in a new process failed:\n{done.stderr[-4000:]}")
-
+    with tempfile.TemporaryDirectory(prefix="loaded-models-") as folder:
+        output = os.path.join(folder, "models")
+        cmd = [sys.executable, "-m", "clickwise.cli", "load-models", "--master", "local[1]", "--output", output]
+        for model_dir, model_id in places:
+            cmd += ["--model", model_dir, model_id]
+        for k, v in conf.items():
+            if v:
+                cmd += ["--conf", f"{k}={v}"]
+        done = subprocess.run(cmd, capture_output=True, text=True, timeout=3600, env=env)
+        if done.returncode != 0:
+            raise RuntimeError(f"loading in a new process failed:\n{done.stderr[-4000:]}")
+        with open(output, "rb") as f:
+            return pickle.load(f)

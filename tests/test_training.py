@@ -1,5 +1,8 @@
 """Training laws: the saved form scores like the fitted MLlib pipeline, quality bounds."""
 
+import subprocess
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from clickwise.functions.cleaning import clean_columns
 from clickwise.models.saved import load_model, score_wide
 from clickwise.models.training import LogisticParams, train
 from clickwise.operators import metrics as M
-from clickwise.plans.training import holdout_split, pipeline_auc, training_auc
+from clickwise.plans.training import changed_scores, holdout_split, model_save_reload, pipeline_auc, training_auc
 from clickwise.sources.tables import read_table
 
 
@@ -93,3 +96,24 @@ def test_holdout_split_is_fixed_and_by_impid(raw):
     assert both.count() == 0
     share = test_a.count() / raw.count()
     assert 0.15 <= share <= 0.25
+
+
+def test_reloaded_models_are_compared_without_more_executors(spark, data_dir, monkeypatch):
+    started = []
+    run = subprocess.run
+
+    def note(cmd, **kw):
+        started.append(cmd)
+        return run(cmd, **kw)
+
+    monkeypatch.setattr(subprocess, "run", note)
+    rows = model_save_reload(spark, data_dir + "/sf0.001").collect()
+    assert [(r.kind, r.changed) for r in rows] == [("logistic", 0), ("forest", 0)] and rows[0].rows_scored == rows[1].rows_scored > 0
+    assert len(started) == 1 and started[0][started[0].index("--master") + 1] == "local[1]"
+
+
+def test_changed_scores_are_found(raw, spark, data_dir):
+    model = load_model(spark, data_dir + "/sf0.001", "ctr-logistic-v1")
+    other = replace(model, terms=model.terms | {"intercept": model.terms["intercept"] + 1e-9})
+    everything = raw.count()
+    assert changed_scores(raw, [model, model], [model, other]) == [(everything, 0), (everything, everything)]
