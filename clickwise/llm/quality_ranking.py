@@ -2,8 +2,10 @@
 
 In a Bradley-Terry model each document has a worth, and the better of two wins
 with a probability that depends on the difference.  The worth is linear in the
-text's statistics, so learning is logistic regression on feature differences of
-(good, bad) pairs.  A quantile of the scores decides which documents stay.
+text's statistics, so learning is logistic regression on the feature differences of
+all (good, bad) pairs.  Their number grows with the square of the documents, but
+documents of nearly equal worth count alike, so sums over them replace the pairs.
+A quantile of the scores decides which documents stay.
 """
 
 from __future__ import annotations
@@ -11,18 +13,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.corpus import table
-from clickwise.llm.labelled import held_out, training_sample
+from clickwise.llm.corpus import kept, table
+from clickwise.llm.labelled import held_out
 from clickwise.llm.statistics import FEATURES, features, with_counts
 
-# Labelled documents to learn from; only their statistics reach the driver.
-TRAINING_ROWS = 20_000
-PAIRS = 100_000
 KEEP = 0.3
+PENALTY = 1e-4
+STEPS = 40
+# Documents whose worth is in the same of so many cells are taken together while learning.
+CELLS = 2000
 
 
 @dataclass
@@ -38,36 +42,95 @@ class Ranking:
         return 1 / (1 + np.exp(-worth) * (1 - KEEP) / KEEP)
 
 
-def fit(x: np.ndarray, label: np.ndarray, seed: int = 0, steps: int = 400, penalty: float = 1e-4) -> Ranking:
-    """Learn from documents with label 1 (good) or 0 (bad); without either class every document is kept alike."""
-    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    if not len(good) or not len(bad):
-        return Ranking(np.zeros(x.shape[1]), -1.0 if len(good) or not len(bad) else 1.0)
-    rng = np.random.default_rng(seed)
-    scale = x.std(0) + 1e-6
-    pairs = (x[rng.choice(good, PAIRS)] - x[rng.choice(bad, PAIRS)]) / scale
-    w, m, v = np.zeros(x.shape[1]), 0.0, 0.0
-    for t in range(1, steps + 1):
-        rows = pairs[rng.integers(0, PAIRS, 4096)]
-        gradient = -(rows / (1 + np.exp(np.clip(rows @ w, -30, 30)))[:, None]).mean(0) + penalty * w
-        m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
-        w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
-    weights = w / scale
-    worth = np.sort(x @ weights)
-    # As many documents fall below the cut as are labelled bad; it lies midway in the widest gap near that quantile.
-    share = len(bad) / len(x)
-    low, high = (int(len(x) * q) for q in (0.85 * share, min(1.15 * share, 1)))
-    near = worth[max(low - 1, 0):high + 2]
-    k = int(np.diff(near).argmax())
-    return Ranking(weights, float(near[k] + near[k + 1]) / 2)
-
-
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ranking:
-    columns = dict.fromkeys(FEATURES, pa.float64())
-    schema = ", ".join(["label int", *(f"{name} double" for name in FEATURES)])
-    sample = training_sample(docs, labels, "quality", rows).select("label", "text")
-    found = sample.mapInArrow(with_counts(columns, lambda c: list(features(c).T)), schema).toPandas()
-    return fit(found[list(FEATURES)].to_numpy(float).reshape(-1, len(FEATURES)), found["label"].to_numpy())
+def _pair_step(cells: pd.DataFrame, w: np.ndarray) -> tuple[float, np.ndarray]:
+    """Loss over all (good, bad) pairs at the weights ``w``, and the Newton step from there.
+
+    Every cell stands for the documents of one class with nearly the same worth, by
+    their number, feature sums and sums of products.
+    """
+    k = len(w)
+    upper = np.triu_indices(k)
+
+    def side(label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = cells[cells["label"] == label].drop(columns=["label", "cell"]).to_numpy(float)
+        products = np.zeros((len(rows), k, k))
+        products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = rows[:, 1 + k:]
+        return rows[:, 0], rows[:, 1:1 + k], products
+
+    (n, good, good2), (m, bad, bad2) = side(1), side(0)
+    ahead = (good @ w / n)[:, None] - (bad @ w / m)[None, :]
+    lost = 1 / (1 + np.exp(np.clip(ahead, -500, 500)))
+    bend = lost * (1 - lost)
+    pairs = n.sum() * m.sum()
+    loss = float(n @ np.logaddexp(0, -ahead) @ m / pairs + PENALTY / 2 * w @ w)
+    gradient = ((n @ lost) @ bad - (lost @ m) @ good) / pairs + PENALTY * w
+    mixed = good.T @ bend @ bad
+    curve = (np.tensordot(bend @ m, good2, 1) + np.tensordot(n @ bend, bad2, 1) - mixed - mixed.T) / pairs
+    return loss, -np.linalg.solve(curve + PENALTY * np.eye(k), gradient)
+
+
+def _cells(rows: DataFrame, weights: np.ndarray, limits: np.ndarray, cells: int, *sums: Column) -> pd.DataFrame:
+    """``sums`` of the rows in each of at most so many cells of equal width along their worth, by label.
+
+    ``limits`` are the least and greatest value of each feature, which bound every worth.
+    """
+    ends = limits * weights
+    low, width = ends.min(0).sum(), max(np.ptp(ends, 0).sum() / cells, 1e-12)
+    # As one array the numbers are data to the compiled plan, so it serves every step.
+    scaled = F.array(*map(F.lit, [*(weights / width).tolist(), float(-low / width)]))
+    products = F.zip_with(F.concat("x", F.array(F.lit(1.0))), scaled, lambda x, w: x * w)
+    place = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+    found = rows.withColumn("place", place).groupBy("label", F.floor("place").alias("cell")).agg(*sums).toPandas()
+    return found.assign(low=found["low"] * width + low, high=found["high"] * width + low) if "low" in found else found
+
+
+def _cut(rows: DataFrame, weights: np.ndarray, limits: np.ndarray) -> float:
+    """The worth below which as many documents fall as are labelled bad, midway in the widest gap near that quantile."""
+    found = _cells(rows, weights, limits, 20_000, F.count(F.lit(1)).alias("n"), F.min("place").alias("low"), F.max("place").alias("high"))
+    share = found.loc[found["label"] == 0, "n"].sum() / found["n"].sum()
+    cells = found.groupby("cell").agg({"n": "sum", "low": "min", "high": "max"}).sort_index()
+    below = cells["n"].cumsum().to_numpy()[:-1] / cells["n"].sum()
+    gaps = cells["low"].to_numpy()[1:] - cells["high"].to_numpy()[:-1]
+    if not len(gaps):
+        return float(cells["low"].iloc[0]) - 1e-9
+    near = (below >= 0.85 * share) & (below <= 1.15 * share)
+    k = int(np.where(near, gaps, -1).argmax()) if near.any() else int(np.abs(below - share).argmin())
+    return float(cells["high"].iloc[k] + cells["low"].iloc[k + 1]) / 2
+
+
+def fit(rows: DataFrame) -> Ranking:
+    """Learn from all pairs of documents with label 1 (good) and 0 (bad), whose features are in the array ``x``.
+
+    Without either class every document is kept alike.  Each step reads all rows once and
+    brings only sums over cells of equal worth to the driver.
+    """
+    k = len(FEATURES)
+    about = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), *[f(F.col("x")[i]) for f in (F.stddev_pop, F.min, F.max) for i in range(k)]).first()
+    if not about[0] or not about[1]:
+        return Ranking(np.zeros(k), -1.0 if about[0] or not about[1] else 1.0)
+    spread, *limits = np.array(about[2:], float).reshape(3, k)
+    scale, limits = spread + 1e-6, np.array(limits)
+    x = [F.col("x")[i] / float(scale[i]) for i in range(k)]
+    sums = [F.count(F.lit(1)), *map(F.sum, x), *[F.sum(x[i] * x[j]) for i, j in zip(*np.triu_indices(k))]]
+    sums = [c.alias(f"s{i}") for i, c in enumerate(sums)]
+    w, step, best = np.zeros(k), np.zeros(k), np.inf
+    for _ in range(STEPS):
+        loss, following = _pair_step(_cells(rows, (w + step) / scale, limits, CELLS, *sums), w + step)
+        if loss > best + 1e-9:  # too far
+            step = step / 4
+            continue
+        w, step, gained, best = w + step, following, best - loss, loss
+        if gained < 1e-6:
+            break
+    return Ranking(w / scale, _cut(rows, w / scale, limits))
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from every labelled document that is not held out."""
+    run = with_counts({"x": pa.list_(pa.float64())}, lambda c: [list(features(c))])
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, x array<double>")
+    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
+    return fit(kept(found.join(known.select("doc_id", F.col("quality").cast("int").alias("label")), "doc_id").select("label", "x"), "labelled"))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:

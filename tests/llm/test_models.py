@@ -18,6 +18,20 @@ def test_held_out_accuracy(spark, data_dir, scores, label, least):
     assert rows.groupby(label)["score"].mean().is_monotonic_increasing and rows["score"].between(0, 1).all()
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, len(statistics.FEATURES)))
+    label = (x[:, 0] - x[:, 1] + rng.normal(size=300) > -1).astype(int)
+    rows = spark.createDataFrame([(int(y), v.tolist()) for y, v in zip(label, x)], "label int, x array<double>")
+    found = quality_ranking.fit(rows)
+    pairs = (x[label == 1][:, None] - x[label == 0][None]).reshape(-1, x.shape[1])
+    gradient = -(pairs / (1 + np.exp(pairs @ found.weights))[:, None]).mean(0)
+    assert np.abs(gradient).max() < 2e-3 and found.weights[0] > 0 > found.weights[1]
+    assert abs((x @ found.weights < found.cut).mean() / (label == 0).mean() - 1) <= 0.16
+
+
 def test_models_score_odd_texts_and_learn_from_nothing(spark, documents, odd_texts):
     docs = documents(odd_texts)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
