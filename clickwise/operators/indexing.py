@@ -5,7 +5,7 @@ first, equal counts by the value's text in code-point order (Spark compares
 strings byte-wise in UTF-8, which is code-point order).  Counting is a grouped
 aggregation with map-side combining; ranking uses the distributed running
 total, so even a column with millions of distinct values is ranked in
-parallel.  Lookups are plain joins, for which Spark chooses the strategy by size.
+parallel.  Lookups are joins that send the frequent values to the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from clickwise.operators.running import running_total
 
 # Vocabularies up to this many entries become a literal map inside the expression.
 INLINE_VOCABULARY_ROWS = 64
+# So many values of a column, the most frequent ones, are sent to every task to look up their indexes.
+MOST_SENT_VALUES = 50_000
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,17 +75,22 @@ def attach_indexes(
     """Add an index column per ``{input column: output column}`` by joining the vocabulary.
 
     A value missing from the vocabulary gets the vocabulary's size (the unseen
-    slot).  Each lookup is a left join on the value.  A vocabulary read from a
-    written table has a known size, by which Spark broadcasts it or shuffles.
+    slot).  The most frequent values are sent to every task, so no task gathers the
+    rows of a frequent value; only rows with rarer ones are dealt out by value.
     """
     out = df
     for col_name, out_name in columns.items():
+        size = sizes.get(col_name, 0)
         side = vocab.where(F.col(key) == F.lit(col_name)).select(
             F.col("value").alias("_vk"), F.col("idx").cast("double").alias("_vi")
         )
-        out = (
-            out.join(side, out[col_name] == side["_vk"], "left")
-            .withColumn(out_name, F.coalesce(F.col("_vi"), F.lit(float(sizes.get(col_name, 0)))))
-            .drop("_vk", "_vi")
-        )
+        sent = side.where(F.col("_vi") < MOST_SENT_VALUES) if size > MOST_SENT_VALUES else side
+        out = out.join(F.broadcast(sent), out[col_name] == sent["_vk"], "left").drop("_vk")
+        if size > MOST_SENT_VALUES:
+            rare = side.where(F.col("_vi") >= MOST_SENT_VALUES).select("_vk", F.col("_vi").alias("_ri"), F.lit(0).cast("long").alias("_rs"))
+            # Rows that have their index already match nothing here and are spread by their content.
+            out = out.withColumn("_spread", F.when(F.col("_vi").isNull(), 0).otherwise(F.xxhash64(*df.columns).bitwiseOR(F.lit(1).cast("long"))))
+            out = out.join(rare, (out[col_name] == rare["_vk"]) & (out["_spread"] == rare["_rs"]), "left")
+            out = out.withColumn("_vi", F.coalesce("_vi", "_ri")).drop("_vk", "_ri", "_rs", "_spread")
+        out = out.withColumn(out_name, F.coalesce(F.col("_vi"), F.lit(float(size)))).drop("_vi")
     return out
