@@ -24,11 +24,18 @@ from clickwise.sources.lines import PROVENANCE, parse_lines, quarantine_lines
 BATCH = "batch_id"
 
 
-def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw lines arriving as Parquet files in ``landing``, oldest file first."""
+def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Raw lines arriving as Parquet files in ``landing``, oldest file first.
+
+    A batch takes at most so many files or about so many bytes.  Every batch has a
+    fixed cost, so bytes suit a backlog of many small files.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(landing)
 
 

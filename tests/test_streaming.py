@@ -52,3 +52,14 @@ def test_each_file_is_scored_once(spark, data_dir, tmp_path):
     one, two = [_line("a", i, NOON, os='"ios"') for i in range(3)], [_line("b", 0, NOON)]
     out = _run(spark, [one, two + one], tmp_path, lambda s, o, c, t: J.start_scoring(s, model, o, c, t))
     assert sorted((r.file_name, r.line_no) for r in J.read_scores(spark, out).collect()) == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
+
+
+def test_a_backlog_of_small_files_is_few_batches(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    for k in range(6):
+        spark.createDataFrame([_line(f"f{k}", 0, NOON, impid=f'"{k}"')], LINE_SCHEMA).coalesce(1).write.parquet(f"{landing}/{k}")
+    lines = J.line_stream(spark, landing + "/*/*.parquet", max_bytes_per_trigger=1 << 30)
+    q = J.start_ingest(lines, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"]]) == 1
+    assert J.read_ingested(spark, f"{tmp_path}/out").count() == 6
