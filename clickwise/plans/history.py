@@ -21,6 +21,7 @@ from clickwise.session import new_run_dir, small_table, written
 from clickwise.sources.tables import read_table
 
 BY = ("publisher", "user")
+UNREAD = ("impid", "interests", "network", "city")
 MODEL_ID = "logistic-with-history"
 
 
@@ -42,7 +43,9 @@ def train_history(impressions: DataFrame, out: str, test_start: int = TEST_START
     spark = impressions.sparkSession
     end = test_start + SECONDS_OF_TEST
     usable = impressions.where(F.col("label").isNotNull() & (F.col("timestamp") < end)).select(*IMPRESSION_COLUMNS)
-    rows = written(with_click_history(written(usable.distinct(), "distinct"), BY), "with-history")
+    # Neither model reads these, and they are most of a row, so they do not travel once repeated rows are gone.
+    unread = {c: F.lit(None).cast(usable.schema[c].dataType) for c in UNREAD}
+    rows = written(with_click_history(written(usable.distinct().drop(*UNREAD), "distinct"), BY), "with-history").withColumns(unread)
     past, test = rows.where(F.col("timestamp") < test_start), rows.where(F.col("timestamp") >= test_start)
     models = {h: fit(training_side(past, history=h), "logistic", model_id=MODEL_ID if h else "logistic") for h in (False, True)}
     models[True].save(spark, out, {"click_counts": click_counts(rows)})

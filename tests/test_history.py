@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.plans import history
 from clickwise.plans.history import HISTORY_COLUMNS, MODEL_ID, click_counts, score_with_history, train_history
 from clickwise.models.saved import load_models, score_long
 from clickwise.plans.selection import SECONDS_OF_TEST
 from clickwise.plans.users import with_click_history
+from clickwise.schema import FEATURES
+from clickwise.session import written
 from clickwise.sources.tables import read_table
 
 START = 1773705600
@@ -44,3 +47,11 @@ def test_later_rows_are_scored_from_the_saved_counts(spark, trained):
 def test_counts_leave_out_missing_values_and_labels(spark):
     rows = spark.createDataFrame([("a", None, True), ("a", "u", False), ("a", "u", None), (None, "", True)], "publisher string, user string, label boolean")
     assert sorted(map(tuple, click_counts(rows).collect())) == [("publisher", "a", 2, 1), ("user", "", 1, 1), ("user", "u", 1, 0)]
+
+
+def test_columns_that_no_model_reads_do_not_travel(spark, data_dir, tmp_path, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(history, "written", lambda df, name: kept.setdefault(name, written(df, name)))
+    train_history(read_table(spark, data_dir + "/sf0.001", "impressions"), str(tmp_path / "model"), START)
+    assert all(not set(history.UNREAD) & set(df.columns) for df in kept.values()) and len(kept) == 2
+    assert not set(history.UNREAD) & {*FEATURES, *history.BY, "label", "timestamp"}
