@@ -23,7 +23,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
@@ -96,11 +97,17 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(sizes), pa.array(values))
 
 
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys with the highest n, sorted, and n of each; they come as arrays, since a Python object for each takes ten times the memory."""
+    top = counts.select("key", "n").orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).toArrow()
+    keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order]
+
+
 def _frequent(keys: DataFrame) -> np.ndarray:
     """The most frequent tokens, sorted."""
-    counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FREQUENT)
-    top = counts.orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).select("key").toPandas()
-    return np.sort(top["key"].to_numpy(np.int64).view(np.uint64))
+    return _most_frequent(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FREQUENT))[0]
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -218,23 +225,52 @@ def under_hubs(members: DataFrame, docs: DataFrame, words: int, percent: int) ->
                              "tokens": [r[3].view(np.int64) for r in rows]})
 
     both = members.join(found, "doc_id").join(found.toDF("hub", "hub_tokens"), "hub")
-    differ = both.select("doc_id", "n", "part", "hub", differences("tokens", "hub_tokens").alias("d")).select("doc_id", "n", "part", "hub", "d.*")
-    differ = kept(differ.select("*", F.size("tokens").alias("x"), F.explode("tokens").alias("token")).drop("tokens"), "differences")
-    # The order puts tokens in which few members differ from the hub first.
-    common = differ.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("members"))
-    order = Window.partitionBy("hub", "doc_id").orderBy("members", "token")
-    ranked = differ.join(common, ["hub", "token"]).withColumn("rank", F.row_number().over(order))
-    ranked = kept(ranked.where("members > 1 and rank <= greatest(for_far, for_near)"), "ranked")
-    places = ["hub", "token"]
+    differ = kept(both.select("doc_id", "n", "part", "hub", differences("tokens", "hub_tokens").alias("d")).select("doc_id", "n", "part", "hub", "d.*"), "differences")
+
+    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each difference from a hub, and where those of each row begin, and the end."""
+        tokens, at = batch.column("tokens"), np.cumsum([0, *pc.list_value_length(batch.column("tokens")).to_pylist()])
+        hubs = np.repeat(batch.column("hub").to_numpy().view(np.uint64), np.diff(at))
+        return mix(tokens.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ mix(hubs)), at
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = np.unique(keys_of(batch)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    counts = differ.select("hub", "tokens").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    common, members = _most_frequent(counts.where("n > 1"))
+    all_known = len(common) < MOST_FREQUENT
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first differences of each row, those in which few members differ from the hub first."""
+        for batch in batches:
+            keys, at = keys_of(batch)
+            n = np.ones(len(keys), np.int64)
+            if len(common):
+                place = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+                n = np.where(common[place] == keys, members[place], n)
+            row = np.repeat(np.arange(len(batch)), np.diff(at))
+            order = np.lexsort((keys, n, row))
+            rank = np.arange(len(keys)) - at[row] + 1
+            used = rank <= np.maximum(batch.column("for_far").to_numpy(), batch.column("for_near").to_numpy())[row]
+            if all_known:  # a difference of a single member leads to no other
+                used &= n[order] > 1
+            rows = batch.select(["doc_id", "n", "part", "near", "for_far", "for_near"]).take(pa.array(row[used]))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(np.diff(at)[row[used]]), pa.array(keys[order][used].view(np.int64)), pa.array(rank[used])],
+                [*rows.schema.names, "x", "key", "rank"])
+
+    ranked = kept(differ.mapInArrow(indexed, "doc_id long, n long, part long, near boolean, for_far long, for_near long, x long, key long, rank long"), "ranked")
     names = ["n", "part", "x", "rank"]
-    one = lambda rows: ranked.where(rows).select(*places, F.col("doc_id").alias("a"), *names)
-    two = lambda rows: ranked.where(rows).select(*places, F.col("doc_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in names])
+    one = lambda rows: ranked.where(rows).select("key", F.col("doc_id").alias("a"), *names)
+    two = lambda rows: ranked.where(rows).select("key", F.col("doc_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in names])
 
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
         """Pairs with a common token that leaves enough others after it for the number that they must share."""
         shared = (F.col("x") + F.col("x_b")) * (100 + percent) - (F.col("n") + F.col("n_b")) * (100 - percent)  # times 2 (100 + percent)
         room = F.least(F.col("x") - F.col("rank"), F.col("x_b") - F.col("rank_b")) + 1
-        return left.join(right, places).where("part <> part_b").where(_close("n", "n_b", percent)).where(shared <= room * 2 * (100 + percent))
+        return left.join(right, "key").where("part <> part_b").where(_close("n", "n_b", percent)).where(shared <= room * 2 * (100 + percent))
 
     far = "not near and rank <= for_far"
     apart = meet(one(far), two(far)).where("a < b")
@@ -322,7 +358,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     whole = with_ids(docs, first.where("key is null").select("doc_id")).mapInArrow(combined, schema)
     keys = first.where("key is not null").union(kept(whole, "combinations"))
     hubs = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    index = kept(keys.join(sent_if_small(kept(hubs, "hubs")), "key"), "index")
+    index = kept(keys.join(kept(hubs, "hubs"), "key"), "index")
 
     stars = index.where("doc_id > hub.doc_id").where(_close("n_shingles", "hub.n_shingles", percent))
     stars = kept(stars.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")

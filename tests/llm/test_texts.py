@@ -4,6 +4,7 @@ import collections
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,24 @@ def test_near_copies_find_every_link(documents, odd_texts, monkeypatch, frequent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_send_single_numbers_and_hold_one_row_for_each_member(documents, monkeypatch):
+    sent, rows, kept = [], {}, near_copies.kept
+
+    def counted(df, name):
+        found = kept(df, name)
+        rows.setdefault(name, []).append(found.count())
+        return found
+
+    monkeypatch.setattr(near_copies, "FREQUENT", 2)
+    monkeypatch.setattr(near_copies, "sent_if_small", lambda df: sent.append(df.schema) or df)
+    monkeypatch.setattr(near_copies, "kept", counted)
+    parts = [" ".join(f"{part}{k}" for k in range(8)) for part in "abcdef"]
+    common = " ".join(f"common{k}" for k in range(60))
+    near_copies.near_copies(documents([" ".join([common, *three]) for three in combinations(parts, 3)]), words=4, percent=85).count()
+    assert all(len(schema) == 1 for schema in sent)
+    assert 0 < rows["differences"][0] == rows["many"][0]
+
+
 def test_credentials_equal_a_plain_search(spark, data_dir, documents):
     # Credentials made up for the test: more in one text than are added to a list at a time, some too short to count.
     rng = np.random.default_rng(5)
