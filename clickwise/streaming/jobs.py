@@ -62,6 +62,20 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
 FILES_SCHEMA = "file_name string, lines long, last_arrived_at timestamp, batch_id long"
 
 
+def each_once(lines: DataFrame) -> DataFrame:
+    """The lines without repeats of a file's line number.
+
+    Repeats are looked for by their places alone, and only repeated lines are moved:
+    to shuffle and sort all texts takes as long as to parse them.
+    """
+    place = ["file_name", "line_no"]
+    twice = lines.groupBy(*place).count().where("count > 1").select(*[F.col(c).alias(f"_{c}") for c in place])
+    if twice.isEmpty():
+        return lines
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
+    return lines.join(twice, same, "left_anti").union(lines.join(twice, same, "left_semi").dropDuplicates(place))
+
+
 def _new_lines(batch: DataFrame, batch_id: int, out: str, tables: list[str]) -> DataFrame:
     """The lines of a batch that no earlier batch has taken, each once.
 
@@ -70,7 +84,7 @@ def _new_lines(batch: DataFrame, batch_id: int, out: str, tables: list[str]) ->
     the line numbers in ``tables`` compared.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(["file_name", "line_no"])
+    batch = each_once(batch)
     files = read_if_there(spark, f"{out}/loaded_files", FILES_SCHEMA)
     if files is None:
         return batch
@@ -92,7 +106,10 @@ def _start_files(lines: DataFrame, out: str, checkpoint: str, trigger: dict, tab
     Each batch writes to folders of its own, so a batch that is run again after a stop replaces them.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = _new_lines(batch, batch_id, out, list(tables)).persist()
+        new, tasks = _new_lines(batch, batch_id, out, list(tables)), batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < tasks:  # a few files would be parsed by as few tasks
+            new = new.repartition(tasks)
+        new = new.persist()
         try:
             for name, of in tables.items():
                 of(new).write.mode("overwrite").parquet(_batch_path(f"{out}/{name}", batch_id))

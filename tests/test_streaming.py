@@ -45,6 +45,13 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert [(r.file_name, r.line_no) for r in J.read_quarantine(spark, out).collect()] == [("a", 3)]
 
 
+def test_only_repeated_lines_are_moved(spark):
+    lines = spark.createDataFrame([_line("a", 0, NOON), _line("a", 1, NOON), _line(None, None, NOON)], LINE_SCHEMA)
+    assert J.each_once(lines) is lines
+    again = lines.union(lines.where("line_no is distinct from 1"))
+    assert sorted(map(str, J.each_once(again).collect())) == sorted(map(str, lines.collect()))
+
+
 def test_each_file_is_scored_once(spark, data_dir, tmp_path):
     from clickwise.models.saved import load_model
 
