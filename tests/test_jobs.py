@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwise.models.training import LogisticParams, train
@@ -105,3 +106,20 @@ def test_lines_become_one_csv_file(spark, data_dir, tmp_path):
     assert m.tp + m.tn + m.fp + m.fn == parsed.where("label is not null").count()
     with pytest.raises(AnalysisException):
         predict_lines(lines, model, out)
+
+
+@pytest.mark.parametrize("texts", [["a", 'b "c"', "", None, " d\\", "e\rf", ","], ["a", "b\nc", '"\n\n"', "", None, "\r\n", "\n,\n", "d"]])
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, texts):
+    rows = [(str(i), texts[i % len(texts)], "x" * 50) for i in range(400)]
+    schema = "id string, text string, more string"
+    df = spark.createDataFrame(rows, schema)
+    write_csv(df, f"{tmp_path}/out", single_file=True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        back = read_csv(spark, f"{tmp_path}/out", df.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+        tasks = read_csv(spark, f"{tmp_path}/out", df.schema).select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
