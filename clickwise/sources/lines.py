@@ -28,8 +28,6 @@ from clickwise.schema import IMPRESSION_COLUMNS
 _SENTINEL = "\u0001end-of-line"
 _DIGITS = r"^-?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Texts that a string and another JSON value can both give.
-_AMBIGUOUS = r"^(true|false)\z|^[\[{]"
 _ARRAYS = ("size", "interests")
 _PARSED = ", ".join(f"`{n}` {'variant' if n in _ARRAYS else 'string'}" for n in IMPRESSION_COLUMNS) + ", `_malformed` string"
 _STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -54,7 +52,13 @@ def parsed_object(line: Column) -> Column:
 
 
 def _is_object(line: Column, parsed: Column) -> Column:
-    return F.coalesce(_complete(line) & parsed["_malformed"].isNull(), F.lit(False))
+    """The line starts with an object and ends with it.
+
+    If the line's first closing brace is its last character, nothing can follow the
+    object; only other lines are parsed again to find out.
+    """
+    ends = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
+    return F.coalesce(parsed["_malformed"].isNull() & (ends | _complete(line)), F.lit(False))
 
 
 def is_json_object(line: str | Column = "line") -> Column:
@@ -63,6 +67,11 @@ def is_json_object(line: str | Column = "line") -> Column:
     return _is_object(c, parsed_object(c))
 
 
+def _in_doubt(value: Column) -> Column:
+    """Whether a string and another JSON value can both give this text."""
+    return value.isNotNull() & (value.startswith("[") | value.startswith("{") | value.isin("true", "false"))
+
+
 def _is_string(line: Column, name: str) -> Column:
     """Whether a field holds a JSON string; this parses the line again, so it is asked only in doubt."""
     return F.get_json_object(F.concat(F.lit("["), line, F.lit("]")), f"$[*].{name}").startswith('"')
@@ -78,7 +87,9 @@ def field_columns(parsed: Column, line: Column) -> dict[str, Column]:
         elif name == "bidfloor":
             out[name] = F.when(value.rlike(_DECIMAL), value.try_cast("double"))
         elif name == "label":
-            out[name] = F.when(F.lower(value).isin("true", "false"), F.lower(value) == "true")
+            # Most values need no change of case, which takes long.
+            out[name] = F.when(value == "true", True).when(value == "false", False).when(
+                F.lower(value) == "true", True).when(F.lower(value) == "false", False)
         elif name == "size":
             kind = F.schema_of_variant(value)
             out[name] = F.when(kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<bigint>"))
@@ -88,13 +99,14 @@ def field_columns(parsed: Column, line: Column) -> dict[str, Column]:
             out[name] = F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).when(
                 kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(strings, lambda s: s.isNotNull()), F.array_join(strings, ","))
         else:
-            out[name] = F.when(~value.rlike(_AMBIGUOUS) | _is_string(line, name), value)
+            out[name] = F.when(~_in_doubt(value) | _is_string(line, name), value)
     return out
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines as typed impressions with provenance (file_name, line_no, arrived_at)."""
-    parsed = lines.select(*PROVENANCE, "line", parsed_object(F.col("line")).alias("_parsed"))
+    # As a generated column the object is parsed once; a plain one would be parsed again in the filter.
+    parsed = lines.select(*PROVENANCE, "line", F.explode(F.array(parsed_object(F.col("line")))).alias("_parsed"))
     fields = field_columns(F.col("_parsed"), F.col("line"))
     return parsed.where(_is_object(F.col("line"), F.col("_parsed"))).select(
         *PROVENANCE, *[fields[n].alias(n) for n in IMPRESSION_COLUMNS]

@@ -118,3 +118,14 @@ def test_json_files_keep_malformed_lines_apart(spark, tmp_path):
     rows = read_impressions(spark, str(tmp_path / "x.jsonl")).collect()
     assert [(r.impid, r.timestamp, r.interests) for r in rows] == [("a", 17, "x,y")]
     assert sorted(r.line for r in malformed_lines(spark, str(tmp_path / "x.jsonl")).collect()) == ["<html>", "null", '{"impid": "b"']
+
+
+def test_each_line_is_parsed_once(spark, capsys):
+    # Made-up lines: what follows an object is seen with and without braces inside it.
+    good = ['{"os":"a"}', ' {"os":"a"} \t', '{"os":"}"}', '{"os":{"a":1}}', '{"os":null}']
+    bad = ['{"os":"a"}}', '{"os":"a"}{"os":"b"}', '{"os":"a"} x', '{"os":"a"', "}", "", "{'os':'a'}", '["}"]']
+    rows = [("f", i, None, line) for i, line in enumerate(good + bad)]
+    parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_no long, arrived_at timestamp, line string"))
+    assert sorted(r.line_no for r in parsed.collect()) == list(range(len(good)))
+    parsed.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
