@@ -39,6 +39,15 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """The lines dealt evenly over all cores by their places.
+
+    A Parquet file is read by as few tasks as it has row groups, often by one, and to
+    parse its lines takes many times as long as to read them.
+    """
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id}"
 
@@ -182,7 +191,7 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 def _hour_lines(lines: DataFrame, allowed_lateness_hours: int) -> DataFrame:
     """Parsed lines with their event hour and whether they arrived on time."""
-    parsed = parse_lines(lines).where(F.col("timestamp").isNotNull())
+    parsed = parse_lines(spread(lines)).where(F.col("timestamp").isNotNull())
     hour_start = F.col("timestamp") - F.pmod("timestamp", F.lit(3600))
     deadline = F.try_add(hour_start, F.lit(3600 + allowed_lateness_hours * 3600))
     seconds = F.unix_seconds("arrived_at")
@@ -226,7 +235,7 @@ def read_hourly_clicks(spark: SparkSession, out: str, allowed_lateness_hours: in
 
 def daypart_click_rate(lines: DataFrame) -> DataFrame:
     """Running click counts by part of day and normalized operating system."""
-    parsed = parse_lines(lines).select(
+    parsed = parse_lines(spread(lines)).select(
         C.fill_missing(C.daypart("timestamp"), "timestamp_disc").alias("timestamp_disc"),
         C.fill_missing(C.normalize_os("os"), "os").alias("os"),
         "label",
@@ -264,7 +273,7 @@ def start_dedup(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> S
     late a redelivery comes.  Each batch writes the first deliveries of its impids,
     so a redelivered impid writes the same row again and a replayed batch too.
     """
-    parsed = parse_lines(lines).where(F.col("impid").isNotNull())
+    parsed = parse_lines(spread(lines)).where(F.col("impid").isNotNull())
     first = parsed.groupBy("impid").agg(_first(DEDUP_COLUMNS[1:]).alias("_r")).select("impid", "_r.*")
     return _start_updates(first, out, checkpoint, trigger)
 

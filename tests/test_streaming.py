@@ -70,3 +70,23 @@ def test_a_backlog_of_small_files_is_few_batches(spark, tmp_path):
     q.awaitTermination()
     assert len([p for p in q.recentProgress if p["numInputRows"]]) == 1
     assert J.read_ingested(spark, f"{tmp_path}/out").count() == 6
+
+
+@pytest.fixture
+def one_file(spark, tmp_path):
+    """A stream of one Parquet file that Spark cuts into many splits, of which one holds all lines."""
+    rows = [_line("a", i, NOON, impid=f'"{i}"') for i in range(200)]
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200b")
+    yield J.line_stream(spark, f"{tmp_path}/landing/*.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_of_one_file_are_deduplicated_by_all_tasks(spark, tmp_path, one_file, capsys):
+    q = J.start_dedup(one_file, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    q.explain()
+    tasks = spark.sparkContext.defaultParallelism
+    assert "hashpartitioning(file_name#" in (plan := capsys.readouterr().out) and f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert J.read_dedup(spark, f"{tmp_path}/out").count() == 200
