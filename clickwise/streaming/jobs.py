@@ -115,11 +115,12 @@ def _start_files(lines: DataFrame, out: str, checkpoint: str, trigger: dict, tab
     Each batch writes to folders of its own, so a batch that is run again after a stop replaces them.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new, tasks = _new_lines(batch, batch_id, out, list(tables)), batch.sparkSession.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < tasks:  # a few files would be parsed by as few tasks
-            new = new.repartition(tasks)
-        new = new.persist()
+        # Dealt by place, the lines need no further shuffle to look for repeats.
+        arrived = new = spread(batch).persist()
         try:
+            new = _new_lines(arrived, batch_id, out, list(tables))
+            if new is not arrived:
+                new = new.persist()
             for name, of in tables.items():
                 of(new).write.mode("overwrite").parquet(_batch_path(f"{out}/{name}", batch_id))
             new.groupBy("file_name").agg(
@@ -127,6 +128,7 @@ def _start_files(lines: DataFrame, out: str, checkpoint: str, trigger: dict, tab
             ).write.mode("overwrite").parquet(_batch_path(out + "/loaded_files", batch_id))
         finally:
             new.unpersist()
+            arrived.unpersist()
 
     return _start(lines, write, checkpoint, trigger)
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.schema import LINE_SCHEMA
 from clickwise.streaming import jobs as J
@@ -90,3 +91,11 @@ def test_lines_of_one_file_are_deduplicated_by_all_tasks(spark, tmp_path, one_fi
     tasks = spark.sparkContext.defaultParallelism
     assert "hashpartitioning(file_name#" in (plan := capsys.readouterr().out) and f", {tasks}), REPARTITION_BY_NUM" in plan
     assert J.read_dedup(spark, f"{tmp_path}/out").count() == 200
+
+
+def test_lines_of_one_file_are_loaded_by_all_tasks(spark, tmp_path, one_file):
+    q = J.start_ingest(one_file, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    written = J.read_ingested(spark, f"{tmp_path}/out")
+    assert written.count() == 200
+    assert written.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism
