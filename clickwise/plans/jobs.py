@@ -44,6 +44,7 @@ def model_metrics(scored_long: DataFrame) -> DataFrame:
     reduced = scored_long.where(lab.isNotNull()).groupBy("model_id", "score", "prediction").agg(
         F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")
     )
+    reduced = written(reduced, "score-counts")  # both the confusion counts and the AUC read it
     pred1 = F.col("prediction") == 1.0
     cm = reduced.groupBy("model_id").agg(
         F.sum(F.when(pred1, F.col("pos")).otherwise(0)).cast("long").alias("tp"),

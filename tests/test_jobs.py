@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from clickwise.models.training import LogisticParams, train
 from clickwise.models.saved import load_model
-from clickwise.plans.jobs import dispatch, job_dispatch, predict_job, predict_lines
+from clickwise.plans.jobs import dispatch, job_dispatch, model_metrics, predict_job, predict_lines
 from clickwise.plans.training import model_save_reload, pipeline_auc, training_auc
+from clickwise.session import written
 from clickwise.sources.csv_export import read_csv, write_csv
 from clickwise.sources.lines import parse_lines
 from clickwise.sources.tables import read_lines
@@ -46,6 +47,14 @@ def test_predict_job_writes_rows_and_metrics(spark, data_dir, tmp_path):
     assert m.tp + m.tn + m.fp + m.fn > 0 and 0 <= m.auc <= 1
 
 
+def test_metrics_read_the_scored_rows_once(spark):
+    rows = [("m", 1, 0.5, 1.0), ("m", 0, 0.5, 1.0), ("m", 0, -1.0, 0.0), ("m", None, 2.0, 1.0), ("m", 1, None, 0.0), ("n", None, 0.1, 0.0)]
+    scored = written(spark.createDataFrame(rows, "model_id string, label int, score double, prediction double"), "scored")
+    metrics = model_metrics(scored)
+    assert not set(metrics.inputFiles()) & set(scored.inputFiles())  # only their counts are read again
+    assert [(r.model_id, r.tp, r.tn, r.fp, r.fn) for r in metrics.collect()] == [("m", 1, 1, 1, 1)]
+
+
 def test_dispatch_rejects_unknown_choices(spark, data_dir):
     with pytest.raises(ValueError):
         dispatch(spark, data_dir + "/sf0.001", "svm", "predict", data_dir + "/sf0.001")
