@@ -96,9 +96,9 @@ def predict(raw: DataFrame, model: SavedModel, output: str, malformed: DataFrame
     if malformed is not None:
         malformed.write.mode(tables_mode).parquet(output.rstrip("/") + "-malformed")
     scored = written(score_long(raw, [model]), "scored")
-    write_csv(export_columns(scored), output, mode=mode, single_file=single_file)
+    line_breaks = write_csv(export_columns(scored), output, mode=mode, single_file=single_file)
     model_metrics(scored).coalesce(1).write.mode(tables_mode).parquet(metrics_path)
-    return Prediction(rows=read_csv(spark, output), metrics=spark.read.parquet(metrics_path),
+    return Prediction(rows=read_csv(spark, output, line_breaks=line_breaks), metrics=spark.read.parquet(metrics_path),
                       path=output, metrics_path=metrics_path)
 
 

@@ -9,7 +9,10 @@ existing folder is an error or is replaced; nothing is ever appended silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +32,8 @@ CSV_OPTIONS = {
 EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header to folder ``path``.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> bool:
+    """Write ``df`` as CSV with a header to folder ``path``, and tell whether a value holds a line break.
 
     ``mode`` is 'errorifexists' (default) or 'overwrite'.  ``single_file``
     funnels the rows through one task to get one part file; leave it off for
@@ -38,8 +41,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     """
     if mode not in ("errorifexists", "error", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
+    seen = Observation()
+    df = df.observe(seen, F.count_if(reduce(or_, [df[c].contains("\n") for c in df.columns])).alias("line_breaks"))
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    return seen.get["line_breaks"] > 0
 
 
 def _odd_quotes() -> Column:
@@ -71,12 +77,17 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return placed.where(~part & (F.col("value") != "")).select("value").union(joined.select("value"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
-    """Read an exported CSV folder back with the export schema, large files by several tasks."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA, line_breaks: bool | None = None) -> DataFrame:
+    """Read an exported CSV folder back with the export schema, large files by several tasks.
+
+    ``line_breaks`` is what ``write_csv`` told; without it the files are searched for line breaks in values.
+    """
     # An unquoted empty field is null and a quoted one ("") the empty string;
     # a null marker that cannot occur in the text keeps the two apart.
     opts = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "lineSep": "\n"}
-    if spark.read.text(path, lineSep="\n").where(_odd_quotes() == 1).isEmpty():  # no value holds a line break
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path, lineSep="\n").where(_odd_quotes() == 1).isEmpty()
+    if not line_breaks:
         return spark.read.schema(schema).options(**opts).csv(path)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     record = F.from_csv("value", fields, opts | {"header": "false", "multiLine": "true"})

@@ -30,7 +30,8 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     with pytest.raises(Exception):
         write_csv(df, path)
-    write_csv(df, path, mode="overwrite")
+    assert write_csv(df, path, mode="overwrite") is False
+    assert write_csv(df.where("false"), path, mode="overwrite") is False and read_csv(spark, path, schema, False).isEmpty()
     with pytest.raises(ValueError):
         write_csv(df, path, mode="append")
 
@@ -122,12 +123,15 @@ def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, texts):
     rows = [(str(i), texts[i % len(texts)], "x" * 50) for i in range(400)]
     schema = "id string, text string, more string"
     df = spark.createDataFrame(rows, schema)
-    write_csv(df, f"{tmp_path}/out", single_file=True)
+    line_breaks = write_csv(df, f"{tmp_path}/out", single_file=True)
+    assert line_breaks == any("\n" in t for t in texts if t)
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         back = read_csv(spark, f"{tmp_path}/out", df.schema)
         assert sorted(map(tuple, back.collect())) == sorted(rows)
+        told = read_csv(spark, f"{tmp_path}/out", df.schema, line_breaks)  # without a search for line breaks
+        assert sorted(map(tuple, told.collect())) == sorted(rows)
         tasks = read_csv(spark, f"{tmp_path}/out", df.schema).select(F.spark_partition_id()).distinct().count()
         assert tasks > 1
     finally:
