click_history: deal rows once per column instead of joining counts per second

Symptom: Click histories shuffle several times what they read.
Evidence: For publisher and for user, counts per second were grouped, dealt by range, dealt again for the running total and joined back to all rows. On 1.6 million impressions that shuffled 852 MB, of which 285 MB drop repeated rows.
Fix: All rows of a publisher or user now meet in one shuffle, and windows count the earlier ones. Values with more rows than an average task are cut by hour, and the running total adds up only the hours of these.
Effect: at 1 GB of input CPU 984 -> 712 s, shuffle 8.41 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.49 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4080 -> 2815 s, shuffle 50.39 -> 32.54 GB, spill 0.00 -> 0.00 GB, read 13.14 -> 14.90 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 990 -> 696 s, shuffle 8.36 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.cleaning import whole_steps
 from clickwise.operators.running import running_total
-from clickwise.session import written
+from clickwise.session import shuffle_partitions, written
 from clickwise.sources.tables import read_table
 
 
@@ -50,16 +50,27 @@ def with_click_history(impressions: DataFrame, by: tuple[str, ...] = ("publisher
 
     The new columns are ``<column>_labelled`` and ``<column>_clicks``.  Rows of the same
     second do not count for each other; without value or timestamp both are 0.
+
+    The rows of a value meet in one task.  A value with more rows than a task should get is
+    cut by hour, and the distributed running total adds its earlier hours.
     """
+    timed = F.col("timestamp").isNotNull()
+    counts = {"labelled": F.count_if(F.col("label").isNotNull() & timed), "clicks": F.count_if(F.col("label") & timed)}
+    frequent = impressions.freqItems(by, max(1 / shuffle_partitions(impressions.sparkSession), 1e-4)).first()
     out = impressions
-    for c in by:
-        counts = impressions.where(F.col(c).isNotNull() & F.col("timestamp").isNotNull()).groupBy(c, "timestamp").agg(
-            F.count("label").alias("_labelled"), F.count_if("label").alias("_clicks"))
-        ran = running_total(counts, ["_labelled", "_clicks"], [F.asc("timestamp")], group_by=[c], out=["_all", "_clicked"])
-        before = ran.select(F.col(c).alias("_value"), F.col("timestamp").alias("_at"), (F.col("_all") - F.col("_labelled")).alias(f"{c}_labelled"),
-                            (F.col("_clicked") - F.col("_clicks")).alias(f"{c}_clicks"))
-        out = out.join(before, (out[c] == before["_value"]) & (out["timestamp"] == before["_at"]), "left").drop("_value", "_at")
-        out = out.fillna(0, [f"{c}_labelled", f"{c}_clicks"])
+    for c, values in zip(by, frequent):
+        often = F.col(c).isin([v for v in values if v is not None])
+        hour = F.when(F.col(c).isNull() | often, whole_steps("timestamp", 3600)).alias("_hour")
+        hours = impressions.where(often & timed).groupBy(c, hour).agg(*[n.alias(f"_{k}") for k, n in counts.items()])
+        ran = running_total(hours, ["_labelled", "_clicks"], [F.asc("_hour")], group_by=[c], out=["_all_labelled", "_all_clicks"])
+        earlier = ran.select(F.col(c).alias("_value"), F.col("_hour").alias("_at"), *[(F.col(f"_all_{k}") - F.col(f"_{k}")).alias(f"_{k}") for k in counts])
+        # Both windows use the same dealt and sorted rows.
+        upto, same_second = Window.partitionBy(c, "_hour").orderBy("timestamp"), Window.partitionBy(c, "_hour", "timestamp")
+        out = out.select("*", hour).withColumns({f"{c}_{k}": n.over(upto) for k, n in counts.items()})
+        out = out.withColumns({f"{c}_{k}": F.col(f"{c}_{k}") - n.over(same_second) for k, n in counts.items()})
+        out = out.join(earlier, (out[c] == earlier["_value"]) & (out["_hour"] == earlier["_at"]), "left")
+        out = out.withColumns({f"{c}_{k}": F.when(F.col(c).isNull(), 0).otherwise(F.col(f"{c}_{k}") + F.coalesce(f"_{k}", F.lit(0))) for k in counts})
+        out = out.drop("_hour", "_value", "_at", *[f"_{k}" for k in counts])
     return out
 
 
