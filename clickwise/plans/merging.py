@@ -14,7 +14,7 @@ from clickwise.models.folders import folder_in_use, model_in_use, new_version, p
 from clickwise.plans.lines import PARSED_LINES_CTE
 from clickwise.schema import IMPRESSION_COLUMNS
 from clickwise.session import new_run_dir, written
-from clickwise.sources.lines import parse_lines, quarantine_lines
+from clickwise.sources.lines import lines_without_impid, parse_lines, quarantine_lines
 from clickwise.sources.tables import read_lines, read_table, table_path
 
 # Decides between rows of one id: the latest, then a click before no click before no label, then any fixed order.
@@ -43,10 +43,11 @@ def merge_lines(lines: DataFrame, table: str, start: DataFrame | None = None) ->
     spark = lines.sparkSession
     old = merged_impressions(spark, table) if model_in_use(spark, table) else start
     folder = new_version(spark, table)
-    parsed = written(parse_lines(lines), "parsed")
-    quarantine_lines(lines).write.parquet(table_path(folder, "quarantine"))
-    parsed.where(F.col("impid").isNull()).write.parquet(table_path(folder, "without_impid"))
-    new = parsed.where(F.col("impid").isNotNull()).select(*IMPRESSION_COLUMNS)
+    # Only the few lines to set aside are copied; the others are parsed on their way into the merge.
+    aside = written(lines_without_impid(lines), "set-aside")
+    quarantine_lines(aside).write.parquet(table_path(folder, "quarantine"))
+    parse_lines(aside).write.parquet(table_path(folder, "without_impid"))
+    new = parse_lines(lines).where(F.col("impid").isNotNull()).select(*IMPRESSION_COLUMNS)
     latest_versions(new if old is None else old.select(*IMPRESSION_COLUMNS).unionByName(new)).write.parquet(table_path(folder, "impressions"))
     put_in_use(spark, table, folder, "impressions")
     return merged_impressions(spark, table)

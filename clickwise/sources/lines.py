@@ -118,6 +118,13 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_json_object("line")).select(*PROVENANCE, "line")
 
 
+def lines_without_impid(lines: DataFrame) -> DataFrame:
+    """Lines that give no impression with an impid, malformed ones included, unchanged, with provenance."""
+    parsed = lines.select(*PROVENANCE, "line", F.explode(F.array(parsed_object(F.col("line")))).alias("_parsed"))
+    impid = field_columns(F.col("_parsed"), F.col("line"))["impid"]
+    return parsed.where(impid.isNull() | ~_is_object(F.col("line"), F.col("_parsed"))).select(*PROVENANCE, "line")
+
+
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed, quarantined): every input line lands in exactly one of the two."""
     return parse_lines(lines), quarantine_lines(lines)

@@ -2,9 +2,11 @@
 
 import pytest
 
+from clickwise.plans import merging
 from clickwise.plans.merging import latest_versions, merge_lines, merged_impressions
-from clickwise.schema import LINE_SCHEMA
-from clickwise.session import read_if_there
+from clickwise.schema import IMPRESSION_COLUMNS, LINE_SCHEMA
+from clickwise.session import read_if_there, written
+from clickwise.sources.lines import PROVENANCE
 from clickwise.models.folders import folder_in_use
 from tests.helpers import impressions, multiset
 
@@ -39,6 +41,20 @@ def test_order_and_repeats_of_merges_change_nothing(spark, tmp_path):
     assert short(merged_impressions(spark, table)) == [("a", None, 7, "new"), ("b", True, 1, None), ("c", None, None, None)]
 
 
+def test_only_lines_to_set_aside_are_copied(spark, tmp_path, monkeypatch):
+    # Lines made up for the test: good ones, some without an id, and malformed ones, of which one begins like an impression.
+    texts = ['{"impid": "a", "os": "x"}', '{"os": "y"}', '{"impid": null, "os": "z"}', '{"impid": "b"} {}', "", None, "[1]", '{"impid": ""}', '{"impid": [1]}']
+    copies = []
+    monkeypatch.setattr(merging, "written", lambda df, name: copies.append(written(df, name)) or copies[-1])
+    table, raw = str(tmp_path / "t"), lines(spark, *texts)
+    assert sorted(r.impid for r in merge_lines(raw, table).collect()) == ["", "a"]
+    assert sorted(r.line_no for copy in copies for r in copy.collect()) == [1, 2, 3, 4, 5, 6, 8]
+    folder = folder_in_use(spark, table)
+    refused, nobody = (read_if_there(spark, f"{folder}/{name}.parquet") for name in ("quarantine", "without_impid"))
+    assert refused.columns == raw.columns and sorted((r.line_no, r.line) for r in refused.collect()) == [(i, texts[i]) for i in (3, 4, 5, 6)]
+    assert nobody.columns == [*PROVENANCE, *IMPRESSION_COLUMNS] and sorted((r.line_no, r.os) for r in nobody.collect()) == [(1, "y"), (2, "z"), (8, None)]
+
+
 def test_a_merge_that_stops_leaves_the_old_table(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "t")
     merge_lines(lines(spark, '{"impid": "a"}', "{", '{"os": "x"}'), table)
